@@ -303,30 +303,36 @@ _SELLING_DATES = """
 WITH dates AS (SELECT DISTINCT CAST(timezone('UTC', sold_at) AS DATE) AS date FROM pos_lines)"""
 
 
-def _countdown_sql(anchor: str) -> str:
-    """DuckDB countdown to ``anchor`` (an expression of year ``y``), rolling to next year."""
-    this_year = anchor.format(y="year(date)")
-    next_year = anchor.format(y="year(date) + 1")
+def _countdown_sql(anchor: str, d: str) -> str:
+    """DuckDB countdown from date ``d`` to ``anchor`` (an expression of year ``y``)."""
+    this_year = anchor.format(y=f"year({d})")
+    next_year = anchor.format(y=f"year({d}) + 1")
     return (
-        f"CAST(CASE WHEN {this_year} >= date THEN date_diff('day', date, {this_year}) "
-        f"ELSE date_diff('day', date, {next_year}) END AS INTEGER)"
+        f"CAST(CASE WHEN {this_year} >= {d} THEN date_diff('day', {d}, {this_year}) "
+        f"ELSE date_diff('day', {d}, {next_year}) END AS INTEGER)"
     )
 
 
 _THANKSGIVING = "(make_date({y}, 11, 22) + CAST((4 - isodow(make_date({y}, 11, 22)) + 7) % 7 AS INTEGER))"
 _BLACK_FRIDAY = "(make_date({y}, 11, 23) + CAST((4 - isodow(make_date({y}, 11, 22)) + 7) % 7 AS INTEGER))"
 
-CALENDAR_SQL_EXPRESSIONS = {
-    "day_of_week": "CAST(isodow(date) - 1 AS INTEGER)",
-    "week_of_month": "CAST((day(date) - 1) // 7 + 1 AS INTEGER)",
-    "month_of_year": "CAST(month(date) AS INTEGER)",
-    "days_till_black_friday": _countdown_sql(_BLACK_FRIDAY),
-    "days_till_christmas": _countdown_sql("make_date({y}, 12, 25)"),
-    "days_till_summer": _countdown_sql("make_date({y}, 6, 21)"),
-    "days_till_winter": _countdown_sql("make_date({y}, 12, 21)"),
-    "days_till_thanksgiving": _countdown_sql(_THANKSGIVING),
-    "days_till_independence_day": _countdown_sql("make_date({y}, 7, 4)"),
-}
+
+def calendar_sql(d: str = "date") -> dict[str, str]:
+    """DuckDB expressions of the nine calendar covariates of date column ``d``."""
+    return {
+        "day_of_week": f"CAST(isodow({d}) - 1 AS INTEGER)",
+        "week_of_month": f"CAST((day({d}) - 1) // 7 + 1 AS INTEGER)",
+        "month_of_year": f"CAST(month({d}) AS INTEGER)",
+        "days_till_black_friday": _countdown_sql(_BLACK_FRIDAY, d),
+        "days_till_christmas": _countdown_sql("make_date({y}, 12, 25)", d),
+        "days_till_summer": _countdown_sql("make_date({y}, 6, 21)", d),
+        "days_till_winter": _countdown_sql("make_date({y}, 12, 21)", d),
+        "days_till_thanksgiving": _countdown_sql(_THANKSGIVING, d),
+        "days_till_independence_day": _countdown_sql("make_date({y}, 7, 4)", d),
+    }
+
+
+CALENDAR_SQL_EXPRESSIONS = calendar_sql("date")
 
 DAY_OF_WEEK_SQL = _SELLING_DATES + f"\nSELECT date, {CALENDAR_SQL_EXPRESSIONS['day_of_week']} AS day_of_week FROM dates"
 WEEK_OF_MONTH_SQL = _SELLING_DATES + f"\nSELECT date, {CALENDAR_SQL_EXPRESSIONS['week_of_month']} AS week_of_month FROM dates"
