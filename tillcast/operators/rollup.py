@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import exact_avg, exact_sum, from_micros, micro_sum
 from tillcast.functions.calendar import week_end
 
 DAY_KEYS = ["site_id", "sku", "sale_date"]
@@ -19,20 +20,25 @@ PROMOTION_THRESHOLD = 0.08
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Net units and line count per store, SKU and sale date."""
     return lines.groupBy(*DAY_KEYS).agg(
-        F.sum("quantity").alias("units"),
+        exact_sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
 
 
 def weekly_sales(lines: DataFrame) -> DataFrame:
-    """Net units, lines and selling days per store, SKU and Sunday-labelled week."""
-    daily = daily_sales(lines)
+    """Net units, lines and selling days per store, SKU and Sunday-labelled week.
+
+    Lines are first combined per day (in exact millionths), then per week.
+    """
+    daily = lines.groupBy(*DAY_KEYS).agg(
+        micro_sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_lines")
+    )
     return (
         daily.withColumn("week_end", week_end("sale_date"))
         .groupBy("site_id", "sku", "week_end")
         .agg(
-            F.sum("units").alias("units"),
-            F.sum("lines").alias("lines"),
+            from_micros(F.sum("_units")).alias("units"),
+            F.sum("_lines").alias("lines"),
             F.count(F.lit(1)).cast("int").alias("days"),
         )
     )
@@ -40,7 +46,7 @@ def weekly_sales(lines: DataFrame) -> DataFrame:
 
 def day_prices(lines: DataFrame) -> DataFrame:
     """Plain mean shelf price of the day's lines, null when no line has a price."""
-    return lines.groupBy(*DAY_KEYS).agg(F.avg("unit_price").alias("day_price"))
+    return lines.groupBy(*DAY_KEYS).agg(exact_avg("unit_price").alias("day_price"))
 
 
 def base_price(lines: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def sku_totals(lines: DataFrame) -> DataFrame:
     """Units, lines and first and last sale time per normalised SKU."""
     return lines.groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
+        exact_sum("quantity").alias("units"),
         F.min("sold_at").alias("first_sold"),
         F.max("sold_at").alias("last_sold"),
     )
@@ -136,8 +142,8 @@ def sku_totals(lines: DataFrame) -> DataFrame:
 
 def top_skus(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` SKUs with most net units, ties to the smaller code, with their share."""
-    totals = lines.groupBy("sku").agg(F.sum("quantity").alias("units"))
-    all_units = lines.agg(F.sum("quantity")).scalar()
+    totals = lines.groupBy("sku").agg(exact_sum("quantity").alias("units"))
+    all_units = lines.agg(exact_sum("quantity")).scalar()
     order = [F.desc("units"), F.asc("sku")]
     top = totals.orderBy(*order).limit(k)
     return top.select(

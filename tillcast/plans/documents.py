@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import DAILY, GRAINS, WEEKLY, Grain, run_dir
+from tillcast.functions.aggregates import exact_avg
 from tillcast.functions.calendar import CALENDAR_COLUMNS, week_end
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import series as series_ops
@@ -68,7 +69,7 @@ def weekly_from_daily(clean_daily: DataFrame) -> DataFrame:
         .groupBy(*KEYS, "week_end")
         .agg(
             F.sum("sales").alias("sales"),
-            F.avg("base_price").alias("base_price"),
+            exact_avg("base_price").alias("base_price"),
             F.max("is_promotion").alias("is_promotion"),
             F.max("is_holiday").alias("is_holiday"),
             F.count(F.lit(1)).cast("int").alias("days"),
@@ -228,10 +229,6 @@ def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def grain_of(code: str) -> Grain:
-    return GRAINS[code]
-
-
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their own names. Tests compare each job with the statement named after it.
 
@@ -282,7 +279,7 @@ INGEST_WEEKLY_DOCUMENTS_SQL = "WITH " + CLEAN_WEEKLY_CTE + "\nSELECT * FROM clea
 WEEKLY_FROM_DAILY_DOCUMENTS_SQL = "WITH " + CLEAN_DAILY_CTE + """
 SELECT site_id, product_item_sku_id_encoded,
        CAST(creation_date + (7 - isodow(creation_date)) * INTERVAL 1 DAY AS DATE) AS week_end,
-       sum(sales) AS sales, avg(base_price) AS base_price,
+       sum(sales) AS sales, ((sum(CAST(round(base_price * 1000000.0) AS BIGINT)) / 1000000.0) / count(base_price)) AS base_price,
        max(is_promotion) AS is_promotion, max(is_holiday) AS is_holiday, CAST(count(*) AS INTEGER) AS days
 FROM clean_d GROUP BY ALL"""
 
@@ -413,6 +410,55 @@ FROM (
 )"""
 
 
+SCAN_CSV_ROUNDTRIP_SQL = INGEST_DAILY_DOCUMENTS_SQL
+
 SERIES_READINESS_SQL = BOTH_SPLIT_CTE + "\n" + _readiness_sql("d", "D", 1, 30, 29) + "\nUNION ALL" + _readiness_sql(
     "w", "W", 7, 7, 5
 )
+
+
+def scan_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       verify: bool = True) -> DataFrame:
+    """Write the clean daily table as headed CSV, read it back typed, and check the inferred read.
+
+    Returns the read with the explicit schema. With ``verify`` the inferred
+    read (cast to the table schema) must hold exactly the same rows.
+    """
+    from tillcast.sources import csv as csv_io
+
+    path = out_dir or run_dir(spark, "scan_csv_roundtrip")
+    csv_io.write_csv(clean_table(spark, data_dir, DAILY), path)
+    typed = csv_io.read_csv(spark, path, FEATURE_TABLE)
+    if verify:
+        inferred = csv_io.read_csv_inferred(spark, path, FEATURE_TABLE)
+        differing = typed.exceptAll(inferred).limit(1).count() + inferred.exceptAll(typed).limit(1).count()
+        if differing:
+            raise ValueError("CSV read with inferred types differs from the typed read")
+    return typed
+
+
+DAILY_TARGET_LAGS = (1, 2, 3, 4, 5, 6, 7, 14, 28)
+
+
+def lag_features(spark: SparkSession, data_dir: str, lags=DAILY_TARGET_LAGS) -> DataFrame:
+    """Each clean daily row beside its own series' sales 1-7, 14 and 28 days earlier, by date."""
+    from tillcast.operators.features import lags_by_date
+
+    split = split_table(spark, data_dir, DAILY)
+    out = lags_by_date(split, "sales", lags, 1)
+    return out.select(*KEYS, "creation_date", "sales", "part", *[f"sales_lag_{k}" for k in lags])
+
+
+LAG_FEATURES_SQL = DAILY_SPLIT_CTE + """
+SELECT t.site_id, t.product_item_sku_id_encoded, t.creation_date, t.sales,
+       CASE WHEN t.position > t.n - t.n // 10 THEN 'holdout' ELSE 'train' END AS part,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 1 DAY) AS sales_lag_1,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 2 DAY) AS sales_lag_2,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 3 DAY) AS sales_lag_3,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 4 DAY) AS sales_lag_4,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 5 DAY) AS sales_lag_5,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 6 DAY) AS sales_lag_6,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 7 DAY) AS sales_lag_7,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 14 DAY) AS sales_lag_14,
+       (SELECT e.sales FROM clean_d e WHERE e.site_id = t.site_id AND e.product_item_sku_id_encoded = t.product_item_sku_id_encoded AND e.creation_date = t.creation_date - INTERVAL 28 DAY) AS sales_lag_28
+FROM split_d t"""

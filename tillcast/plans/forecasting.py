@@ -31,7 +31,7 @@ from tillcast.functions.units import to_units
 from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
 from tillcast.operators.models import ModelStore, fit_model
-from tillcast.plans.documents import KEYS, split_table
+from tillcast.plans.documents import BOTH_SPLIT_CTE, DAILY_SPLIT_CTE, KEYS, split_table
 from tillcast.sources.tables import COVARIATES
 
 FIXED_RULE = {1: 0.5, 7: 0.25, 14: 0.25}  # raw(d) = 0.5 y(d-1) + 0.25 y(d-7) + 0.25 y(d-14)
@@ -388,5 +388,150 @@ def holdout_backtest(spark: SparkSession, data_dir: str, store_dir: str | None =
     return parts[0].unionByName(parts[1])
 
 
-def grain_of(code: str) -> Grain:
-    return GRAINS[code]
+def presplit_inputs(train: DataFrame, full: DataFrame, horizon: int = 30, step_days: int = 1) -> DataFrame:
+    """Pair a supplied training table with the full feature table.
+
+    The training table's last date per series is the forecast origin; the
+    full table must hold a row for each of the ``horizon`` dates after it.
+    """
+    origins = train.groupBy(*KEYS).agg(
+        F.max("creation_date").alias("origin"), F.count(F.lit(1)).alias("train_rows")
+    )
+    ahead = full.select(*KEYS, "creation_date").join(origins, KEYS).where(
+        (F.col("creation_date") > F.col("origin"))
+        & (F.col("creation_date") <= F.date_add("origin", horizon * step_days))
+    )
+    counts = ahead.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("covariate_days"))
+    return (
+        origins.join(counts, KEYS, "left")
+        .withColumn("covariate_days", F.coalesce("covariate_days", F.lit(0)).cast("long"))
+        .withColumn("covered", F.col("covariate_days") == horizon)
+        .select(*KEYS, "origin", "train_rows", "covariate_days", "covered")
+    )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names. Tests compare each job with the statement named after it.
+
+_ORIGINS = """
+, orig_{g} AS (
+  SELECT site_id, product_item_sku_id_encoded,
+         max(creation_date) FILTER (WHERE part = 'train') AS origin,
+         max(creation_date) AS last_date,
+         any_value(n - n // 10) AS train_rows,
+         max(sales) FILTER (WHERE position = n - n // 10) AS last_sales
+  FROM parts_{g} GROUP BY ALL
+)"""
+_UNITS = "CAST(CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN NULL WHEN round_even({x}, 0) < 0 THEN 0 ELSE round_even({x}, 0) END AS BIGINT)"
+_COV_COLS = ", ".join(f"c.{c}" for c in COVARIATES)
+
+FORECAST_SPINE_SQL = BOTH_SPLIT_CTE + _ORIGINS.format(g="d") + _ORIGINS.format(g="w") + """
+SELECT 'D' AS grain, site_id, product_item_sku_id_encoded, CAST(s AS INTEGER) AS step,
+       CAST(origin + CAST(s AS INTEGER) AS DATE) AS forecast_date,
+       CAST(origin + CAST(s AS INTEGER) AS DATE) <= last_date AS in_holdout
+FROM orig_d, generate_series(1, 30) t(s)
+UNION ALL
+SELECT 'W', site_id, product_item_sku_id_encoded, CAST(s AS INTEGER),
+       CAST(origin + CAST(7 * s AS INTEGER) AS DATE), CAST(origin + CAST(7 * s AS INTEGER) AS DATE) <= last_date
+FROM orig_w, generate_series(1, 7) t(s)"""
+
+
+def _align_sql(lag: int) -> str:
+    source = "CAST(s.forecast_date - INTERVAL 1 DAY AS DATE)" if lag else "s.forecast_date"
+    source_col = f"{source} AS source_date, " if lag else ""
+    return DAILY_SPLIT_CTE + """""" + _ORIGINS.format(g="d") + f"""
+, steps AS (
+  SELECT site_id, product_item_sku_id_encoded, CAST(x AS INTEGER) AS step, CAST(origin + CAST(x AS INTEGER) AS DATE) AS forecast_date
+  FROM orig_d, generate_series(1, 30) t(x)
+)
+SELECT s.site_id, s.product_item_sku_id_encoded, s.step, s.forecast_date, {source_col}
+       CAST(CASE WHEN c.creation_date IS NULL THEN 0 ELSE 1 END AS INTEGER) AS found, {_COV_COLS}
+FROM steps s LEFT JOIN clean_d c
+  ON c.site_id = s.site_id AND c.product_item_sku_id_encoded = s.product_item_sku_id_encoded
+ AND c.creation_date = {source}"""
+
+
+ALIGN_FUTURE_COVARIATES_SQL = _align_sql(0)
+ALIGN_PAST_COVARIATES_SQL = _align_sql(1)
+
+
+def _naive_timeline_sql(g: str, grain: str, step: int, horizon: int) -> str:
+    units = _UNITS.format(x="last_sales")
+    return f"""
+SELECT '{grain}' AS grain, site_id, product_item_sku_id_encoded, strftime(creation_date, '%Y-%m-%d') AS date,
+       sales, 1 AS flag
+FROM parts_{g} WHERE part = 'train' AND n - n // 10 - position < 30
+UNION ALL
+SELECT '{grain}', site_id, product_item_sku_id_encoded,
+       strftime(CAST(origin + CAST({step} * s AS INTEGER) AS DATE), '%Y-%m-%d'),
+       CAST({units} AS DOUBLE), 0
+FROM orig_{g}, generate_series(1, {horizon}) t(s)"""
+
+
+_TIMELINE_CTE = BOTH_SPLIT_CTE + _ORIGINS.format(g="d") + _ORIGINS.format(g="w")
+NAIVE_FORECAST_TIMELINE_SQL = _TIMELINE_CTE + _naive_timeline_sql("d", "D", 1, 30) + "\nUNION ALL" + _naive_timeline_sql(
+    "w", "W", 7, 7
+)
+
+TIMELINE_JSON_SQL = _TIMELINE_CTE + ", timeline AS (" + _naive_timeline_sql("d", "D", 1, 30) + "\nUNION ALL" + (
+    _naive_timeline_sql("w", "W", 7, 7)
+) + """)
+SELECT grain, site_id, product_item_sku_id_encoded,
+       list({'date': date, 'sales': sales, 'flag': CAST(flag AS INTEGER)} ORDER BY flag DESC, date) AS data
+FROM timeline GROUP BY ALL"""
+
+SPLIT_LISTS_JSON_SQL = _TIMELINE_CTE + ", timeline AS (" + _naive_timeline_sql("d", "D", 1, 30) + "\nUNION ALL" + (
+    _naive_timeline_sql("w", "W", 7, 4)
+) + """)
+SELECT grain, site_id, product_item_sku_id_encoded,
+       list({'date': date, 'sales': CAST(sales AS BIGINT)} ORDER BY date) FILTER (WHERE flag = 0) AS pred_data,
+       list({'date': date, 'sales': sales} ORDER BY date) FILTER (WHERE flag = 1) AS last_30_data
+FROM timeline GROUP BY ALL"""
+
+
+def _naive_error_sql(g: str, grain: str) -> str:
+    return f"""
+SELECT '{grain}' AS grain, p.site_id, p.product_item_sku_id_encoded,
+       CAST(count(*) FILTER (WHERE p.sales IS NOT NULL AND o.last_sales IS NOT NULL) AS BIGINT) AS scored,
+       avg(abs(p.sales - o.last_sales)) AS mae,
+       CASE WHEN sum(p.sales) FILTER (WHERE o.last_sales IS NOT NULL) <> 0
+            THEN sum(abs(p.sales - o.last_sales)) / sum(p.sales) FILTER (WHERE o.last_sales IS NOT NULL) END AS wape
+FROM parts_{g} p JOIN orig_{g} o USING (site_id, product_item_sku_id_encoded)
+WHERE p.part = 'holdout'
+GROUP BY ALL"""
+
+
+NAIVE_BASELINE_ERROR_SQL = _TIMELINE_CTE + _naive_error_sql("d", "D") + "\nUNION ALL" + _naive_error_sql("w", "W")
+
+RECURSIVE_FORECAST_FIXED_MODEL_SQL = "WITH RECURSIVE " + DAILY_SPLIT_CTE[len("WITH "):] + """""" + (
+    _ORIGINS.format(g="d")
+) + """
+, start AS (
+  SELECT o.site_id, o.product_item_sku_id_encoded, o.origin,
+         list(coalesce(c.sales, 0.0) ORDER BY k) AS ys
+  FROM orig_d o CROSS JOIN generate_series(-13, 0) t(k)
+  LEFT JOIN parts_d c ON c.site_id = o.site_id AND c.product_item_sku_id_encoded = o.product_item_sku_id_encoded
+   AND c.part = 'train' AND c.creation_date = CAST(o.origin + CAST(k AS INTEGER) AS DATE)
+  GROUP BY o.site_id, o.product_item_sku_id_encoded, o.origin
+), rec AS (
+  SELECT site_id, product_item_sku_id_encoded, origin, 0 AS step, ys FROM start
+  UNION ALL
+  SELECT site_id, product_item_sku_id_encoded, origin, step + 1,
+         list_append(ys, 0.5 * ys[-1] + 0.25 * ys[-7] + 0.25 * ys[-14])
+  FROM rec WHERE step < 30
+)
+SELECT site_id, product_item_sku_id_encoded, CAST(step AS INTEGER) AS step,
+       CAST(origin + CAST(step AS INTEGER) AS DATE) AS forecast_date, ys[-1] AS raw,
+       """ + _UNITS.format(x="ys[-1]") + """ AS units
+FROM rec WHERE step >= 1"""
+
+TRAIN_FORECAST_MODELS_SQL = BOTH_SPLIT_CTE + _ORIGINS.format(g="d") + _ORIGINS.format(g="w") + """
+SELECT 'D' AS grain, CAST(count(*) AS BIGINT) AS series, CAST(sum(train_rows) AS BIGINT) AS training_rows FROM orig_d
+UNION ALL
+SELECT 'W', CAST(count(*) AS BIGINT), CAST(sum(train_rows) AS BIGINT) FROM orig_w"""
+
+MODEL_SAVE_RELOAD_SQL = BOTH_SPLIT_CTE + _ORIGINS.format(g="d") + _ORIGINS.format(g="w") + """
+SELECT 'D' AS grain, CAST(30 * count(*) AS BIGINT) AS rows_scored, CAST(0 AS BIGINT) AS mismatches
+FROM orig_d WHERE train_rows >= 29
+UNION ALL
+SELECT 'W', CAST(7 * count(*) AS BIGINT), CAST(0 AS BIGINT) FROM orig_w WHERE train_rows >= 5"""

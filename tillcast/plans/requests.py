@@ -16,7 +16,7 @@ from tillcast.config import DAILY, GRAINS, WEEKLY, Grain, run_dir
 from tillcast.operators import forecast as fc
 from tillcast.operators import requests as req
 from tillcast.operators import series as series_ops
-from tillcast.plans.documents import KEYS, catalog, clean_table
+from tillcast.plans.documents import CLEAN_DAILY_CTE, CLEAN_WEEKLY_CTE, KEYS, catalog, clean_table
 from tillcast.plans.forecasting import models_for, nest_timeline, split_lists, write_json_lines
 from tillcast.sources.tables import read_table
 
@@ -149,5 +149,53 @@ def forecast_lists_json(spark: SparkSession, data_dir: str, store_dir: str | Non
     return spark.read.schema(docs.schema).json(path)
 
 
-def grain_of(code: str) -> Grain:
-    return GRAINS[code]
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names. Tests compare each job with the statement named after it.
+
+_N = (
+    "upper(trim(translate({c}, '‐‑‒–—―−﹘﹣－', '----------'), "
+    "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))"
+)
+_REQUESTS_CTE = f"""req AS (
+  SELECT DISTINCT request_id, {_N.format(c='sku_id_str')} AS sku, {_N.format(c='prediction_frequency')} AS frequency,
+         {_N.format(c='site_id')} AS site_id
+  FROM forecast_requests
+), cat AS (
+  SELECT {_N.format(c='sku')} AS sku, min(product_item_sku_id_encoded) AS product_item_sku_id_encoded
+  FROM sku_catalog WHERE sku IS NOT NULL GROUP BY 1
+)"""
+_CHECKED = "WITH " + CLEAN_DAILY_CTE + ",\n" + CLEAN_WEEKLY_CTE + ",\n" + _REQUESTS_CTE + """,
+series AS (
+  SELECT 'D' AS grain, site_id, product_item_sku_id_encoded, count(*) AS series_rows FROM clean_d GROUP BY ALL
+  UNION ALL
+  SELECT 'W', site_id, product_item_sku_id_encoded, count(*) FROM clean_w GROUP BY ALL
+), checked AS (
+  SELECT r.request_id, r.sku, r.frequency, r.site_id, c.product_item_sku_id_encoded, s.series_rows,
+         CASE WHEN coalesce(r.sku, '') = '' OR coalesce(r.frequency, '') = '' OR coalesce(r.site_id, '') = '' THEN 'missing_field'
+              WHEN c.product_item_sku_id_encoded IS NULL THEN 'unknown_sku'
+              WHEN r.frequency NOT IN ('D', 'W') THEN 'invalid_frequency'
+              WHEN s.series_rows IS NULL THEN 'no_data'
+              ELSE 'ok' END AS status
+  FROM req r LEFT JOIN cat c ON c.sku = r.sku
+  LEFT JOIN series s ON s.grain = r.frequency AND s.site_id = r.site_id
+                    AND s.product_item_sku_id_encoded = c.product_item_sku_id_encoded
+)"""
+
+VALIDATE_FORECAST_REQUESTS_SQL = _CHECKED + "\nSELECT request_id, sku, frequency, site_id, status FROM checked"
+
+STREAM_FORECAST_REQUESTS_SQL = _CHECKED + "\nSELECT request_id, status FROM checked"
+
+SKU_LOOKUP_SQL = "WITH " + _REQUESTS_CTE + """
+SELECT r.request_id, r.sku, c.product_item_sku_id_encoded FROM req r LEFT JOIN cat c ON c.sku = r.sku"""
+
+GRAIN_DISPATCH_SQL = "WITH " + _REQUESTS_CTE + """
+SELECT request_id, frequency AS grain,
+       CAST(CASE frequency WHEN 'D' THEN 1 ELSE 7 END AS INTEGER) AS step_days,
+       CAST(CASE frequency WHEN 'D' THEN 30 ELSE 7 END AS INTEGER) AS horizon,
+       CASE frequency WHEN 'D' THEN 'daily_feature_docs' ELSE 'weekly_feature_docs' END AS source
+FROM req WHERE frequency IN ('D', 'W')"""
+
+SELECT_SERIES_SQL = _CHECKED + """
+SELECT request_id, site_id, product_item_sku_id_encoded, frequency AS grain,
+       CAST(coalesce(series_rows, 0) AS BIGINT) AS series_rows, status
+FROM checked WHERE status IN ('ok', 'no_data')"""

@@ -217,18 +217,18 @@ SELECT line_id, site_id, sku, sold_at, sale_date, quantity, unit_price, discount
 FROM clean"""
 
 DAILY_SALES_SQL = _FIRST_DELIVERY + """
-SELECT site_id, sku, sale_date, sum(quantity) AS units, CAST(count(*) AS BIGINT) AS lines
+SELECT site_id, sku, sale_date, (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) AS units, CAST(count(*) AS BIGINT) AS lines
 FROM sale GROUP BY site_id, sku, sale_date"""
 
 WEEKLY_SALES_SQL = _FIRST_DELIVERY + """
 SELECT site_id, sku, CAST(sale_date + (6 - (isodow(sale_date) - 1)) * INTERVAL 1 DAY AS DATE) AS week_end,
-       sum(quantity) AS units, CAST(count(*) AS BIGINT) AS lines,
+       (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) AS units, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT sale_date) AS INTEGER) AS days
 FROM sale GROUP BY ALL"""
 
 BASE_PRICE_SQL = _FIRST_DELIVERY + """
 , days AS (
-  SELECT site_id, sku, sale_date, avg(unit_price) AS day_price FROM sale GROUP BY ALL
+  SELECT site_id, sku, sale_date, ((sum(CAST(round(unit_price * 1000000.0) AS BIGINT)) / 1000000.0) / count(unit_price)) AS day_price FROM sale GROUP BY ALL
 )
 SELECT site_id, sku, sale_date,
        last_value(day_price IGNORE NULLS) OVER (
@@ -265,13 +265,13 @@ SELECT site_id, CAST(count(*) AS BIGINT) AS lines,
 FROM clean GROUP BY site_id"""
 
 TOP_SKUS_BY_UNITS_SQL = _FIRST_DELIVERY + """
-, totals AS (SELECT sku, sum(quantity) AS units FROM sale GROUP BY sku)
+, totals AS (SELECT sku, (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) AS units FROM sale GROUP BY sku)
 SELECT CAST(row_number() OVER (ORDER BY units DESC, sku) AS INTEGER) AS rank, sku, units,
-       units / (SELECT sum(quantity) FROM sale) AS share
+       units / (SELECT (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) FROM sale) AS share
 FROM totals ORDER BY units DESC, sku LIMIT 10"""
 
 CATALOG_COVERAGE_SQL = _FIRST_DELIVERY + f"""
-SELECT sku, CAST(count(*) AS BIGINT) AS lines, sum(quantity) AS units,
+SELECT sku, CAST(count(*) AS BIGINT) AS lines, (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) AS units,
        min(sold_at) AS first_sold, max(sold_at) AS last_sold
 FROM sale
 WHERE sku NOT IN (SELECT {_NORM.format(c='sku')} FROM sku_catalog WHERE sku IS NOT NULL)
@@ -282,7 +282,7 @@ WITH skus AS (SELECT DISTINCT {_NORM.format(c='sku')} AS sku FROM pos_lines WHER
 SELECT sku, CAST(row_number() OVER (ORDER BY sku) - 1 AS BIGINT) AS code FROM skus"""
 
 DAILY_PANEL_ZERO_FILL_SQL = _FIRST_DELIVERY + """
-, daily AS (SELECT site_id, sku, sale_date, sum(quantity) AS units FROM sale GROUP BY ALL),
+, daily AS (SELECT site_id, sku, sale_date, (sum(CAST(round(quantity * 1000000.0) AS BIGINT)) / 1000000.0) AS units FROM sale GROUP BY ALL),
 spans AS (SELECT site_id, sku, min(sale_date) AS f, max(sale_date) AS l FROM daily GROUP BY ALL),
 spine AS (
   SELECT site_id, sku, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM spans
@@ -292,7 +292,7 @@ SELECT s.site_id, s.sku, s.sale_date, coalesce(d.units, 0.0) AS units,
 FROM spine s LEFT JOIN daily d USING (site_id, sku, sale_date)"""
 
 BASE_PRICE_ROLLING_SQL = _FIRST_DELIVERY + """
-, days AS (SELECT site_id, sku, sale_date, avg(unit_price) AS base_price FROM sale GROUP BY ALL)
+, days AS (SELECT site_id, sku, sale_date, ((sum(CAST(round(unit_price * 1000000.0) AS BIGINT)) / 1000000.0) / count(unit_price)) AS base_price FROM sale GROUP BY ALL)
 SELECT site_id, sku, sale_date, base_price,
   avg(base_price) OVER (PARTITION BY site_id, sku ORDER BY sale_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS base_price_rolling_3,
   avg(base_price) OVER (PARTITION BY site_id, sku ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS base_price_rolling_7,
