@@ -13,6 +13,7 @@ from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.config import SERIES_KEYS, FeatureSpec, TreeParams
@@ -39,7 +40,13 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParam
         **params.extra,
     )
     ordered = rows.repartition(params.fit_partitions, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
-    return Pipeline(stages=[gbt]).fit(ordered)
+    # Tree fitting passes over the rows many times (metadata, split candidates,
+    # one pass per tree level); keep them instead of recomputing the features.
+    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[gbt]).fit(ordered)
+    finally:
+        ordered.unpersist()
 
 
 def _fs(spark: SparkSession, path: str):
