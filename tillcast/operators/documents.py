@@ -56,16 +56,23 @@ def quarantined_documents(docs: DataFrame, catalog: DataFrame, sunday_only: bool
     return with_reason(docs, catalog, sunday_only).where(F.col("reason").isNotNull())
 
 
-def latest_per_key(keyable: DataFrame, partition_by_series: bool = True) -> DataFrame:
-    """One row per (site_id, code, creation_date): the latest document's values."""
+def latest_per_key(keyable: DataFrame, partition_by_series: bool = True,
+                   values=tuple(FEATURE_VALUES)) -> DataFrame:
+    """One row per (site_id, code, creation_date): the latest document's ``values``.
+
+    Only the named value columns are carried through the shuffle, so the scan
+    reads just those columns (a struct inside an aggregate is not pruned).
+    """
     if partition_by_series:
         keyable = keyable.repartition(*SERIES_KEYS)
-    winner = keyable.groupBy(*DOC_KEYS).agg(
-        F.max_by(F.struct(*FEATURE_VALUES), F.struct("updated_at", "_id")).alias("v")
-    )
-    return winner.select(*DOC_KEYS, *[F.col(f"v.{c}").alias(c) for c in FEATURE_VALUES])
+    order = F.struct("updated_at", "_id")
+    if values:
+        winner = keyable.groupBy(*DOC_KEYS).agg(F.max_by(F.struct(*values), order).alias("v"))
+        return winner.select(*DOC_KEYS, *[F.col(f"v.{c}").alias(c) for c in values])
+    return keyable.groupBy(*DOC_KEYS).agg(F.count(F.lit(1)).alias("_docs")).drop("_docs")
 
 
-def clean_documents(docs: DataFrame, catalog: DataFrame, sunday_only: bool = False) -> DataFrame:
-    """The clean feature table: key, ``sales`` and the 15 covariates."""
-    return latest_per_key(keyable_documents(docs, catalog, sunday_only))
+def clean_documents(docs: DataFrame, catalog: DataFrame, sunday_only: bool = False,
+                    values=tuple(FEATURE_VALUES)) -> DataFrame:
+    """The clean feature table: key plus ``values`` (by default ``sales`` and the 15 covariates)."""
+    return latest_per_key(keyable_documents(docs, catalog, sunday_only), values=values)

@@ -33,21 +33,28 @@ DATE = "creation_date"
 MISSING = -1.0  # stands in for an absent covariate in model inputs
 
 
-def series_state(split: DataFrame, grain: Grain, history_steps: int, horizon: int) -> DataFrame:
-    """One row per series: origin, last date, training rows, last training sales and the maps."""
+def series_state(split: DataFrame, grain: Grain, history_steps: int, horizon: int,
+                 covariates=tuple(COVARIATES)) -> DataFrame:
+    """One row per series: origin, last date, training rows, last training sales and the maps.
+
+    With no ``covariates`` the covariate map is left out, so only keys, dates
+    and sales need to be read.
+    """
     staged = with_origin(split)
     offset = F.floor(F.datediff(DATE, "origin") / grain.step_days).cast("int")
     train = F.col("part") == "train"
     hist = F.when(train & (offset > -history_steps) & (offset <= 0), F.struct(offset.alias("k"), F.col("sales").alias("v")))
-    cov = F.when((offset >= 0) & (offset <= horizon), F.struct(offset.alias("k"), F.struct(*COVARIATES).alias("v")))
-    return staged.groupBy(*KEYS).agg(
+    aggs = [
         F.max("origin").alias("origin"),
         F.max("last_date").alias("last_date"),
         F.max("train_rows").alias("train_rows"),
         F.max_by(F.when(train, F.col("sales")), F.when(train, F.col(DATE))).alias("last_sales"),
         F.map_from_entries(F.collect_list(hist)).alias("history"),
-        F.map_from_entries(F.collect_list(cov)).alias("covariates"),
-    )
+    ]
+    if covariates:
+        cov = F.when((offset >= 0) & (offset <= horizon), F.struct(offset.alias("k"), F.struct(*covariates).alias("v")))
+        aggs.append(F.map_from_entries(F.collect_list(cov)).alias("covariates"))
+    return staged.groupBy(*KEYS).agg(*aggs)
 
 
 def target_array(history: Column, steps: int) -> Column:

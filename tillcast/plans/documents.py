@@ -15,7 +15,7 @@ from tillcast.functions.calendar import CALENDAR_COLUMNS, week_end
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import series as series_ops
 from tillcast.plans.sales import calendar_sql
-from tillcast.sources.tables import FEATURE_TABLE, read_table
+from tillcast.sources.tables import FEATURE_TABLE, FEATURE_VALUES, read_table
 
 CODE = docs_ops.CODE
 KEYS = ["site_id", CODE]
@@ -29,16 +29,21 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sku_catalog")
 
 
-def clean_table(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    """The clean feature table of a grain (weekly rows must fall on Sundays)."""
+ALL_VALUES = tuple(FEATURE_VALUES)
+SALES = ("sales",)
+
+
+def clean_table(spark: SparkSession, data_dir: str, grain: Grain, values=ALL_VALUES) -> DataFrame:
+    """The clean feature table of a grain (weekly rows must fall on Sundays), with ``values``."""
     return docs_ops.clean_documents(
-        documents(spark, data_dir, grain), catalog(spark, data_dir), sunday_only=grain.step_days == 7
+        documents(spark, data_dir, grain), catalog(spark, data_dir), sunday_only=grain.step_days == 7,
+        values=values,
     )
 
 
-def split_table(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+def split_table(spark: SparkSession, data_dir: str, grain: Grain, values=ALL_VALUES) -> DataFrame:
     """Clean rows with n, position and part."""
-    return series_ops.with_holdout(clean_table(spark, data_dir, grain))
+    return series_ops.with_holdout(clean_table(spark, data_dir, grain, values))
 
 
 def _ingest(spark: SparkSession, data_dir: str, grain: Grain, out_dir: str | None) -> DataFrame:
@@ -79,16 +84,17 @@ def weekly_from_daily(clean_daily: DataFrame) -> DataFrame:
 
 def weekly_from_daily_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly series derived from the clean daily documents."""
-    return weekly_from_daily(clean_table(spark, data_dir, DAILY))
+    values = ("sales", "base_price", "is_promotion", "is_holiday")
+    return weekly_from_daily(clean_table(spark, data_dir, DAILY, values))
 
 
 def reconcile_weekly_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean weekly row beside the total of the clean daily rows of its week."""
-    weekly = clean_table(spark, data_dir, WEEKLY).select(
+    weekly = clean_table(spark, data_dir, WEEKLY, SALES).select(
         *KEYS, F.col("creation_date").alias("week_end"), F.col("sales").alias("weekly_sales")
     )
     daily = (
-        clean_table(spark, data_dir, DAILY)
+        clean_table(spark, data_dir, DAILY, SALES)
         .withColumn("week_end", week_end("creation_date"))
         .groupBy(*KEYS, "week_end")
         .agg(F.count(F.lit(1)).alias("daily_rows"), F.sum("sales").alias("daily_sum"))
@@ -106,7 +112,7 @@ def reconcile_weekly_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covariate_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily rows whose stored calendar columns are null or disagree with their definition."""
-    clean = clean_table(spark, data_dir, DAILY)
+    clean = clean_table(spark, data_dir, DAILY, tuple(CALENDAR_COLUMNS))
     checks = [
         F.when(
             F.col(name).isNull() | (F.col(name) != fn("creation_date")), F.lit(name)
@@ -119,13 +125,13 @@ def covariate_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_filter(spark: SparkSession, data_dir: str, site: str = "ST-00101") -> DataFrame:
     """One store's clean daily rows: the slice a single-site forecast works on."""
-    clean = clean_table(spark, data_dir, DAILY)
+    clean = clean_table(spark, data_dir, DAILY, SALES)
     return clean.where(F.col("site_id") == F.lit(site)).select(*KEYS, "creation_date", "sales")
 
 
 def group_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean daily series as one date-ordered list of points."""
-    return series_ops.group_points(clean_table(spark, data_dir, DAILY))
+    return series_ops.group_points(clean_table(spark, data_dir, DAILY, SALES))
 
 
 def grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +145,7 @@ def grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid_fill(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    clean = clean_table(spark, data_dir, grain).select(*KEYS, "creation_date", "sales", "base_price", "is_promotion")
+    clean = clean_table(spark, data_dir, grain, ("sales", "base_price", "is_promotion"))
     return series_ops.fill_grid(
         clean,
         keys=KEYS,
@@ -165,7 +171,7 @@ def grid_fill_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row of both grains marked as training or held-out (the last tenth)."""
     parts = [
-        split_table(spark, data_dir, g).select(
+        split_table(spark, data_dir, g, ()).select(
             F.lit(g.code).alias("grain"), *KEYS, "creation_date", "position", "n", "part"
         )
         for g in (DAILY, WEEKLY)
@@ -176,7 +182,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 30 training rows of every series at both grains; back 1 is the latest."""
     parts = [
-        series_ops.history_tail(split_table(spark, data_dir, g)).select(
+        series_ops.history_tail(split_table(spark, data_dir, g, SALES)).select(
             F.lit(g.code).alias("grain"), *KEYS, "creation_date", "sales", "back"
         )
         for g in (DAILY, WEEKLY)
@@ -186,7 +192,7 @@ def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, rows, missing days, null sales and total units of every clean daily series."""
-    return series_ops.summary(clean_table(spark, data_dir, DAILY))
+    return series_ops.summary(clean_table(spark, data_dir, DAILY, SALES))
 
 
 def readiness(split: DataFrame, grain: Grain) -> DataFrame:
@@ -213,13 +219,13 @@ def readiness(split: DataFrame, grain: Grain) -> DataFrame:
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every clean series has enough history and stored covariates for its horizon."""
-    parts = [readiness(split_table(spark, data_dir, g), g) for g in (DAILY, WEEKLY)]
+    parts = [readiness(split_table(spark, data_dir, g, ()), g) for g in (DAILY, WEEKLY)]
     return parts[0].unionByName(parts[1])
 
 
 def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of daily units per clean series."""
-    clean = clean_table(spark, data_dir, DAILY)
+    clean = clean_table(spark, data_dir, DAILY, SALES)
     q = F.percentile_approx("sales", [0.5, 0.9], accuracy)
     return (
         clean.groupBy(*KEYS)
@@ -444,7 +450,7 @@ def lag_features(spark: SparkSession, data_dir: str, lags=DAILY_TARGET_LAGS) ->
     """Each clean daily row beside its own series' sales 1-7, 14 and 28 days earlier, by date."""
     from tillcast.operators.features import lags_by_date
 
-    split = split_table(spark, data_dir, DAILY)
+    split = split_table(spark, data_dir, DAILY, SALES)
     out = lags_by_date(split, "sales", lags, 1)
     return out.select(*KEYS, "creation_date", "sales", "part", *[f"sales_lag_{k}" for k in lags])
 

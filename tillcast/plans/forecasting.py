@@ -31,23 +31,26 @@ from tillcast.functions.units import to_units
 from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
 from tillcast.operators.models import ModelStore, fit_model
-from tillcast.plans.documents import BOTH_SPLIT_CTE, DAILY_SPLIT_CTE, KEYS, split_table
+from tillcast.plans.documents import ALL_VALUES, BOTH_SPLIT_CTE, DAILY_SPLIT_CTE, KEYS, SALES, split_table
 from tillcast.sources.tables import COVARIATES
 
 FIXED_RULE = {1: 0.5, 7: 0.25, 14: 0.25}  # raw(d) = 0.5 y(d-1) + 0.25 y(d-7) + 0.25 y(d-14)
 
 
 def state_table(spark: SparkSession, data_dir: str, grain: Grain, horizon: int | None = None,
-                history_steps: int = 1) -> DataFrame:
+                history_steps: int = 1, covariates: bool = True) -> DataFrame:
     """Per-series forecast state of a grain (see :mod:`tillcast.operators.forecast`)."""
-    return fc.series_state(split_table(spark, data_dir, grain), grain, history_steps, horizon or grain.horizon)
+    values = ALL_VALUES if covariates else SALES
+    cov = tuple(COVARIATES) if covariates else ()
+    return fc.series_state(split_table(spark, data_dir, grain, values), grain, history_steps,
+                           horizon or grain.horizon, cov)
 
 
 def forecast_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast step of every series at both grains, from one step after the training end."""
     parts = []
     for g in (DAILY, WEEKLY):
-        steps = fc.forecast_dates(state_table(spark, data_dir, g), g, g.horizon)
+        steps = fc.forecast_dates(state_table(spark, data_dir, g, covariates=False), g, g.horizon)
         parts.append(
             steps.select(
                 F.lit(g.code).alias("grain"), *KEYS, F.col("step").cast("int").alias("step"), "forecast_date",
@@ -101,7 +104,7 @@ def _history_rows(split: DataFrame) -> DataFrame:
 def naive_timeline(split: DataFrame, grain: Grain, horizon: int | None = None) -> DataFrame:
     """History (flag 1) then the repeated last training value (flag 0) per series."""
     horizon = horizon or grain.horizon
-    state = fc.series_state(split, grain, 1, horizon)
+    state = fc.series_state(split, grain, 1, horizon, covariates=())
     steps = fc.forecast_dates(fc.naive_values(state), grain, horizon)
     forecast = steps.select(
         *KEYS,
@@ -115,7 +118,7 @@ def naive_timeline(split: DataFrame, grain: Grain, horizon: int | None = None) -
 
 def naive_forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline timeline of every series at both grains: history then repeat-last-value."""
-    parts = [naive_timeline(split_table(spark, data_dir, g), g) for g in (DAILY, WEEKLY)]
+    parts = [naive_timeline(split_table(spark, data_dir, g, SALES), g) for g in (DAILY, WEEKLY)]
     return parts[0].unionByName(parts[1])
 
 
@@ -158,8 +161,8 @@ def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def split_lists_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      weekly_horizon: int = 4) -> DataFrame:
     """Forecast list and last-30 history list per series, weekly horizon 4, written as JSON lines."""
-    timeline = naive_timeline(split_table(spark, data_dir, DAILY), DAILY).unionByName(
-        naive_timeline(split_table(spark, data_dir, WEEKLY), WEEKLY, weekly_horizon)
+    timeline = naive_timeline(split_table(spark, data_dir, DAILY, SALES), DAILY).unionByName(
+        naive_timeline(split_table(spark, data_dir, WEEKLY, SALES), WEEKLY, weekly_horizon)
     )
     keys = ["grain", *KEYS]
     lists = split_lists(timeline, keys)
@@ -170,7 +173,7 @@ def split_lists_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def naive_errors(split: DataFrame, grain: Grain) -> DataFrame:
     """Repeat-last-value error on the held-out rows of each series: scored, MAE, WAPE."""
-    last = fc.series_state(split, grain, 1, 0).select(*KEYS, "last_sales")
+    last = fc.series_state(split, grain, 1, 0, covariates=()).select(*KEYS, "last_sales")
     hold = split.where(F.col("part") == "holdout").join(last, KEYS)
     scored = F.col("sales").isNotNull() & F.col("last_sales").isNotNull()
     err = F.when(scored, F.abs(F.col("sales") - F.col("last_sales")))
@@ -186,7 +189,7 @@ def naive_errors(split: DataFrame, grain: Grain) -> DataFrame:
 
 def naive_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat-last-value error on every series' held-out rows, at both grains."""
-    parts = [naive_errors(split_table(spark, data_dir, g), g) for g in (DAILY, WEEKLY)]
+    parts = [naive_errors(split_table(spark, data_dir, g, SALES), g) for g in (DAILY, WEEKLY)]
     return parts[0].unionByName(parts[1])
 
 
@@ -194,7 +197,7 @@ def recursive_forecast_fixed_model(spark: SparkSession, data_dir: str, rule: dic
                                    horizon: int = 30) -> DataFrame:
     """30-day recursive forecast with a fixed linear rule on lagged daily sales."""
     rule = rule or FIXED_RULE
-    state = state_table(spark, data_dir, DAILY, horizon=0, history_steps=max(rule))
+    state = state_table(spark, data_dir, DAILY, horizon=0, history_steps=max(rule), covariates=False)
     out = fc.fixed_linear_forecast(state, DAILY, horizon, rule)
     return out.select(*KEYS, F.col("step").cast("int").alias("step"), "forecast_date", "raw", "units")
 
@@ -268,7 +271,7 @@ def train_forecast_models(spark: SparkSession, data_dir: str, store_dir: str | N
     train_models(spark, data_dir, store.root, (DAILY, WEEKLY), params)
     parts = []
     for g in (DAILY, WEEKLY):
-        state = state_table(spark, data_dir, g, horizon=0)
+        state = state_table(spark, data_dir, g, horizon=0, covariates=False)
         parts.append(
             state.agg(
                 F.count(F.lit(1)).alias("series"), F.sum("train_rows").cast("long").alias("training_rows")
@@ -289,7 +292,7 @@ def forecast_issues(spark: SparkSession, data_dir: str, grain: Grain) -> DataFra
     """Series that cannot be forecast cleanly: insufficient history or covariates."""
     from tillcast.plans.documents import readiness
 
-    return readiness(split_table(spark, data_dir, grain), grain).where(F.col("status") != "ok")
+    return readiness(split_table(spark, data_dir, grain, ()), grain).where(F.col("status") != "ok")
 
 
 def _forecast_grain(spark: SparkSession, data_dir: str, grain: Grain, horizon: int | None,
@@ -362,7 +365,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def backtest(spark: SparkSession, data_dir: str, grain: Grain, model, spec: FeatureSpec) -> DataFrame:
     """Model and repeat-last-value MAE on the held-out rows each forecast step lands on."""
-    split = split_table(spark, data_dir, grain)
+    split = split_table(spark, data_dir, grain, SALES)
     forecast = model_forecast(spark, data_dir, grain, model, spec).select(
         *KEYS, F.col("forecast_date").alias("creation_date"), "units", "last_sales"
     )

@@ -29,7 +29,7 @@ def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {g.code: clean_table(spark, data_dir, g) for g in (DAILY, WEEKLY)}
+    return {g.code: clean_table(spark, data_dir, g, ()) for g in (DAILY, WEEKLY)}
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
