@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.config import SERIES_KEYS, FeatureSpec, Grain
+from tillcast.config import SERIES_KEYS, FeatureSpec, Grain, work_dir
 from tillcast.functions.units import to_units
 from tillcast.operators.features import lags_by_date
 from tillcast.operators.series import with_origin
@@ -34,11 +34,13 @@ MISSING = -1.0  # stands in for an absent covariate in model inputs
 
 
 def series_state(split: DataFrame, grain: Grain, history_steps: int, horizon: int,
-                 covariates=tuple(COVARIATES)) -> DataFrame:
+                 covariates=tuple(COVARIATES), tail_rows: int = 0) -> DataFrame:
     """One row per series: origin, last date, training rows, last training sales and the maps.
 
     With no ``covariates`` the covariate map is left out, so only keys, dates
-    and sales need to be read.
+    and sales need to be read. With ``tail_rows`` the state also carries
+    ``tail``, the latest training rows as a date-ordered list of
+    {creation_date, sales}, so history and forecast come from one pass.
     """
     staged = with_origin(split)
     offset = F.floor(F.datediff(DATE, "origin") / grain.step_days).cast("int")
@@ -54,6 +56,9 @@ def series_state(split: DataFrame, grain: Grain, history_steps: int, horizon: in
     if covariates:
         cov = F.when((offset >= 0) & (offset <= horizon), F.struct(offset.alias("k"), F.struct(*covariates).alias("v")))
         aggs.append(F.map_from_entries(F.collect_list(cov)).alias("covariates"))
+    if tail_rows:
+        recent = train & (F.col("position") > F.col("train_rows") - tail_rows)
+        aggs.append(F.sort_array(F.collect_list(F.when(recent, F.struct(DATE, "sales")))).alias("tail"))
     return staged.groupBy(*KEYS).agg(*aggs)
 
 
@@ -165,9 +170,11 @@ def recursive_forecast(model, state: DataFrame, grain: Grain, spec: FeatureSpec,
     ``model`` reads a ``features`` vector laid out as ``spec.feature_names()``
     and writes ``prediction``. The covariate part of every step's input is
     built once; each step only adds the target lags from the growing array.
-    Every ``checkpoint_every`` steps the state is written to the reliable
-    checkpoint folder, which cuts the lineage and keeps generated code small.
+    Every ``checkpoint_every`` steps, and after the last step, the state is
+    written to the reliable checkpoint folder, which cuts the lineage, keeps
+    generated code small and lets callers read the result more than once.
     """
+    work_dir(state.sparkSession)
     depth = max(spec.target_lags)
     cur = state.withColumn("_ys", target_array(F.col("history"), depth)).withColumn(
         "_cov", covariate_inputs(spec, horizon)
@@ -179,7 +186,7 @@ def recursive_forecast(model, state: DataFrame, grain: Grain, spec: FeatureSpec,
         cur = scored.withColumn("_ys", F.concat("_ys", F.array(F.col("prediction")))).drop(
             "features", "prediction"
         )
-        if checkpoint_every and h % checkpoint_every == 0 and h < horizon:
+        if (checkpoint_every and h % checkpoint_every == 0) or h == horizon:
             cur = cur.checkpoint(eager=True)
     out = forecast_dates(cur.drop("_cov"), grain, horizon)
     raw = F.element_at("_ys", F.col("step") + depth)

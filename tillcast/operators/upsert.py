@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tillcast.functions.calendar import utc_date
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import rollup
-from tillcast.operators.lines import LINE_VALUES, normalize_lines
+from tillcast.operators.lines import normalize_lines, sale_lines
 from tillcast.sources.tables import FEATURE_DOCS, FEATURE_TABLE, POS_LINES
 
 
@@ -120,11 +120,7 @@ class DailySalesTable(_LoadedTable):
         )
 
     def _rebuild(self, received: DataFrame) -> DataFrame:
-        first = received.groupBy("line_id").agg(
-            F.min_by(F.struct(*LINE_VALUES, "sale_date"), F.col("ingested_at")).alias("v")
-        )
-        lines = first.select("v.*").where(F.col("sku").isNotNull() & F.col("quantity").isNotNull())
-        return rollup.daily_sales(lines)
+        return rollup.daily_sales(sale_lines(received))
 
     def read(self) -> DataFrame:
         df = self.spark.read.schema(DAILY_SALES_SCHEMA).parquet(self.current_path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.config import DAILY, GRAINS, WEEKLY, Grain, run_dir
+from tillcast.config import DAILY, GRAINS, HISTORY_ROWS, WEEKLY, run_dir
 from tillcast.operators import forecast as fc
 from tillcast.operators import requests as req
 from tillcast.operators import series as series_ops
@@ -83,15 +83,18 @@ def series_answers(spark: SparkSession, data_dir: str, valid: DataFrame, horizon
         split = series_ops.with_holdout(clean)
         model, spec = store.load(g.code)
         horizon = horizons[g.code]
-        state = fc.series_state(split, g, max(spec.target_lags), horizon)
-        forecast = fc.recursive_forecast(model, state, g, spec, horizon).select(
+        state = fc.series_state(split, g, max(spec.target_lags), horizon, tail_rows=HISTORY_ROWS)
+        scored = fc.recursive_forecast(model, state, g, spec, horizon)
+        forecast = scored.select(
             *KEYS,
             F.date_format("forecast_date", "yyyy-MM-dd").alias("date"),
             F.col("units").cast("double").alias("sales"),
             F.lit(0).alias("flag"),
         )
-        history = series_ops.history_tail(split).select(
-            *KEYS, F.date_format("creation_date", "yyyy-MM-dd").alias("date"), "sales", F.lit(1).alias("flag")
+        points = scored.where(F.col("step") == 1).select(*KEYS, F.explode("tail").alias("p"))
+        history = points.select(
+            *KEYS, F.date_format("p.creation_date", "yyyy-MM-dd").alias("date"), F.col("p.sales").alias("sales"),
+            F.lit(1).alias("flag"),
         )
         parts.append(history.unionByName(forecast).withColumn("grain", F.lit(g.code)))
     return parts[0].unionByName(parts[1])
