@@ -5,12 +5,13 @@ catalogue (weekly documents must also fall on a Sunday). Of the keyable
 documents sharing a store, code and date, the latest ``updated_at`` wins, ties
 to the larger ``_id``.
 
-The winner is chosen with ``max_by`` inside a ``groupBy``, after hash
-partitioning on the series key ``(site_id, product_item_sku_id_encoded)``.
-That partitioning also satisfies every later per-series window, so a chain
-of clean -> split -> lags -> forecast state shuffles the documents once. A
-series holds at most one row per calendar day, so no partition key grows with
-data volume.
+The winner is chosen with ``max_by`` inside a ``groupBy`` on the document
+key, which combines repeated documents inside each map task before the
+shuffle: a document re-inserted any number of times reaches the shuffle as
+one row per task. The later per-series windows (split, tail, lags, forecast
+state) then share one exchange on the series key over the de-duplicated
+rows. A series holds at most one row per calendar day, so no window grows
+with data volume.
 """
 
 from __future__ import annotations
@@ -56,12 +57,15 @@ def quarantined_documents(docs: DataFrame, catalog: DataFrame, sunday_only: bool
     return with_reason(docs, catalog, sunday_only).where(F.col("reason").isNotNull())
 
 
-def latest_per_key(keyable: DataFrame, partition_by_series: bool = True,
+def latest_per_key(keyable: DataFrame, partition_by_series: bool = False,
                    values=tuple(FEATURE_VALUES)) -> DataFrame:
     """One row per (site_id, code, creation_date): the latest document's ``values``.
 
     Only the named value columns are carried through the shuffle, so the scan
     reads just those columns (a struct inside an aggregate is not pruned).
+    ``partition_by_series`` shuffles on the series key first, saving the
+    later window exchange, but gives up the map-side combine of copies; use
+    it only where repeats are known to be rare.
     """
     if partition_by_series:
         keyable = keyable.repartition(*SERIES_KEYS)

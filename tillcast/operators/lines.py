@@ -2,18 +2,17 @@
 
 The feed repeats some lines, either as identical copies or as re-deliveries
 with a later ``ingested_at``. A line keeps the values of its earliest
-delivery. De-duplication is a single shuffle on ``line_id`` followed by one
-sort inside each partition (a window ranking the deliveries of a line):
-aggregates carrying strings cannot use hash aggregation, and a sort-based
-aggregate would also sort every map task's input before the shuffle, for
-the benefit of the ~1% of rows that are copies. Copies of a line are few, so
-no key is hot there even when one SKU or store carries a large share of all
-lines.
+delivery. De-duplication is one ``groupBy(line_id)`` whose ``min_by``
+keeps the earliest delivery. Being an aggregate, it combines copies inside
+each map task before the shuffle, so even a line delivered millions of times
+(a feed replaying itself) reaches the shuffle as one row per task instead of
+landing whole in one reducer. A window ranking deliveries would be about a
+quarter faster on clean feeds but has no such map-side combine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import utc_date
@@ -36,21 +35,21 @@ def clean_lines(pos_lines: DataFrame) -> DataFrame:
     discount, first_ingested_at, deliveries. Nothing is dropped here.
     """
     rows = normalize_lines(pos_lines)
-    by_arrival = Window.partitionBy("line_id").orderBy("ingested_at")
-    whole = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.withColumn("_delivery", F.row_number().over(by_arrival)).withColumn(
-        "deliveries", F.count(F.lit(1)).over(whole)
+    first = rows.groupBy("line_id").agg(
+        F.min_by(F.struct(*LINE_VALUES), F.col("ingested_at")).alias("v"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.count(F.lit(1)).alias("deliveries"),
     )
-    return ranked.where(F.col("_delivery") == 1).select(
+    return first.select(
         "line_id",
-        "site_id",
-        "sku",
-        "sold_at",
-        utc_date("sold_at").alias("sale_date"),
-        "quantity",
-        "unit_price",
-        "discount",
-        F.col("ingested_at").alias("first_ingested_at"),
+        F.col("v.site_id").alias("site_id"),
+        F.col("v.sku").alias("sku"),
+        F.col("v.sold_at").alias("sold_at"),
+        utc_date(F.col("v.sold_at")).alias("sale_date"),
+        F.col("v.quantity").alias("quantity"),
+        F.col("v.unit_price").alias("unit_price"),
+        F.col("v.discount").alias("discount"),
+        "first_ingested_at",
         "deliveries",
     )
 
