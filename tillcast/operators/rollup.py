@@ -142,8 +142,12 @@ def sku_totals(lines: DataFrame) -> DataFrame:
 
 def top_skus(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` SKUs with most net units, ties to the smaller code, with their share."""
-    totals = lines.groupBy("sku").agg(exact_sum("quantity").alias("units"))
-    all_units = lines.agg(exact_sum("quantity")).scalar()
+    totals = lines.groupBy("sku").agg(micro_sum("quantity").alias("_micros")).withColumn(
+        "units", from_micros("_micros")
+    )
+    # The grand total comes from the per-SKU totals (one row per SKU), not from
+    # a second pass over the lines; integer millionths keep it exact.
+    all_units = from_micros(totals.agg(F.sum("_micros")).scalar())
     order = [F.desc("units"), F.asc("sku")]
     top = totals.orderBy(*order).limit(k)
     return top.select(
