@@ -29,7 +29,6 @@ DAILY = Grain("D", 1, 30, "daily_feature_docs", 29)
 WEEKLY = Grain("W", 7, 7, "weekly_feature_docs", 5)
 GRAINS = {"D": DAILY, "W": WEEKLY}
 
-HOLDOUT_FRACTION_TENTHS = 1  # the last floor(n / 10) rows of a series are held out
 HISTORY_ROWS = 30  # training rows shown beside a forecast
 
 

@@ -1,4 +1,4 @@
-"""Covariates: calendar columns, rolling prices, lags by date and horizon alignment."""
+"""Covariates: calendar columns, the calendar table, rolling prices and lags by date."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillcast.config import SERIES_KEYS
 from tillcast.functions.calendar import CALENDAR_COLUMNS
 from tillcast.operators.rollup import holiday_dates
-from tillcast.sources.tables import COVARIATES
 
 KEYS = list(SERIES_KEYS)
 DATE = "creation_date"
@@ -80,36 +79,3 @@ def lags_by_date(df: DataFrame, value: str, lags, step_days: int = 1, date_col:
         lagged = F.first(value).over(order.rangeBetween(-offset, -offset))
         cols[f"{value}_lag_{k}"] = F.coalesce(lagged, F.lit(fill)) if fill is not None else lagged
     return df.withColumns(cols)
-
-
-def covariates_before(df: DataFrame, step_days: int, prefix: str = "past_",
-                      date_col: str = DATE, cols=COVARIATES) -> DataFrame:
-    """The covariates of the same series one step earlier, by date, as ``{prefix}{c}``."""
-    order = Window.partitionBy(*KEYS).orderBy(day_number(date_col)).rangeBetween(-step_days, -step_days)
-    earlier = F.first(F.struct(*cols)).over(order)
-    return df.withColumn("_earlier", earlier).withColumns(
-        {f"{prefix}{c}": F.col(f"_earlier.{c}") for c in cols}
-    ).drop("_earlier")
-
-
-def forecast_steps(origins: DataFrame, horizon: int, step_days: int) -> DataFrame:
-    """One row per series and step 1..horizon with ``forecast_date``."""
-    if horizon < 1:
-        raise ValueError("horizon must be at least 1")
-    return origins.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "forecast_date", F.date_add("origin", (F.col("step") * step_days).cast("int"))
-    )
-
-
-def align_covariates(steps: DataFrame, clean: DataFrame, date_offset_days: int = 0,
-                     source_col: str = "forecast_date") -> DataFrame:
-    """Attach the stored covariates of ``source_col`` - ``date_offset_days`` to each step.
-
-    ``found`` is 1 when the series has a clean row on that date; otherwise all
-    covariates are null. Only covariates are joined, never sales.
-    """
-    source = F.date_sub(source_col, date_offset_days) if date_offset_days else F.col(source_col)
-    staged = steps.withColumn("_source_date", source)
-    cov = clean.select(*KEYS, F.col(DATE).alias("_source_date"), *COVARIATES).withColumn("_found", F.lit(1))
-    joined = staged.join(cov, [*KEYS, "_source_date"], "left")
-    return joined.withColumn("found", F.coalesce("_found", F.lit(0)).cast("int")).drop("_found")

@@ -49,18 +49,6 @@ def with_origin(split: DataFrame) -> DataFrame:
     )
 
 
-def series_origins(split: DataFrame) -> DataFrame:
-    """One row per series: origin, last date, rows, training rows, last training sales."""
-    train = F.col("part") == "train"
-    return split.groupBy(*KEYS).agg(
-        F.max(F.when(train, F.col(DATE))).alias("origin"),
-        F.max(DATE).alias("last_date"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(train.cast("long")).alias("train_rows"),
-        F.max_by(F.when(train, F.col("sales")), F.when(train, F.col(DATE))).alias("last_sales"),
-    )
-
-
 def history_tail(split: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
     """The latest ``rows`` training rows of each series; ``back`` 1 is the latest."""
     train = split.where(F.col("part") == "train")

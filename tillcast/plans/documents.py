@@ -9,20 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.config import DAILY, GRAINS, WEEKLY, Grain, run_dir
+from tillcast.config import DAILY, WEEKLY, Grain, run_dir
 from tillcast.functions.aggregates import exact_avg
 from tillcast.functions.calendar import CALENDAR_COLUMNS, week_end
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import series as series_ops
 from tillcast.plans.sales import calendar_sql
+from tillcast.sources.documents import read_documents
 from tillcast.sources.tables import FEATURE_TABLE, FEATURE_VALUES, read_table
 
 CODE = docs_ops.CODE
 KEYS = ["site_id", CODE]
 
 
-def documents(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    return read_table(spark, data_dir, grain.source)
+def documents(spark: SparkSession, data_dir: str, grain: Grain, fmt: str = "parquet") -> DataFrame:
+    """The raw document export of a grain, read with the declared document schema."""
+    ext = "parquet" if fmt == "parquet" else "json"
+    return read_documents(spark, f"{data_dir.rstrip('/')}/{grain.source}.{ext}", fmt)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

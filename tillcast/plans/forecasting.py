@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillcast.config import (
     DAILY,
     FEATURES,
-    GRAINS,
     HISTORY_ROWS,
     WEEKLY,
     FeatureSpec,
