@@ -76,7 +76,7 @@ class TreeParams:
     subsampling_rate: float = 1.0
     max_bins: int = 64
     seed: int = 7
-    fit_partitions: int = 8
+    fit_partitions: int | None = None  # None: one partition per core of the cluster
     extra: dict = field(default_factory=dict)
 
 

@@ -24,8 +24,10 @@ KEYS = list(SERIES_KEYS)
 def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParams()) -> PipelineModel:
     """Fit a GBT on supervised rows (``label`` and a ``features`` vector laid out by ``spec``).
 
-    The rows are hash-partitioned into a fixed number of partitions and sorted
-    inside them, so the same input always gives the same model.
+    The rows are hash-partitioned into a fixed number of partitions (by
+    default one per core of the cluster, so it grows with the cluster) and
+    sorted inside them, so the same input and settings always give the same
+    model.
     """
     gbt = GBTRegressor(
         featuresCol="features",
@@ -39,7 +41,8 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParam
         seed=params.seed,
         **params.extra,
     )
-    ordered = rows.repartition(params.fit_partitions, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
+    parts = params.fit_partitions or rows.sparkSession.sparkContext.defaultParallelism
+    ordered = rows.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
     # Tree fitting passes over the rows many times (metadata, split candidates,
     # one pass per tree level); keep them instead of recomputing the features.
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
