@@ -537,3 +537,21 @@ SELECT 'D' AS grain, CAST(30 * count(*) AS BIGINT) AS rows_scored, CAST(0 AS BIG
 FROM orig_d WHERE train_rows >= 29
 UNION ALL
 SELECT 'W', CAST(7 * count(*) AS BIGINT), CAST(0 AS BIGINT) FROM orig_w WHERE train_rows >= 5"""
+
+
+def store_forecast_accuracy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Held-out accuracy of the stored models per store and grain, beside the naive baseline.
+
+    Errors are pooled over every scored forecast step of the store's series,
+    so series with more held-out days weigh more; ``model_gain`` is the share
+    of the naive error the model removes (negative when the model is worse).
+    """
+    per_series = holdout_backtest(spark, data_dir, store_dir)
+    pooled = per_series.groupBy("grain", "site_id").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("scored").alias("scored"),
+        (F.sum(F.col("model_mae") * F.col("scored")) / F.sum("scored")).alias("model_mae"),
+        (F.sum(F.col("naive_mae") * F.col("scored")) / F.sum("scored")).alias("naive_mae"),
+    )
+    gain = F.when(F.col("naive_mae") > 0, 1 - F.col("model_mae") / F.col("naive_mae"))
+    return pooled.withColumn("model_gain", gain)
