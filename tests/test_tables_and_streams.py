@@ -13,8 +13,8 @@ from tillcast.operators.dictionary import dense_index
 from tillcast.operators import requests as req
 from tillcast.operators.lines import sale_lines
 from tillcast.operators.rollup import daily_sales
-from tillcast.operators.upsert import DailySalesTable
-from tillcast.sources.tables import FORECAST_REQUESTS, POS_LINES, SKU_CATALOG
+from tillcast.operators.upsert import DailySalesTable, FeatureDocumentTable
+from tillcast.sources.tables import FEATURE_DOCS, FORECAST_REQUESTS, POS_LINES, SKU_CATALOG
 from tillcast.streaming.daily_sales import run_daily_sales_stream
 from tillcast.streaming.requests import run_request_status_stream
 
@@ -65,6 +65,30 @@ def test_upsert_is_idempotent_and_equals_one_build(spark, tmp_path):
     assert (row["units"], row["lines"]) == (7.5, 3)
 
 
+def _doc(doc_id, site, code, day, sales, updated_day):
+    covariates = [0.0 if f.dataType.typeName() == "double" else 0 for f in FEATURE_DOCS.fields[5:-1]]
+    return (doc_id, site, code, dt.date(2024, 1, day), sales, *covariates,
+            dt.datetime(2024, 1, updated_day, 9, tzinfo=UTC))
+
+
+def test_feature_document_table_keeps_latest_and_one_quarantine_per_load(spark, tmp_path):
+    # Made-up documents: a correction of one key, a store code in another case and one without a store.
+    catalog = spark.createDataFrame([("AA-1", 0, "c", 1.0, None)], SKU_CATALOG)
+    first = spark.createDataFrame(
+        [_doc("a", "st-1", 0, 1, 3.0, 2), _doc("b", "ST-1", 0, 2, 4.0, 3), _doc("c", None, 0, 2, 9.0, 3)],
+        FEATURE_DOCS,
+    )
+    second = spark.createDataFrame([_doc("d", "ST-1", 0, 1, 5.0, 10), _doc("e", " ", 0, 3, 1.0, 10)], FEATURE_DOCS)
+    table = FeatureDocumentTable(spark, str(tmp_path / "docs"), catalog)
+    table.apply("1", first)
+    table.apply("2", second)
+    table.apply("2", second)
+    got = {(r["site_id"], str(r["creation_date"])): r["sales"] for r in table.read().collect()}
+    assert got == {("ST-1", "2024-01-01"): 5.0, ("ST-1", "2024-01-02"): 4.0, ("", "2024-01-03"): 1.0}
+    quarantined = table.quarantine().collect()
+    assert [(r["_id"], r["reason"]) for r in quarantined] == [("c", "missing_site")]
+
+
 def test_daily_sales_stream_survives_a_restart(spark, tmp_path):
     feed_dir = str(tmp_path / "feed")
     rows = _feed(spark).orderBy("ingested_at").collect()

@@ -1,24 +1,27 @@
 """Keyed tables kept current from successive loads, without a table format.
 
-Each table keeps two folders under its root:
-
-* ``received/load=<id>/month=<m>/`` holds every load exactly as it arrived,
-  normalised and partitioned by the calendar month of its date. Re-running a
-  load overwrites its own folder, so a retry never adds rows twice.
-* ``current/month=<m>/`` holds the table itself. After a load, only the
-  months it touched are rebuilt from everything received for them and
-  replaced with a dynamic partition overwrite.
-
-Because the rebuild reads ``received`` and never the table it replaces, a load
-can be retried at any point (after a lost executor, a killed job or a stream
-restart) and the table converges to the same content: applying a load is
-idempotent. Copies of a key always share its date, hence its month, so
-de-duplication stays inside the rebuilt months. Month partitions keep the
-file count low while late data (weeks, not years) touches few of them.
+Each table keeps what it received under its root and nothing else:
+
+* ``received/load=<id>/attempt=<a>/month=<m>/`` holds every load exactly as
+  it arrived, normalised and partitioned by the calendar month of its date.
+  Every attempt at a load writes a new ``attempt`` folder, so nothing the
+  table holds is ever overwritten or removed.
+* ``read()`` builds the table from everything received, merging by key: a
+  till line counts once with its earliest delivery, a feature document key
+  keeps its latest document.
+
+Because copies of a key collapse in that merge, a load retried after a lost
+executor, a killed job or a stream restart adds only copies that change
+nothing: applying a load is idempotent. Filters on ``month`` prune the scan
+to the folders they need. A table fed for a long time gains many small
+folders; compacting them into a new table is left to the operator.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,17 +34,24 @@ from tillcast.sources.tables import FEATURE_DOCS, FEATURE_TABLE, POS_LINES
 
 
 MONTH = "month"
+LOAD = "load"
+ATTEMPT = "attempt"
 
 
 def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(
-        [*schema.fields, T.StructField("load", T.StringType()), T.StructField(MONTH, T.DateType())]
+        [
+            *schema.fields,
+            T.StructField(LOAD, T.StringType()),
+            T.StructField(ATTEMPT, T.StringType()),
+            T.StructField(MONTH, T.DateType()),
+        ]
     )
 
 
-def _months(df: DataFrame) -> list:
-    """Distinct months touched by a load; bounded by the calendar span of the load."""
-    return [r[0] for r in df.select(MONTH).distinct().collect() if r[0] is not None]
+def new_attempt() -> str:
+    """A folder name for one attempt at a load; later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class _LoadedTable:
@@ -56,52 +66,32 @@ class _LoadedTable:
     def received_path(self) -> str:
         return f"{self.root}/received"
 
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
-
     def _stage(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def _rebuild(self, received: DataFrame) -> DataFrame:
+    def _merge(self, received: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
-        """Record one load and rebuild the months it touches."""
+        """Record one load in a new attempt folder."""
         staged = self._stage(rows).withColumn(MONTH, F.trunc(self.date_col, "month"))
-        load_path = f"{self.received_path}/load={load_id}"
-        staged.sortWithinPartitions(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(load_path)
-        written = self.spark.read.schema(
-            T.StructType([*self.received_schema.fields, T.StructField(MONTH, T.DateType())])
-        ).parquet(load_path)
-        months = _months(written)
-        if not months:
-            return
-        received = (
-            self.spark.read.schema(_with_partitions(self.received_schema))
-            .parquet(self.received_path)
-            .where(F.col(MONTH).isin(months))
-        )
-        rebuilt = self._rebuild(received.drop("load", MONTH)).withColumn(MONTH, F.trunc(self.date_col, "month"))
-        (
-            rebuilt.sortWithinPartitions(MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self.current_path)
-        )
+        path = f"{self.received_path}/{LOAD}={load_id}/{ATTEMPT}={new_attempt()}"
+        staged.sortWithinPartitions(MONTH).write.partitionBy(MONTH).parquet(path)
 
+    def received(self) -> DataFrame:
+        """Every received row with its ``load``, ``attempt`` and ``month``; empty before any load."""
+        reader = self.spark.read.schema(_with_partitions(self.received_schema))
+        try:
+            return reader.parquet(self.received_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], _with_partitions(self.received_schema))
 
-DAILY_SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("sku", T.StringType()),
-        T.StructField("units", T.DoubleType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField(MONTH, T.DateType()),
-    ]
-)
+    def merged(self) -> DataFrame:
+        """The table built from everything received, with its ``month``."""
+        rows = self.received().drop(LOAD, ATTEMPT, MONTH)
+        return self._merge(rows).withColumn(MONTH, F.trunc(self.date_col, "month"))
 
 
 class DailySalesTable(_LoadedTable):
@@ -119,12 +109,11 @@ class DailySalesTable(_LoadedTable):
             *[f.name for f in POS_LINES.fields], "sale_date"
         )
 
-    def _rebuild(self, received: DataFrame) -> DataFrame:
+    def _merge(self, received: DataFrame) -> DataFrame:
         return rollup.daily_sales(sale_lines(received))
 
     def read(self) -> DataFrame:
-        df = self.spark.read.schema(DAILY_SALES_SCHEMA).parquet(self.current_path)
-        return df.select("site_id", "sku", "sale_date", "units", "lines")
+        return self.merged().select("site_id", "sku", "sale_date", "units", "lines")
 
 
 class FeatureDocumentTable(_LoadedTable):
@@ -145,20 +134,23 @@ class FeatureDocumentTable(_LoadedTable):
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
         flagged = docs_ops.with_reason(rows, self.catalog, self.sunday_only)
-        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/load={load_id}"
+        flagged.where(F.col("reason").isNotNull()).write.parquet(
+            f"{self.root}/quarantine/{LOAD}={load_id}/{ATTEMPT}={new_attempt()}"
         )
         super().apply(load_id, flagged.where(F.col("reason").isNull()).drop("reason"))
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[f.name for f in FEATURE_DOCS.fields])
 
-    def _rebuild(self, received: DataFrame) -> DataFrame:
+    def _merge(self, received: DataFrame) -> DataFrame:
         return docs_ops.latest_per_key(received, partition_by_series=False)
 
     def read(self) -> DataFrame:
-        schema = T.StructType([*FEATURE_TABLE.fields, T.StructField(MONTH, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.current_path).select(FEATURE_TABLE.fieldNames())
+        return self.merged().select(FEATURE_TABLE.fieldNames())
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine")
+        """Quarantined documents of every load, from the load's latest attempt."""
+        rows = self.spark.read.parquet(f"{self.root}/quarantine")
+        # One row per load: the latest attempt, joined back without moving a load's rows to one task.
+        latest = rows.groupBy(LOAD).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return rows.join(latest, [LOAD, ATTEMPT], "left_semi").drop(ATTEMPT)

@@ -2,10 +2,10 @@
 
 Feed files are read in arrival order. Every micro-batch is applied to a
 :class:`~tillcast.operators.upsert.DailySalesTable` under its batch id: the
-batch is recorded, and the sale dates it touches are rebuilt from all lines
-received for them. Late lines therefore still count, a line delivered again
-in a later batch counts once, and a micro-batch retried after a failure or a
-restart rewrites the same content.
+batch is recorded in a new folder, and the table merges all lines received.
+Late lines therefore still count, a line delivered again in a later batch
+counts once, and a micro-batch retried after a failure or a restart only adds
+copies that the merge collapses.
 """
 
 from __future__ import annotations
