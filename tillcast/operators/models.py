@@ -9,6 +9,8 @@ exactly the inputs the model was fitted on.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -64,7 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class ModelStore:
-    """A folder of per-grain models: ``<root>/<grain>/model`` and ``<root>/<grain>/spec``."""
+    """A folder of per-grain models, one version per save.
+
+    Each save writes ``<root>/<grain>/<version>/model`` and ``.../spec`` to a
+    new version folder, so saving never replaces an earlier model; loading
+    takes the latest version whose spec was written completely.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,18 +80,32 @@ class ModelStore:
     def _dir(self, grain: str) -> str:
         return f"{self.root}/{grain}"
 
+    def versions(self, grain: str) -> list[str]:
+        """Complete versions of a grain's model, oldest first."""
+        fs, jpath = _fs(self.spark, self._dir(grain))
+        if not fs.exists(jpath):
+            return []
+        names = sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+        return [n for n in names if path_exists(self.spark, f"{self._dir(grain)}/{n}/spec/_SUCCESS")]
+
     def has(self, grain: str) -> bool:
-        return path_exists(self.spark, f"{self._dir(grain)}/spec/_SUCCESS")
+        return bool(self.versions(grain))
 
-    def save(self, grain: str, model: PipelineModel, spec: FeatureSpec, params: TreeParams) -> None:
-        model.write().overwrite().save(f"{self._dir(grain)}/model")
+    def save(self, grain: str, model: PipelineModel, spec: FeatureSpec, params: TreeParams) -> str:
+        """Store a new version; returns its folder name."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        base = f"{self._dir(grain)}/{version}"
+        model.write().save(f"{base}/model")
         doc = {"grain": grain, "features": spec.feature_names(), "spec": asdict(spec), "params": asdict(params)}
-        self.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self._dir(grain)}/spec")
+        self.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(f"{base}/spec")
+        return version
 
     def load(self, grain: str) -> tuple[PipelineModel, FeatureSpec]:
-        text = self.spark.read.text(f"{self._dir(grain)}/spec").first()["value"]
+        versions = self.versions(grain)
+        if not versions:
+            raise FileNotFoundError(f"no stored model for grain {grain} under {self.root}")
+        base = f"{self._dir(grain)}/{versions[-1]}"
+        text = self.spark.read.text(f"{base}/spec").first()["value"]
         doc = json.loads(text)
         s = doc["spec"]
         spec = FeatureSpec(
@@ -95,11 +116,4 @@ class ModelStore:
         )
         if spec.feature_names() != doc["features"]:
             raise ValueError(f"stored feature list of grain {grain} does not match its spec")
-        return PipelineModel.load(f"{self._dir(grain)}/model"), spec
-
-    def save_table(self, name: str, df: DataFrame) -> None:
-        """Store a table that a model depends on, such as the SKU dictionary."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}")
-
-    def load_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return PipelineModel.load(f"{base}/model"), spec

@@ -54,9 +54,9 @@ def _ingest(spark: SparkSession, data_dir: str, grain: Grain, out_dir: str | Non
     docs = documents(spark, data_dir, grain)
     cat = catalog(spark, data_dir)
     sunday_only = grain.step_days == 7
-    docs_ops.quarantined_documents(docs, cat, sunday_only).write.mode("overwrite").parquet(f"{out}/quarantine")
+    docs_ops.quarantined_documents(docs, cat, sunday_only).write.parquet(f"{out}/quarantine")
     clean = docs_ops.clean_documents(docs, cat, sunday_only)
-    clean.write.mode("overwrite").partitionBy("site_id").parquet(f"{out}/table")
+    clean.write.partitionBy("site_id").parquet(f"{out}/table")
     return spark.read.schema(FEATURE_TABLE).parquet(f"{out}/table").select(FEATURE_TABLE.fieldNames())
 
 

@@ -145,7 +145,7 @@ def split_lists(timeline: DataFrame, keys: list[str]) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON document per row, keeping null fields as JSON nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def timeline_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -299,7 +299,7 @@ def _forecast_grain(spark: SparkSession, data_dir: str, grain: Grain, horizon: i
     store = models_for(spark, data_dir, store_dir, (grain,))
     model, spec = store.load(grain.code)
     report = report_dir or run_dir(spark, f"forecast_{grain.code}_issues")
-    forecast_issues(spark, data_dir, grain).write.mode("overwrite").parquet(report)
+    forecast_issues(spark, data_dir, grain).write.parquet(report)
     out = model_forecast(spark, data_dir, grain, model, spec, horizon)
     return out.select(*KEYS, F.col("step").cast("int").alias("step"), "forecast_date", "units")
 
@@ -334,7 +334,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None
         )
     scored = parts[0].unionByName(parts[1])
     path = out_dir or run_dir(spark, "score_saved_models")
-    scored.write.mode("overwrite").partitionBy("grain").parquet(path)
+    scored.write.partitionBy("grain").parquet(path)
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
 
 

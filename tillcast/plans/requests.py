@@ -42,7 +42,7 @@ def validate_forecast_requests(spark: SparkSession, data_dir: str, rejects_dir:
     """Status of every request; rejected requests are also written to a side table."""
     checked = checked_requests(spark, data_dir).select("request_id", "sku", "frequency", "site_id", "status")
     path = rejects_dir or run_dir(spark, "rejected_requests")
-    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(path)
+    checked.where(F.col("status") != "ok").write.parquet(path)
     return checked
 
 
@@ -106,7 +106,7 @@ def _answered(spark: SparkSession, data_dir: str, horizons: dict[str, int], stor
     path = rejects_dir or run_dir(spark, f"{job}_rejects")
     checked.where(F.col("status") != "ok").select(
         "request_id", "sku", "frequency", "site_id", "status"
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
     valid = checked.where(F.col("status") == "ok")
     answers = series_answers(spark, data_dir, valid, horizons, store_dir)
     return valid, answers
@@ -129,7 +129,7 @@ def forecast_timeline(spark: SparkSession, data_dir: str, store_dir: str | None
         F.col("flag").cast("int").alias("flag"),
     )
     path = out_dir or run_dir(spark, "forecast_timeline")
-    timeline.write.mode("overwrite").parquet(path)
+    timeline.write.parquet(path)
     return spark.read.schema(timeline.schema).parquet(path)
 
 

@@ -32,9 +32,9 @@ def clean_pos_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or run_dir(spark, "clean_pos_lines")
     clean = lines.clean_lines(_pos(spark, data_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/lines")
+    clean.write.parquet(f"{out}/lines")
     written = spark.read.parquet(f"{out}/lines")
-    lines.quarantined_lines(written).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lines.quarantined_lines(written).write.parquet(f"{out}/quarantine")
     return written
 
 

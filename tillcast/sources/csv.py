@@ -15,8 +15,8 @@ CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "e
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files under ``path`` (replacing them)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV part files under ``path``, a folder that must not exist yet."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
