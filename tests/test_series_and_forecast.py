@@ -153,6 +153,14 @@ def test_trees_beat_last_value_on_a_planted_signal(spark, tmp_path):
     diff = forecast.select("step", F.col("raw").alias("a")).join(again, "step").where("a <> b").count()
     assert diff == 0
 
+    # A later save adds a version and is the one loaded; a version folder
+    # without a complete spec (as left by a stopped save) is passed over.
+    shorter = FeatureSpec(target_lags=(1, 2))
+    store.save("D", model, shorter, TreeParams())
+    (tmp_path / "models" / "D" / ("9" * 20 + "-unfinished") / "model").mkdir(parents=True)
+    assert len(store.versions("D")) == 2
+    assert store.load("D")[1] == shorter
+
     # Changing held-out sales never changes the forecast.
     changed = split.withColumn("sales", F.when(F.col("part") == "holdout", F.lit(999.0)).otherwise(F.col("sales")))
     other = fc.recursive_forecast(model, fc.series_state(changed, DAILY, 28, 30), DAILY, spec, 30)
