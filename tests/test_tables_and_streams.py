@@ -53,6 +53,7 @@ def test_upsert_is_idempotent_and_equals_one_build(spark, tmp_path):
     early = feed.where(F.col("ingested_at") < F.lit(dt.datetime(2024, 1, 3, tzinfo=UTC)))
     late = feed.where(F.col("ingested_at") >= F.lit(dt.datetime(2024, 1, 3, tzinfo=UTC)))
     table = DailySalesTable(spark, str(tmp_path / "daily"))
+    assert table.read().count() == 0
     table.apply("a", early)
     table.apply("b", late)
     once = table.read().collect()
