@@ -81,6 +81,7 @@ def test_feature_document_table_keeps_latest_and_one_quarantine_per_load(spark,
     )
     second = spark.createDataFrame([_doc("d", "ST-1", 0, 1, 5.0, 10), _doc("e", " ", 0, 3, 1.0, 10)], FEATURE_DOCS)
     table = FeatureDocumentTable(spark, str(tmp_path / "docs"), catalog)
+    assert table.read().count() == 0 and table.quarantine().count() == 0
     table.apply("1", first)
     table.apply("2", second)
     table.apply("2", second)

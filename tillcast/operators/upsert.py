@@ -22,6 +22,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,10 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
     )
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
 def new_attempt() -> str:
     """A folder name for one attempt at a load; later attempts sort after earlier ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -83,8 +88,8 @@ class _LoadedTable:
         reader = self.spark.read.schema(_with_partitions(self.received_schema))
         try:
             return reader.parquet(self.received_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
+        except AnalysisException as err:
+            if not _missing(err):
                 raise
             return self.spark.createDataFrame([], _with_partitions(self.received_schema))
 
@@ -149,8 +154,15 @@ class FeatureDocumentTable(_LoadedTable):
         return self.merged().select(FEATURE_TABLE.fieldNames())
 
     def quarantine(self) -> DataFrame:
-        """Quarantined documents of every load, from the load's latest attempt."""
-        rows = self.spark.read.parquet(f"{self.root}/quarantine")
+        """Quarantined documents of every load, from the load's latest attempt; empty before any load."""
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/quarantine")
+        except AnalysisException as err:
+            if not _missing(err):
+                raise
+            none = self.spark.createDataFrame([], FEATURE_DOCS)
+            flagged = docs_ops.with_reason(none, self.catalog, self.sunday_only)
+            return flagged.withColumn(LOAD, F.lit(None).cast("string"))
         # One row per load: the latest attempt, joined back without moving a load's rows to one task.
         latest = rows.groupBy(LOAD).agg(F.max(ATTEMPT).alias(ATTEMPT))
         return rows.join(latest, [LOAD, ATTEMPT], "left_semi").drop(ATTEMPT)
