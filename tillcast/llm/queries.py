@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import language
+from tillcast.config import run_dir
+from tillcast.llm import language, pages, token_files
 from tillcast.llm.batches import read_table
 
 
@@ -20,3 +23,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _fold(4, 2).alias("held_out"), "text", "lang")
     model = language.fit(docs.where(~F.col("held_out")))
     return language.predict(docs.drop("lang"), model).drop("text")
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document as token ids into sequence files and describe each one as read back from them.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that in the
+    environment variable TOKENIZER_DIR.
+    """
+    files = run_dir(spark, "token-files")
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    token_files.write(read_table(spark, folder, "documents"), files, f"{tokenizers}/byte_bpe_50k.json")
+    return token_files.read(spark, files).withColumnRenamed("key", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    raw = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return pages.extract(raw).drop("html")
