@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -35,6 +36,12 @@ def add_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch],
     return df.mapInArrow(run, StructType(kept + list(added)))
 
 
-def share_of_rows(fraction: float, *columns: str):
-    """A condition that keeps a fixed pseudo-random share of the rows, the same on every run."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < F.lit(int(min(1.0, fraction) * (1 << 30)))
+def pieces(batch: pa.RecordBatch, text: str | int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``most`` bytes of text, at least one row each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    total = np.cumsum(sizes, dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + most, "right")))
+        yield batch.slice(at, end - at)
+        at = end

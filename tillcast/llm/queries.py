@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import run_dir
-from tillcast.llm import language, pages, token_files
+from tillcast.llm import boilerplate, decontamination, language, near_duplicates, pages, token_files
 from tillcast.llm.batches import read_table
 
 
@@ -41,3 +41,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     raw = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return pages.extract(raw).drop("html")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats, and how many it lost."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return boilerplate.drop_lines(docs, dropped="dropped_lines")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.group(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each benchmark item found in a document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").alias("item_id"), "leak.first_word", "leak.edits")

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillcast.llm.batches import pieces
+
 SEQUENCE = 2048
 BATCH_SEQUENCES = 64
 _REMEMBERED = 600_000
@@ -99,15 +101,6 @@ def _filesystem(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(path) if ":/" in path else (pa.fs.LocalFileSystem(), path)
 
 
-def _small_groups(texts: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
-    """Slices of about ``most`` bytes of text."""
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, most)), len(texts)))
-    for a, b in zip(np.append(0, cuts), cuts):
-        if a < b:
-            yield texts[int(a):int(b)]
-
-
 class _Writer:
     """Lays ids end to end into the sequences of one file."""
 
@@ -159,8 +152,8 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id"
         file = f"{shard:06d}-{task.taskAttemptId()}-{name}.arrow"
         for batch in batches:
             keys, sizes = batch.column(0), []
-            for group in _small_groups(batch.column(1).fill_null("")):
-                for ids in encoder.encode(group):
+            for part in pieces(batch, 1):
+                for ids in encoder.encode(part.column(1).fill_null("")):
                     writer = writer or _Writer(f"{folder}/tokens/{file}", encoder.dtype, length)
                     writer.add(np.append(ids, np.array(end_id, ids.dtype)))
                     sizes.append(len(ids) + 1)
