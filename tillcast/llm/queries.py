@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.config import run_dir
-from tillcast.llm import boilerplate, decontamination, language, near_duplicates, pages, token_files
+from tillcast.llm import (
+    boilerplate, decontamination, language, language_model, near_duplicates, pages, quality, sentence_pieces, token_files,
+    vector_index)
 from tillcast.llm.batches import read_table
 
 
@@ -60,3 +62,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").alias("item_id"), "leak.first_word", "leak.edits")
+
+
+def good_documents(labels: DataFrame) -> DataFrame:
+    """Labels of documents fit for training: well written and not toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is fit for training, and whether it is more likely than not."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    scored = quality.score_quality(docs, good_documents(read_table(spark, folder, "labels")))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("accepted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model trained on four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", _fold(5, 1).alias("held_out"), "text")
+    model = language_model.fit(docs.where(~F.col("held_out")))
+    return language_model.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_index.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, with the text that these decode to."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select("doc_id", "piece_ids", "text")

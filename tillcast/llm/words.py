@@ -50,10 +50,11 @@ _INK[list(_SPACES)] = False
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts: hash and byte position of each, and where each text's words begin."""
+    """The words of a batch of texts: hash, first byte and end of each, and where each text's words begin."""
 
     hashes: np.ndarray
     starts: np.ndarray
+    ends: np.ndarray
     bounds: np.ndarray
 
     def of(self, i: int) -> np.ndarray:
@@ -93,7 +94,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray):
 def words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """Hash every word of every text."""
     data, offsets = text_bytes(texts)
-    hashes, starts = [], []
+    hashes, starts, ends = [], [], []
     for a, b in _pieces(data, offsets):
         piece = data[a:b]
         ink = _INK[piece]
@@ -101,6 +102,8 @@ def words(texts: pa.Array | pa.ChunkedArray) -> Words:
         first[1:] &= ~ink[:-1]
         heads = offsets[np.searchsorted(offsets, a):np.searchsorted(offsets, b)] - a
         first[heads] = ink[heads]
+        last = ink.copy()
+        last[:-1] &= ~ink[1:] | first[1:]
         at = np.flatnonzero(first)
         if not len(at):
             continue
@@ -108,9 +111,10 @@ def words(texts: pa.Array | pa.ChunkedArray) -> Words:
         values = _VALUE[piece[at[0]:]] * _POWER[place & (_POWERS - 1)]
         hashes.append(mix(np.add.reduceat(values, at - at[0])))
         starts.append(at + a)
+        ends.append(np.flatnonzero(last) + a + 1)
     at = np.concatenate(starts) if starts else np.zeros(0, np.int64)
     found = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    return Words(found, at, np.searchsorted(at, offsets))
+    return Words(found, at, np.concatenate(ends) if ends else at, np.searchsorted(at, offsets))
 
 
 def joined(hashes: np.ndarray, n: int) -> np.ndarray:
