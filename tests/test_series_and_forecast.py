@@ -146,7 +146,9 @@ def test_trees_beat_last_value_on_a_planted_signal(spark, tmp_path):
     assert row["model"] < row["naive"]
 
     store = ModelStore(spark, str(tmp_path / "models"))
-    store.save("D", model, spec, TreeParams())
+    codes = spark.createDataFrame([("AB-1", 0), ("AB-2", 1)], "sku string, code long")
+    store.save("D", model, spec, TreeParams(), codes)
+    assert sorted(store.dictionary("D").collect()) == sorted(codes.collect())
     reloaded, spec2 = store.load("D")
     assert spec2 == spec
     again = fc.recursive_forecast(reloaded, state, DAILY, spec2, 30).select("step", F.col("raw").alias("b"))
@@ -156,7 +158,7 @@ def test_trees_beat_last_value_on_a_planted_signal(spark, tmp_path):
     # A later save adds a version and is the one loaded; a version folder
     # without a complete spec (as left by a stopped save) is passed over.
     shorter = FeatureSpec(target_lags=(1, 2))
-    store.save("D", model, shorter, TreeParams())
+    store.save("D", model, shorter, TreeParams(), codes)
     (tmp_path / "models" / "D" / ("9" * 20 + "-unfinished") / "model").mkdir(parents=True)
     assert len(store.versions("D")) == 2
     assert store.load("D")[1] == shorter

@@ -68,6 +68,11 @@ class TreeParams:
 
     12 trees of depth 5 at step 0.3 fit as well as 20 trees at step 0.2 on
     held-out daily sales while taking about a third of the time.
+
+    ``fit_partitions`` is the number of parts that the rows are fitted in. It
+    is stored with the model and does not follow the cluster, because another
+    number gives slightly other trees; raise it for tables of many millions of
+    rows.
     """
 
     max_iter: int = 12
@@ -76,7 +81,7 @@ class TreeParams:
     subsampling_rate: float = 1.0
     max_bins: int = 64
     seed: int = 7
-    fit_partitions: int | None = None  # None: one partition per core of the cluster
+    fit_partitions: int = 32
     extra: dict = field(default_factory=dict)
 
 

@@ -26,10 +26,9 @@ KEYS = list(SERIES_KEYS)
 def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParams()) -> PipelineModel:
     """Fit a GBT on supervised rows (``label`` and a ``features`` vector laid out by ``spec``).
 
-    The rows are hash-partitioned into a fixed number of partitions (by
-    default one per core of the cluster, so it grows with the cluster) and
-    sorted inside them, so the same input and settings always give the same
-    model.
+    The rows are hash-partitioned into ``params.fit_partitions`` partitions
+    and sorted inside them, so the same input and settings give the same model
+    on any cluster.
     """
     gbt = GBTRegressor(
         featuresCol="features",
@@ -43,8 +42,7 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParam
         seed=params.seed,
         **params.extra,
     )
-    parts = params.fit_partitions or rows.sparkSession.sparkContext.defaultParallelism
-    ordered = rows.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
+    ordered = rows.repartition(params.fit_partitions, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
     # Tree fitting passes over the rows many times (metadata, split candidates,
     # one pass per tree level); keep them instead of recomputing the features.
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
@@ -68,9 +66,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class ModelStore:
     """A folder of per-grain models, one version per save.
 
-    Each save writes ``<root>/<grain>/<version>/model`` and ``.../spec`` to a
-    new version folder, so saving never replaces an earlier model; loading
-    takes the latest version whose spec was written completely.
+    Each save writes ``model``, ``dictionary`` (the SKU codes that the model was
+    fitted with) and ``spec`` to a new folder ``<root>/<grain>/<version>``, so
+    saving never replaces an earlier model; loading takes the latest version
+    whose spec, written last, is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -91,20 +90,29 @@ class ModelStore:
     def has(self, grain: str) -> bool:
         return bool(self.versions(grain))
 
-    def save(self, grain: str, model: PipelineModel, spec: FeatureSpec, params: TreeParams) -> str:
-        """Store a new version; returns its folder name."""
+    def save(self, grain: str, model: PipelineModel, spec: FeatureSpec, params: TreeParams,
+             dictionary: DataFrame) -> str:
+        """Store a new version with its SKU dictionary; returns its folder name."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         base = f"{self._dir(grain)}/{version}"
         model.write().save(f"{base}/model")
+        dictionary.write.parquet(f"{base}/dictionary")
         doc = {"grain": grain, "features": spec.feature_names(), "spec": asdict(spec), "params": asdict(params)}
         self.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(f"{base}/spec")
         return version
 
-    def load(self, grain: str) -> tuple[PipelineModel, FeatureSpec]:
+    def _latest(self, grain: str) -> str:
         versions = self.versions(grain)
         if not versions:
             raise FileNotFoundError(f"no stored model for grain {grain} under {self.root}")
-        base = f"{self._dir(grain)}/{versions[-1]}"
+        return f"{self._dir(grain)}/{versions[-1]}"
+
+    def dictionary(self, grain: str) -> DataFrame:
+        """The SKU dictionary of a grain's latest model."""
+        return self.spark.read.parquet(f"{self._latest(grain)}/dictionary")
+
+    def load(self, grain: str) -> tuple[PipelineModel, FeatureSpec]:
+        base = self._latest(grain)
         text = self.spark.read.text(f"{base}/spec").first()["value"]
         doc = json.loads(text)
         s = doc["spec"]

@@ -56,8 +56,11 @@ def _ingest(spark: SparkSession, data_dir: str, grain: Grain, out_dir: str | Non
     sunday_only = grain.step_days == 7
     docs_ops.quarantined_documents(docs, cat, sunday_only).write.parquet(f"{out}/quarantine")
     clean = docs_ops.clean_documents(docs, cat, sunday_only)
-    clean.write.partitionBy("site_id").parquet(f"{out}/table")
-    return spark.read.schema(FEATURE_TABLE).parquet(f"{out}/table").select(FEATURE_TABLE.fieldNames())
+    # Whole stores to a task, large ones split, so that few files are written.
+    clean.hint("rebalance", "site_id").write.partitionBy("site_id").parquet(f"{out}/table")
+    # A folder name cannot hold an empty store code; no other code reads back as null, as null ones are quarantined.
+    table = spark.read.schema(FEATURE_TABLE).parquet(f"{out}/table").select(FEATURE_TABLE.fieldNames())
+    return table.withColumn("site_id", F.coalesce("site_id", F.lit("")))
 
 
 def ingest_daily_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -428,21 +431,23 @@ SERIES_READINESS_SQL = BOTH_SPLIT_CTE + "\n" + _readiness_sql("d", "D", 1, 30, 2
 
 def scan_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        verify: bool = True) -> DataFrame:
-    """Write the clean daily table as headed CSV, read it back typed, and check the inferred read.
+    """Write the clean daily table as headed CSV, read it back typed, and check both reads.
 
-    Returns the read with the explicit schema. With ``verify`` the inferred
-    read (cast to the table schema) must hold exactly the same rows.
+    Returns the read with the explicit schema. With ``verify`` this read and
+    the inferred one (cast to the table schema) must hold exactly the rows of
+    the clean table.
     """
     from tillcast.sources import csv as csv_io
 
     path = out_dir or run_dir(spark, "scan_csv_roundtrip")
-    csv_io.write_csv(clean_table(spark, data_dir, DAILY), path)
+    clean = clean_table(spark, data_dir, DAILY)
+    csv_io.write_csv(clean, path)
     typed = csv_io.read_csv(spark, path, FEATURE_TABLE)
     if verify:
         inferred = csv_io.read_csv_inferred(spark, path, FEATURE_TABLE)
-        differing = typed.exceptAll(inferred).limit(1).count() + inferred.exceptAll(typed).limit(1).count()
-        if differing:
-            raise ValueError("CSV read with inferred types differs from the typed read")
+        for read in (typed, inferred):
+            if not clean.exceptAll(read).isEmpty() or not read.exceptAll(clean).isEmpty():
+                raise ValueError("the CSV files do not hold the rows of the clean table")
     return typed
 
 

@@ -26,11 +26,13 @@ from tillcast.config import (
     run_dir,
     work_dir,
 )
+from tillcast.functions.text import normalize_code
 from tillcast.functions.units import to_units
 from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
 from tillcast.operators.models import ModelStore, fit_model
-from tillcast.plans.documents import ALL_VALUES, BOTH_SPLIT_CTE, DAILY_SPLIT_CTE, KEYS, SALES, split_table
+from tillcast.plans.documents import (
+    ALL_VALUES, BOTH_SPLIT_CTE, CODE, DAILY_SPLIT_CTE, KEYS, SALES, catalog, split_table)
 from tillcast.sources.tables import COVARIATES
 
 FIXED_RULE = {1: 0.5, 7: 0.25, 14: 0.25}  # raw(d) = 0.5 y(d-1) + 0.25 y(d-7) + 0.25 y(d-14)
@@ -205,7 +207,7 @@ def recursive_forecast_fixed_model(spark: SparkSession, data_dir: str, rule: dic
 # Learned models.
 
 
-MODEL_FORMAT = 2  # bump when the stored model layout or its inputs change
+MODEL_FORMAT = 3  # bump when the stored model layout or its inputs change
 
 
 def _table_signature(spark: SparkSession, data_dir: str, names) -> list:
@@ -237,6 +239,11 @@ def eligible(state: DataFrame, grain: Grain) -> DataFrame:
     return state.where(F.col("train_rows") >= grain.min_train_rows)
 
 
+def sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKU dictionary that the feature tables, and so the models, are coded with."""
+    return catalog(spark, data_dir).select(normalize_code("sku").alias("sku"), CODE).distinct()
+
+
 def fit_grain(spark: SparkSession, data_dir: str, grain: Grain, params: TreeParams = TreeParams()):
     spec = FEATURES[grain.code]
     rows = fc.training_rows(split_table(spark, data_dir, grain), grain, spec)
@@ -249,7 +256,7 @@ def train_models(spark: SparkSession, data_dir: str, store_dir: str, grains=(DAI
     store = ModelStore(spark, store_dir)
     for g in grains:
         model, spec = fit_grain(spark, data_dir, g, params)
-        store.save(g.code, model, spec, params)
+        store.save(g.code, model, spec, params, sku_codes(spark, data_dir))
     return store
 
 
@@ -280,10 +287,14 @@ def train_forecast_models(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def model_forecast(spark: SparkSession, data_dir: str, grain: Grain, model, spec: FeatureSpec,
-                   horizon: int | None = None) -> DataFrame:
-    """Recursive model forecast of every series with enough training history."""
+                   horizon: int | None = None, short_series: bool = False) -> DataFrame:
+    """Recursive model forecast of every series with enough training history.
+
+    With ``short_series`` the others are forecast too, absent lags read as no sales.
+    """
     horizon = horizon or grain.horizon
-    state = eligible(state_table(spark, data_dir, grain, horizon, max(spec.target_lags)), grain)
+    state = state_table(spark, data_dir, grain, horizon, max(spec.target_lags))
+    state = state if short_series else eligible(state, grain)
     return fc.recursive_forecast(model, state, grain, spec, horizon)
 
 
@@ -320,14 +331,14 @@ def score_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None
                        out_dir: str | None = None) -> DataFrame:
     """Reload each stored model once and forecast every series at both grains.
 
-    Series with too little history for the lags are not scored. The forecasts
-    are written partitioned by grain.
+    Short series are forecast too. The forecasts are written partitioned by
+    grain.
     """
     store = models_for(spark, data_dir, store_dir)
     parts = []
     for g in (DAILY, WEEKLY):
         model, spec = store.load(g.code)
-        out = model_forecast(spark, data_dir, g, model, spec)
+        out = model_forecast(spark, data_dir, g, model, spec, short_series=True)
         parts.append(
             out.select(*KEYS, F.lit(g.code).alias("grain"), F.col("step").cast("int").alias("step"),
                        "forecast_date", "units")
@@ -347,7 +358,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, store_dir: str | None
     parts = []
     for g in (DAILY, WEEKLY):
         model, spec = fit_grain(spark, data_dir, g, params)
-        ModelStore(spark, store_root).save(g.code, model, spec, params)
+        ModelStore(spark, store_root).save(g.code, model, spec, params, sku_codes(spark, data_dir))
         reloaded, spec2 = ModelStore(spark, store_root).load(g.code)
         assert isinstance(reloaded, PipelineModel)
         a = model_forecast(spark, data_dir, g, model, spec).select(*KEYS, "step", F.col("raw").alias("a"))
@@ -543,15 +554,16 @@ def store_forecast_accuracy(spark: SparkSession, data_dir: str, store_dir: str |
     """Held-out accuracy of the stored models per store and grain, beside the naive baseline.
 
     Errors are pooled over every scored forecast step of the store's series,
-    so series with more held-out days weigh more; ``model_gain`` is the share
+    so series with more held-out days weigh more; a series without an error of
+    one kind does not count for it. ``model_gain`` is the share
     of the naive error the model removes (negative when the model is worse).
     """
     per_series = holdout_backtest(spark, data_dir, store_dir)
     pooled = per_series.groupBy("grain", "site_id").agg(
         F.count(F.lit(1)).alias("series"),
         F.sum("scored").alias("scored"),
-        (F.sum(F.col("model_mae") * F.col("scored")) / F.sum("scored")).alias("model_mae"),
-        (F.sum(F.col("naive_mae") * F.col("scored")) / F.sum("scored")).alias("naive_mae"),
+        *[(F.sum(F.col(c) * F.col("scored")) / F.sum(F.when(F.col(c).isNotNull(), F.col("scored")))).alias(c)
+          for c in ("model_mae", "naive_mae")],
     )
     gain = F.when(F.col("naive_mae") > 0, 1 - F.col("model_mae") / F.col("naive_mae"))
     return pooled.withColumn("model_gain", gain)

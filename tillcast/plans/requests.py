@@ -102,7 +102,10 @@ def series_answers(spark: SparkSession, data_dir: str, valid: DataFrame, horizon
 
 def _answered(spark: SparkSession, data_dir: str, horizons: dict[str, int], store_dir: str | None,
               rejects_dir: str | None, job: str) -> tuple[DataFrame, DataFrame]:
-    checked = checked_requests(spark, data_dir)
+    # Written once: the rejects, both grains and the final join all read it.
+    written = run_dir(spark, f"{job}_requests")
+    checked_requests(spark, data_dir).write.parquet(written)
+    checked = spark.read.parquet(written)
     path = rejects_dir or run_dir(spark, f"{job}_rejects")
     checked.where(F.col("status") != "ok").select(
         "request_id", "sku", "frequency", "site_id", "status"

@@ -177,12 +177,15 @@ def calendar_features(spark: SparkSession, data_dir: str, start: dt.date = CALEN
 
 
 def approx_distinct_skus_per_site(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct SKUs (HyperLogLog++) and exact distinct lines per store."""
+    """Estimated distinct SKUs (HyperLogLog++) and exact distinct lines per store.
+
+    The two are aggregated apart and joined: beside an exact distinct count,
+    Spark would keep one sketch for every line.
+    """
     rows = lines.normalize_lines(_pos(spark, data_dir)).where(F.col("sku").isNotNull())
-    return rows.groupBy("site_id").agg(
-        F.approx_count_distinct("sku", rsd).alias("skus"),
-        F.count_distinct("line_id").alias("lines"),
-    )
+    skus = rows.groupBy("site_id").agg(F.approx_count_distinct("sku", rsd).alias("skus"))
+    counts = rows.groupBy(F.col("site_id").alias("_site")).agg(F.count_distinct("line_id").alias("lines"))
+    return skus.join(counts, F.col("site_id").eqNullSafe(F.col("_site"))).select("site_id", "skus", "lines")
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views under

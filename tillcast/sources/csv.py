@@ -1,8 +1,9 @@
 """Exchanging a feature table as CSV files with a header line.
 
-Dates are written as ``yyyy-MM-dd`` text and nulls as empty fields, so the
-files read back to the same values with the declared schema, and also with
-inferred types once the columns are cast back to the table schema.
+Dates are written as ``yyyy-MM-dd`` text, nulls as ``\\N`` and empty text as
+empty quotes, so the files read back to the same values with the declared
+schema, and also with inferred types once the columns are cast back to the
+table schema.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": ""}
+CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "\\N"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,11 +1,12 @@
 """Statuses of forecast requests as they arrive, read as a stream.
 
-A resubmitted request repeats its whole row, submission time included, so
-de-duplicating on (request_id, requested_at) under a watermark on
-``requested_at`` drops every repeat while keeping the state bounded by the
-watermark delay. Each new request is checked against the static catalogue
-and series keys (stream-static joins) and its status is appended to a file
-sink, whose commit log makes the output exactly-once across restarts.
+The first row of each ``request_id`` is answered and later ones are dropped,
+however late either arrives: there is no watermark, as that would discard late
+requests. The ids seen so far are the stream's only state, one small key each,
+spread over the cluster in a RocksDB store on disk. Each new request is checked
+against the static catalogue and series keys (stream-static joins) and its
+status is appended to a file sink, whose commit log makes the output
+exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ from tillcast.operators import requests as req
 from tillcast.sources.tables import FORECAST_REQUESTS
 
 STATUS_SCHEMA = "request_id bigint, status string"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_status_query(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
-                         catalog: DataFrame, series_keys: DataFrame, files_per_batch: int = 1,
-                         repeat_window: str = "1 day"):
+                         catalog: DataFrame, series_keys: DataFrame, files_per_batch: int = 1):
     """Start the stream; returns the ``StreamingQuery``."""
+    spark.conf.set(STATE_STORE, ROCKSDB)
     feed = (
         spark.readStream.schema(FORECAST_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(feed_dir)
     )
-    fresh = feed.withWatermark("requested_at", repeat_window).dropDuplicates(["request_id", "requested_at"])
+    fresh = feed.dropDuplicates(["request_id"])
     checked = req.validate(req.normalized_requests(fresh), catalog, series_keys)
     return (
         checked.select("request_id", "status")
