@@ -16,6 +16,8 @@ TABLES = [
     "sku_catalog",
     "holiday_calendar",
     "forecast_requests",
+    "forecast_answers",
+    "price_plans",
 ]
 
 

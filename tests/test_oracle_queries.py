@@ -27,7 +27,7 @@ FORECASTING = [
     "forecast_spine", "align_future_covariates", "align_past_covariates", "naive_forecast_timeline",
     "timeline_json", "split_lists_json", "naive_baseline_error", "recursive_forecast_fixed_model",
 ]
-REQUESTS = ["validate_forecast_requests", "sku_lookup", "grain_dispatch", "select_series"]
+REQUESTS = ["validate_forecast_requests", "sku_lookup", "grain_dispatch", "select_series", "forecast_request_latency"]
 
 CASES = (
     [(sales, n) for n in SALES]

@@ -41,8 +41,9 @@ def series_state(split: DataFrame, grain: Grain, history_steps: int, horizon: in
     and sales need to be read. With ``tail_rows`` the state also carries
     ``tail``, the latest training rows as a date-ordered list of
     {creation_date, sales}, so history and forecast come from one pass.
+    ``split`` may already have ``origin``, ``last_date`` and ``train_rows``.
     """
-    staged = with_origin(split)
+    staged = split if "origin" in split.columns else with_origin(split)
     offset = F.floor(F.datediff(DATE, "origin") / grain.step_days).cast("int")
     train = F.col("part") == "train"
     hist = F.when(train & (offset > -history_steps) & (offset <= 0), F.struct(offset.alias("k"), F.col("sales").alias("v")))

@@ -46,6 +46,14 @@ def validate_forecast_requests(spark: SparkSession, data_dir: str, rejects_dir:
     return checked
 
 
+def forecast_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Microseconds from each request's submission to its first answer, null while there is none."""
+    asked = read_table(spark, data_dir, "forecast_requests").groupBy("request_id").agg(F.min("requested_at").alias("requested_at"))
+    first = read_table(spark, data_dir, "forecast_answers").groupBy("request_id").agg(F.min("written_at").alias("answered_at"))
+    return asked.join(first, "request_id", "left").withColumn(
+        "latency_us", F.unix_micros("answered_at") - F.unix_micros("requested_at"))
+
+
 def sku_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue code of each request's SKU; null when unknown or missing."""
     coded = req.with_codes(requests_table(spark, data_dir), catalog(spark, data_dir))
@@ -187,6 +195,12 @@ series AS (
                     AND s.product_item_sku_id_encoded = c.product_item_sku_id_encoded
 )"""
 
+FORECAST_REQUEST_LATENCY_SQL = """
+SELECT request_id, min(requested_at) AS requested_at, min(written_at) AS answered_at,
+       epoch_us(min(written_at)) - epoch_us(min(requested_at)) AS latency_us
+FROM forecast_requests LEFT JOIN forecast_answers USING (request_id)
+GROUP BY request_id"""
+
 VALIDATE_FORECAST_REQUESTS_SQL = _CHECKED + "\nSELECT request_id, sku, frequency, site_id, status FROM checked"
 
 STREAM_FORECAST_REQUESTS_SQL = _CHECKED + "\nSELECT request_id, status FROM checked"

@@ -91,6 +91,26 @@ FORECAST_REQUESTS = T.StructType(
     ]
 )
 
+FORECAST_ANSWERS = T.StructType(
+    [
+        T.StructField("answer_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
+PRICE_PLANS = T.StructType(
+    [
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("site_id", T.StringType()),
+        T.StructField("product_item_sku_id_encoded", T.LongType()),
+        T.StructField("plan_date", T.DateType()),
+        T.StructField("base_price", T.DoubleType()),
+        T.StructField("is_promotion", T.IntegerType()),
+        T.StructField("revised_at", T.TimestampType()),
+    ]
+)
+
 # The clean feature table: key, target and covariates, without document metadata.
 FEATURE_TABLE = T.StructType(
     [
@@ -109,6 +129,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sku_catalog": SKU_CATALOG,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "forecast_requests": FORECAST_REQUESTS,
+    "forecast_answers": FORECAST_ANSWERS,
+    "price_plans": PRICE_PLANS,
 }
 
 
