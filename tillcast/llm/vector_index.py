@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillcast.config import work_dir
 
 BITS = 64
-BLOCK = 4096
+BLOCK = 12_000
 _BYTES = BITS // 8
 _DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
@@ -103,18 +103,11 @@ def search(codes: Codes, ids: np.ndarray, vectors: np.ndarray, query_ids: np.nda
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _packed(rows: DataFrame) -> DataFrame:
-    """Rows of (id, vector) gathered into blocks: ``block`` and the ids and vectors as bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                ids = part.column(0).to_numpy().astype(np.int64)
-                values = part.column(1).flatten().to_numpy().astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(ids[0])]), pa.array([ids.tobytes()]), pa.array([values.tobytes()])], ["block", "ids", "vectors"])
-
-    return rows.mapInArrow(run, "block long, ids binary, vectors binary")
+def _packed(rows: DataFrame, groups: int, name: str) -> DataFrame:
+    """Rows of (id, vector) gathered into groups of about ``BLOCK`` vectors: the group's number, ids and vectors."""
+    return (rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias(f"{name}_group"))
+            .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
+            .select(f"{name}_group", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_vectors")))
 
 
 def nearest(table: DataFrame, is_query, key: str = "vec_id", vector: str = "embedding", k: int = 20,
@@ -144,26 +137,22 @@ def nearest(table: DataFrame, is_query, key: str = "vec_id", vector: str = "embe
         return empty
     codes = spark.sparkContext.broadcast(fit(sample, longest, k))
 
-    blocks = _packed(rows.select("id", "vector"))
-    groups = -(-count // (4 * BLOCK))
+    groups = -(-count // BLOCK)
+    blocks = _packed(rows, groups, "own")
 
     def scan(queries: DataFrame, asking: int, radius: int) -> DataFrame:
-        """Search every block for every block of queries; both sides meet in groups of bounded size."""
-        parts = -(-asking // BLOCK)
-        packed = _packed(queries.select("id", "vector").repartition(parts, "id")).withColumn(
-            "part", F.monotonically_increasing_id())
-
+        """Search every group of vectors for every group of queries."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for ids, vectors, asked, queries in zip(*(batch.column(c).to_pylist() for c in ("ids", "vectors", "asked", "queries"))):
-                    found = search(codes.value, np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size["size"]),
-                                   np.frombuffer(asked, np.int64), np.frombuffer(queries).reshape(-1, size["size"]), k, radius)
+                for row in range(len(batch)):
+                    ids, vectors, asked, wanted = (batch.column(c)[row].values.to_numpy() for c in (
+                        "own_ids", "own_vectors", "asking_ids", "asking_vectors"))
+                    found = search(codes.value, ids, vectors.reshape(len(ids), -1), asked, wanted.reshape(len(asked), -1), k, radius)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "id", "score"])
 
-        asked = packed.select(F.col("ids").alias("asked"), F.col("vectors").alias("queries"),
-                              F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-        return (blocks.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")).join(asked, "group")
-                .mapInArrow(run, "query_id long, id long, score double"))
+        asked = _packed(queries, -(-asking // BLOCK), "asking").withColumn(
+            "own_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        return blocks.join(asked, "own_group").mapInArrow(run, "query_id long, id long, score double")
 
     queries = rows.where("asks")
     found = scan(queries, asking, codes.value.radius).checkpoint()
