@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.config import run_dir
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -22,7 +24,7 @@ def _lines(text: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """A hash of the line, or null if it has no visible character."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -48,12 +50,15 @@ def drop_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio:
 
     ``dropped`` names a column for the number of lines that a page lost.
     """
-    found = repeated_lines(docs, site, text, ratio, min_pages).select(
-        F.col("site").alias("_repeating_site"), F.col("repeated").alias("_repeated"))
+    folder = run_dir(docs.sparkSession, "repeated-lines")
+    # Written first, so that its size is known: a small table goes to every task and the pages stay where they are.
+    repeated_lines(docs, site, text, ratio, min_pages).select(
+        F.col("site").alias("_repeating_site"), F.col("repeated").alias("_repeated")).write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
     keep = F.filter(_lines(F.col(text)), lambda line: ~F.coalesce(F.array_contains("_repeated", _line_key(line)), F.lit(False)))
-    joined = docs.join(found, docs[site].eqNullSafe(found["_repeating_site"]), "left")
-    columns = {text: F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join(keep, "\n"))}
+    joined = docs.join(found, docs[site].eqNullSafe(found["_repeating_site"]), "left").withColumn("_kept", keep)
+    columns = {text: F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n"))}
     if dropped:
         columns[dropped] = F.when(F.col("_repeated").isNull() | F.col(text).isNull(), 0).otherwise(
-            F.size(_lines(F.col(text))) - F.size(keep))
-    return joined.withColumns(columns).drop("_repeating_site", "_repeated")
+            F.size(_lines(F.col(text))) - F.size("_kept"))
+    return joined.withColumns(columns).drop("_repeating_site", "_repeated", "_kept")
