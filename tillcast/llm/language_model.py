@@ -60,14 +60,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(endings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A hash for each token and feature of what stands before it; the last feature is always there."""
+    """A hash for each token and feature of what stands before it."""
     one, two = np.append(0, endings[:-1]), np.append([0, 0], endings[:-2])[:len(endings)]
     begins = bounds[:-1]
     one[begins] = two[begins] = 0
     two[np.minimum(begins + 1, len(two) - 1)] = 0
     both = w.mix((one * 1024 + two).astype(np.uint64))
     return np.stack([w.mix(one.astype(np.uint64) + np.uint64(1 << 20)), w.mix(two.astype(np.uint64) + np.uint64(1 << 21)),
-                     both, np.full(len(one), 7, np.uint64)], axis=1)
+                     both], axis=1)
 
 
 def _rows(features: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
@@ -96,7 +96,7 @@ def _learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.
     ordered = flat[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     touched = ordered[first]
-    slope = np.add.reduceat(error[order // rows.shape[1]], first, axis=0)
+    slope = np.add.reduceat(np.ascontiguousarray(error.T)[:, order // rows.shape[1]], first, axis=1).T
     squares[touched] += (slope ** 2).mean(axis=1)
     seen[touched] += np.diff(np.append(first, len(flat)))
     weights[touched] -= rate * slope / np.sqrt(squares[touched])[:, None]
