@@ -82,11 +82,14 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def segment(vocabulary: DataFrame, table: DataFrame) -> DataFrame:
     """The best pieces of each distinct ``word``: ``key``, its hash, and ``ids``.
 
-    A character without a piece is given as its negative code point.
+    A character without a piece is given as its negative code point. Words are
+    dealt out by their key once, so the edges of a word are made and gathered
+    in the same task.
     """
+    vocabulary = vocabulary.select(F.xxhash64("word").alias("key"), "word").dropDuplicates(["key"])
     longest = table.agg(F.max(F.length("piece"))).first()[0]
     size = F.length("word")
-    parts = (vocabulary.select(F.xxhash64("word").alias("key"), "word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
+    parts = (vocabulary.select("key", "word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
              .select("key", "start", F.explode(F.transform(
                  F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1)),
                  lambda n: F.substring("word", F.col("start"), n))).alias("piece")))
@@ -175,7 +178,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "pie
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "sentence-pieces")
     table, _, first_byte = piece_table(spark, model_file)
-    vocabulary = docs.select(text).mapInArrow(_distinct, "word string").distinct()
+    vocabulary = docs.select(text).mapInArrow(_distinct, "word string")
     segment(vocabulary, table).write.parquet(folder)
     segmented = spark.read.parquet(folder)
     if segmented.count() > words_per_task:
