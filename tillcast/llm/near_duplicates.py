@@ -8,9 +8,10 @@ Bands of registers bring similar classes together. In each band bucket, all
 classes are paired with the smallest and the largest class only, so a bucket
 with n classes gives at most 2n pairs. An estimate of the Jaccard similarity
 from the registers, corrected for chance collisions, spares most false pairs
-the exact comparison. Buckets of more than three classes that are not all in
-one group yet are then paired with other classes of the bucket, chosen anew
-each time, until that finds no more links.
+the exact comparison. Where a bucket of more than three classes is not all in
+one group yet, those outside its largest group are then paired with about
+``PICKS`` classes of the bucket, chosen anew each time, until that finds no more
+links.
 
 A document without words has an empty set and is linked with nothing; one with
 fewer than five words is a single shingle. Rows that repeat a document id stay
@@ -34,7 +35,7 @@ from tillcast.llm.batches import pieces
 REGISTERS = 128
 ROWS_PER_BAND = 4
 MANTISSA = 10
-PICKS = 12  # other classes that a crowded bucket is paired with at a time
+PICKS = 16  # classes of a crowded bucket that others are paired with at a time; all of a smaller one
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 #: For each bucket, the order in which an empty one looks for another to borrow from.
 _BORROW = np.argsort(w.mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
@@ -146,7 +147,7 @@ def connected(edges: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest node it knows.
     """
     work_dir(edges.sparkSession)
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -181,7 +182,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
             .where(F.col("n") > 1))
     bands.join(ends, "band").select("class", "band", "n", F.array("low", "high").alias("partners")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    crowded = buckets.where(F.col("n") > 3).select("class", "band")
+    crowded = buckets.where(F.col("n") > 3).select("class", "band", "n")
     _likely(_pairs(buckets), classes, percent).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
@@ -201,23 +202,22 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
     sets = spark.read.parquet(f"{folder}/sets")
 
     # First each class's likeliest pair; then the pairs that still lie between two groups.
-    links = _links(pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a")), sets, percent).checkpoint()
-    labels = connected(links)
+    labels = connected(_links(pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a")), sets, percent))
     apart = _with_labels(pairs.withColumnRenamed("a", "class"), labels).select(
         F.col("class").alias("a"), F.col("b").alias("class"), F.col("label").alias("label_a"))
     apart = _with_labels(apart, labels).where("label != label_a").select("a", F.col("class").alias("b"))
     new, turn = _links(apart, sets, percent).checkpoint(), 0
-    while turn == 0 or not new.isEmpty():
-        if not new.isEmpty():
-            links = links.union(new)
-            labels = connected(links)
+    while (more := not new.isEmpty()) or turn == 0:
+        if more:
+            labels = connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(new))
         turn += 1
         members = _with_labels(crowded, labels)
-        picks = [F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(PICKS * turn + k))) for k in range(PICKS)]
-        mixed = (members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array(*picks).alias("picks"))
-                 .where("low < high").select("band", "picks"))
-        others = members.join(mixed, "band").select("class", F.transform(
-            F.filter("picks", lambda x: x["label"] != F.col("label")), lambda x: x["class"]).alias("partners"))
+        largest = (members.groupBy("band", "label").count().groupBy("band")
+                   .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+        outside = members.join(largest, "band").where("label != largest").select("class", "label", "band")
+        draw = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        picked = members.where(draw * F.col("n") < PICKS).select("band", F.col("class").alias("other"), F.col("label").alias("label_other"))
+        others = outside.join(picked, "band").where("label != label_other").select("class", F.array("other").alias("partners"))
         new = _links(_likely(_pairs(others), classes, percent), sets, percent).checkpoint()
 
     nodes = firsts.join(labels, firsts["class"] == labels["node"], "left").select(
