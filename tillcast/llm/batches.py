@@ -16,11 +16,12 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def add_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+def add_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list], text: str | None = None) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``compute`` makes from each batch of rows.
 
     A column of ``df`` that has the name of a new one is replaced by it, though
-    ``compute`` still sees the old one.
+    ``compute`` still sees the old one. With ``text``, batches are worked on in
+    slices of about a megabyte of that column, which keeps memory low.
     """
     added: StructType = _parse_datatype_string(schema)
     lower = {f.name.lower() for f in added}
@@ -29,7 +30,7 @@ def add_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch],
     types = [to_arrow_type(f.dataType) for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in (pieces(whole, text, 1 << 20) if text else [whole])):
             made = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(compute(batch), types)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made, names + [f.name for f in added])
 

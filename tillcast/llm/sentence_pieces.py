@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillcast.config import run_dir
-from tillcast.llm.batches import add_columns, pieces
+from tillcast.llm.batches import add_columns
 
 SPACE = "▁"
 LONGEST_WORD = 48
 WORDS_PER_TASK = 8_000_000
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 
 
 def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[bytes], int]:
@@ -73,7 +73,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0).to_pylist():
             found.update(words(text or ""))
-            if len(found) > 400_000:
+            if len(found) > 200_000:
                 yield pa.RecordBatch.from_arrays([pa.array([y for x in found for y in _short(x)])], ["word"])
                 found = set()
     yield pa.RecordBatch.from_arrays([pa.array([y for x in found for y in _short(x)], pa.string())], ["word"])
@@ -185,11 +185,9 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "pie
         return _joined(docs.drop(ids), segmented, text, ids, first_byte)
 
     def compute(batch: pa.RecordBatch) -> list:
-        known = _dictionary(folder, first_byte)
-        found = [known.encode(part.column(text).to_pylist()) for part in pieces(batch, text)]
-        return [pa.concat_arrays(found) if found else []]
+        return [_dictionary(folder, first_byte).encode(batch.column(text).to_pylist())]
 
-    return add_columns(docs, f"{ids} array<int>", compute)
+    return add_columns(docs, f"{ids} array<int>", compute, text)
 
 
 def decode(docs: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "text") -> DataFrame:
