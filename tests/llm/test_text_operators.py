@@ -242,6 +242,40 @@ def test_leaks_with_edits(spark):
     assert decontamination.find_leaks(_docs(spark, texts), table.where("false")).where("size(leaks) > 0").isEmpty()
 
 
+def test_leaks_wherever_the_edits_are(spark):
+    rng = random.Random(11)
+    names = [f"w{i}" for i in range(5000)]
+    items = [rng.choices(names, k=n) for n in [40, 45, 59, 130, 300] * 6 + [3, 5, 7] * 4]
+    texts = []
+    for i, item in enumerate(items):
+        most, copy = len(item) // 10, list(item)
+        # The first words, the last words or words all over the item are changed.
+        places = [range(most), range(len(item) - most, len(item)), range(0, len(item), 10)][i % 3]
+        for place in list(places)[:most]:
+            copy[place] = "changed"
+        texts.append(" ".join(rng.choices(names, k=50) + copy + rng.choices(names, k=50)))
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    for row in decontamination.find_leaks(_docs(spark, texts), table).collect():
+        assert [(x.item, x.first_word, x.edits) for x in row.leaks] == [(row.doc_id, 50, len(items[row.doc_id]) // 10)]
+    too_many = " ".join(["changed"] * 5 + items[0][5:])
+    assert decontamination.find_leaks(_docs(spark, [too_many]), table).where("size(leaks) > 0").isEmpty()
+
+
+def test_edits_by_start_against_a_table_of_distances():
+    rng = np.random.default_rng(12)
+    for _ in range(200):
+        item, text = rng.integers(0, 4, rng.integers(1, 9)), rng.integers(0, 4, rng.integers(0, 15))
+        below = [len(item)]
+        column = list(range(len(item), -1, -1))
+        for word in text[::-1]:
+            new = [0] * (len(item) + 1)
+            for k in range(len(item) - 1, -1, -1):
+                new[k] = min(column[k + 1] + (item[k] != word), column[k] + 1, new[k + 1] + 1)
+            column = new
+            below.append(new[0])
+        assert decontamination.edits_by_start(item, text) == below[:0:-1]
+
+
 def test_edit_distance():
     a = np.arange(10)
     assert decontamination.edit_distance(a, np.concatenate([[77, 78], a, [79]])) == 0

@@ -1,20 +1,19 @@
 """Find benchmark items in documents, also when some of their words were changed.
 
-Items and texts are compared as sequences of lower-cased words. A random walk
-(the CGK embedding) maps edit distance to Hamming distance: at every step it
-puts out the word it stands on, and a random bit of that word says whether it
-moves on. From every word of a text such a walk runs over a window of the size
-of the items; the words at a few random steps form its key, and windows that
-share a key with an item in one of several rounds are compared with it by exact
-edit distance.
-
-Items of fewer than ``min_words`` words are common phrases rather than leaks
-and take no part. Null and empty texts have no leaks.
+Items and texts are compared as sequences of lower-cased words. An item in
+which at most k words may be edited is cut into k + 1 parts, so that at least
+one of them stands unchanged in every text that holds the item. Texts are
+searched for the first words of all parts, and the item is compared with the
+surroundings of each hit by exact edit distance. No item within the limit is
+missed, wherever its edits are. Items too short for an edit have a single part
+and are found word by word.
+
+Null and empty texts have no leaks.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,110 +24,146 @@ from pyspark.sql import functions as F
 from tillcast.llm import words as w
 from tillcast.llm.batches import add_columns, pieces
 
-ROUNDS = 8
-SAMPLES = 4
-STEPS = 64  # a word's hash has a bit for each
+RUN_WORDS = 16  # a part is looked up by so many of its words at most
 ITEMS_PER_PASS = 50_000
-_CELL_BITS = 18
 
 
 @dataclass
-class Round:
-    """One random walk over the items of one size: its steps, and which keys they have after each sampled step."""
+class Runs:
+    """The runs of ``length`` words that items are looked up by: sorted hashes, and the item and place of each.
 
-    seed: np.uint64
-    steps: list[int]
-    seen: list[np.ndarray]
+    ``seen`` says which leading bits the hashes have.
+    """
+
+    length: int
     keys: np.ndarray
     items: np.ndarray
+    places: np.ndarray
+    seen: np.ndarray
+
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where ``hashes`` has one of the runs, with the item and the run's place in it."""
+        at = np.flatnonzero(self.seen[_cells(hashes, len(self.seen))])
+        low, high = (np.searchsorted(self.keys, hashes[at], side) for side in ("left", "right"))
+        count = high - low
+        found = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        return np.repeat(at, count), self.items[found], self.places[found]
+
+
+def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    return hashes >> np.uint64(65 - size.bit_length())
+
+
+def _run_hashes(words: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
+    """For each of the ascending lengths, one hash for each run of so many words."""
+    out, done = np.zeros(len(words) + 1, np.uint64), 0
+    for length in lengths:
+        for k in range(done, length):
+            out = out[:max(0, len(words) - k)] * np.uint64(0xD1342543DE82EF95) + words[k:]
+        done = length
+        yield w.mix(out)
+
+
+def most_edits(item: np.ndarray, edit_share: float) -> int:
+    return int(edit_share * len(item))
+
+
+def index_items(items: list[np.ndarray], edit_share: float) -> list[Runs]:
+    """The runs to look for, by ascending length."""
+    chosen: dict[int, list[tuple[int, int, np.ndarray]]] = {}
+    for i, item in enumerate(items):
+        parts = min(len(item), most_edits(item, edit_share) + 1)
+        for k in range(parts):
+            place, length = k * len(item) // parts, min(RUN_WORDS, len(item) // parts)
+            chosen.setdefault(length, []).append((i, place, item[place:place + length]))
+    out = []
+    for length, runs in sorted(chosen.items()):
+        keys = next(_run_hashes(np.concatenate([run for *_, run in runs]), [length]))[::length]
+        order = np.argsort(keys, kind="stable")
+        seen = np.zeros(1 << min(22, max(12, (16 * len(keys)).bit_length())), bool)
+        seen[_cells(keys, len(seen))] = True
+        out.append(Runs(length, keys[order], np.array([i for i, *_ in runs])[order], np.array([at for _, at, _ in runs])[order], seen))
+    return out
 
 
-def _walk(round_: Round, words: np.ndarray, bits: np.ndarray, starts: np.ndarray, record: bool = False):
-    """Keys of the windows at ``starts`` and their places, less those that no item shares."""
-    at, key, done = starts.copy(), np.zeros(len(starts), np.uint64), 0
-    for k, step in enumerate(round_.steps):
-        for j in range(done, step):
-            at += ((bits[at] >> np.uint64(j)) & np.uint64(1)).astype(np.int64)
-        done = step
-        key = w.mix(key + words[at])
-        cells = key >> np.uint64(64 - _CELL_BITS)
-        if record:
-            round_.seen[k][cells] = True
-        else:
-            alive = np.flatnonzero(round_.seen[k][cells])
-            at, key, starts = at[alive], key[alive], starts[alive]
-    return starts, key
-
-
-def _padded(words: np.ndarray) -> np.ndarray:
-    return np.append(words, np.zeros(STEPS, np.uint64))
-
-
-def index_items(items: list[np.ndarray], rounds: int = ROUNDS, samples: int = SAMPLES) -> list[Round]:
-    """Rounds for each group of items of like size: 8 to 15 words, 16 to 31 and so on."""
-    random, out = np.random.default_rng(5), []
-    sizes = np.array([int(math.log2(max(1, len(x)))) for x in items], int)
-    for size in np.unique(sizes):
-        chosen = np.flatnonzero(sizes == size)
-        words = np.concatenate([_padded(items[i]) for i in chosen])
-        starts = np.cumsum([0] + [len(items[i]) + STEPS for i in chosen[:-1]])
-        steps = min(STEPS, 3 * 2 ** int(size) // 2)
-        for r in range(rounds):
-            picked = np.sort(np.append(random.choice(np.arange(4, steps), samples - 1, replace=False), random.integers(0, 4)))
-            round_ = Round(w.mix(np.array([r + 1], np.uint64))[0], picked.tolist(),
-                           [np.zeros(1 << _CELL_BITS, bool) for _ in picked], None, None)
-            _, keys = _walk(round_, words, w.mix(words ^ round_.seed), starts, record=True)
-            order = np.argsort(keys)
-            round_.keys, round_.items = keys[order], chosen[order]
-            out.append(round_)
-    return out
+def edits_by_start(item: np.ndarray, text: np.ndarray) -> list[int]:
+    """For each word of ``text``, the fewest word edits that turn ``item`` into a part that starts there.
+
+    One column of the table of distances is held as the bits of two integers
+    (Myers' algorithm), from the last word to the first.
+    """
+    masks: dict[int, int] = {}
+    for k, word in enumerate(item[::-1].tolist()):
+        masks[word] = masks.get(word, 0) | 1 << k
+    full, top = (1 << len(item)) - 1, 1 << len(item) >> 1
+    more, less, edits, out = full, 0, len(item), []
+    for word in text[::-1].tolist():
+        equal = masks.get(word, 0)
+        across = (((equal & more) + more) ^ more) | equal
+        up, down = less | (full & ~(across | more)), more & across
+        edits += bool(up & top) - bool(down & top)
+        up, down, equal = up << 1 & full, down << 1 & full, equal | less
+        more, less = down | (full & ~(equal | up)), up & equal
+        out.append(edits)
+    return out[::-1]
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The fewest word edits that turn ``item`` into some part of ``text``."""
-    place = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for i, word in enumerate(item, 1):
-        new = np.append(i, np.minimum(row[:-1] + (text != word), row[1:] + 1))
-        row = np.minimum.accumulate(new - place) + place
-    return int(row.min())
+    return min(edits_by_start(item, text), default=len(item))
 
 
-def find(texts: pa.Array, items: list[np.ndarray], rounds: list[Round], edit_share: float) -> list[dict[int, tuple[int, int]]]:
-    """For each text, the items in it with the word that they start near and their edits."""
+def _closest(item: np.ndarray, most: int, text: np.ndarray, starts: np.ndarray) -> tuple[int, int] | None:
+    """Where in ``text`` the item has the fewest edits, and how many, if at most ``most``.
+
+    ``starts`` are the ascending places where it would start by the runs found.
+    """
+    for start in starts:
+        if start >= 0 and np.array_equal(text[start:start + len(item)], item):
+            return int(start), 0
+    best = None
+    if most:
+        # Surroundings that overlap are searched as one.
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item) + 2 * most) + 1):
+            first = max(0, int(near[0]) - most)
+            part = text[first:int(near[-1]) + len(item) + most]
+            edits = edits_by_start(item, part)
+            least = min(edits)
+            if least <= most and (best is None or least < best[1]):
+                best = first + edits.index(least), least
+    return best
+
+
+def find(texts: pa.Array, items: list[np.ndarray], runs: list[Runs], edit_share: float) -> list[dict[int, tuple[int, int]]]:
+    """For each text, the items in it with the word that they start at and their edits."""
     found = w.words(texts)
-    words, starts = _padded(found.hashes), np.arange(len(found.hashes))
     out: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
-    tried, seed, bits = set(), None, None
-    for round_ in sorted(rounds, key=lambda r: int(r.seed)):
-        if seed != round_.seed:
-            seed, bits = round_.seed, w.mix(words ^ round_.seed)
-        at, keys = _walk(round_, words, bits, starts)
-        low, high = (np.searchsorted(round_.keys, keys, side) for side in ("left", "right"))
-        for place, a, b in zip(at[low < high], low[low < high], high[low < high]):
-            doc = int(np.searchsorted(found.bounds, place, "right")) - 1
-            for i in round_.items[a:b]:
-                if (place, i) in tried or out[doc].get(i, (0, 1))[1] == 0:
-                    continue
-                tried.add((place, i))
-                item, most = items[i], int(edit_share * len(items[i]))
-                first, last = found.bounds[doc:doc + 2]
-                if np.array_equal(words[place:min(last, place + len(item))], item):
-                    edits = 0
-                else:
-                    edits = edit_distance(item, words[max(first, place - most):min(last, place + len(item) + most)])
-                if edits <= most and edits < out[doc].get(i, (0, most + 1))[1]:
-                    out[doc][i] = (int(place - first), edits)
+    hits = []
+    for one, hashes in zip(runs, _run_hashes(found.hashes, [r.length for r in runs])):
+        at, item, place = one.hits(hashes)
+        doc = np.searchsorted(found.bounds, at, "right") - 1
+        inside = at + one.length <= found.bounds[doc + 1]
+        hits.append(np.stack([doc, item, at - place - found.bounds[doc]])[:, inside])
+    if not hits:
+        return out
+    doc, item, start = np.unique(np.concatenate(hits, axis=1), axis=1)
+    cuts = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))) if len(doc) else []
+    for a, b in zip(cuts, [*cuts[1:], len(doc)]):
+        d, i = int(doc[a]), int(item[a])
+        best = _closest(items[i], most_edits(items[i], edit_share), found.of(d), start[a:b])
+        if best:
+            out[d][i] = best
     return out
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-               edit_share: float = 0.1, min_words: int = 8) -> DataFrame:
+               edit_share: float = 0.1, min_words: int = 3) -> DataFrame:
     """``docs`` with ``leaks``: the items found in each text, the number of the word where each starts and its edits.
 
     An item is found where at most ``edit_share`` of its words were inserted,
-    deleted or replaced. Items are sent to the tasks ``ITEMS_PER_PASS`` at a
-    time.
+    deleted or replaced. Those of fewer than ``min_words`` words are taken for
+    common phrases and not searched. Items are sent to the tasks
+    ``ITEMS_PER_PASS`` at a time.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).dropna()
@@ -138,15 +173,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_key:
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
         known = w.words(pa.array([r["text"] for r in rows], pa.string()))
-        chosen = [i for i in range(len(rows)) if len(known.of(i)) >= min_words]
+        chosen = [i for i in range(len(rows)) if len(known.of(i)) >= max(1, min_words)]
         words = [known.of(i) for i in chosen]
-        shared = spark.sparkContext.broadcast(([rows[i]["item"] for i in chosen], words, index_items(words)))
+        shared = spark.sparkContext.broadcast(([rows[i]["item"] for i in chosen], words, index_items(words, edit_share)))
         columns.append("leaks" if passes == 1 else f"_leaks_{k}")
 
         def compute(batch: pa.RecordBatch, shared=shared) -> list:
-            keys, words, rounds = shared.value
+            keys, words, runs = shared.value
             return [[[{"item": keys[i], "first_word": at, "edits": edits} for i, (at, edits) in sorted(one.items())]
-                     for part in pieces(batch, text) for one in find(part.column(text), words, rounds, edit_share)]]
+                     for part in pieces(batch, text) for one in find(part.column(text), words, runs, edit_share)]]
 
         out = add_columns(out, f"{columns[-1]} array<struct<item:{kind},first_word:long,edits:int>>", compute)
     return out if passes == 1 else out.withColumn("leaks", F.concat(*columns)).drop(*columns)

@@ -57,9 +57,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each benchmark item found in a document."""
+    """One row for each benchmark item, of any length, found in a document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"), min_words=1)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").alias("item_id"), "leak.first_word", "leak.edits")
 
