@@ -324,3 +324,19 @@ def test_main_text_of_pages(spark):
                             "See this page for more of the same story")
     assert [r.text for r in rows[1:3]] == ["", ""] and rows[6].text == "cut off in the mid"
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+@pytest.mark.parametrize("tag", ["<button>", "<select>", "<noscript>", "<template>", "<svg>", "<svg width='1'/>"])
+def test_an_element_without_its_end_tag_hides_nothing_else(tag):
+    tree, rest = pages.train(), "and the rest of it goes on for quite a few more words"
+    name = tag.strip("<>").split()[0]
+    assert pages.main_text(f"<article><p>The story starts {tag}{rest}<p>{rest}</article>", tree) == f"The story starts {rest}\n{rest}"
+    later = f"<article><p>The story {tag}{rest}<p>{rest} <{name}>hidden</{name}></article>"
+    assert pages.main_text(later, tree) == f"The story {rest}\n{rest}"
+
+
+def test_a_head_without_its_end_tag():
+    tree, story = pages.train(), "<article><p>A story of some words</article>"
+    for head in ("<title>T</title><body>", "<title>T</title><meta charset=x>", "<script>'<p>no</p></head>'</script>", "<title>T"):
+        assert pages.main_text(f"<html><head>{head}{story}", tree) == "A story of some words"
+    assert pages.main_text(f"{story}<script>var a = 1; <p>no", tree) == "A story of some words"

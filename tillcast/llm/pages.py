@@ -73,16 +73,21 @@ place words links words_before links_before words_after links_after main
 0 20 0 0 0 0 0 1
 """
 
+# Only elements of raw text reach to the end of the page if their end tag is missing. Others are skipped where an end
+# tag follows before the next of their kind; if none does, the tag alone is. A head has no text but that of its elements.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<skip>script|style|head|noscript|template|svg|iframe|select|textarea|button)(?=[\s/>]).*?(?:</(?P=skip)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?!svg[^>]*/>)(?P<skip>title|noscript|template|svg|select|button)(?=[\s/>])"
+    r"(?:[^<]++|<(?!/?(?P=skip)[\s/>]))*+</(?P=skip)[^>]*>"
+    r"|<title(?=[\s/>])[^>]*>[^<]*"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<inside>(?:[^>\"'<]++|\"[^\"<]*+\"|'[^'<]*+')*+)>"
     r"|<(?P<rough_end>/?)(?P<rough>[a-z!?/][^\s/>]*)[^>]*(?:>|\Z)", re.I | re.S)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))", re.I)
 
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark picture q ruby rt s samp "
-    "small source span strike strong sub sup time tt u var wbr".split())
+    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark noscript picture q ruby "
+    "rt s samp select small source span strike strong sub sup svg template time tt u var wbr".split())
 _CONTAINERS = frozenset(
     "div section article main nav header footer aside form ul ol dl table body dialog details fieldset".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form dialog".split())
