@@ -184,6 +184,18 @@ def test_site_lines(spark):
     assert boilerplate.drop_lines(copies, site="site").where("text = 'same\\npage'").count() == 50
 
 
+def test_long_lines_and_small_sites(spark):
+    passage, middle, short = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("p", 50), ("m", 30), ("s", 5)))
+    # Of 1,000 pages, 6 have all three lines; 12 have the middle one, over half of the ratio of 2%.
+    texts = [f"page {i}" + (f"\n{passage}\n{short}" if i < 6 else "") + (f"\n{middle}" if i < 12 else "") for i in range(1000)]
+    small = [f"page {i}\nAll rights reserved" for i in range(3)] + [f"page {i}\nAll rights reserved" for i in range(2)]
+    docs = _docs(spark, texts + small, site=[None] * 1000 + ["b"] * 3 + ["c"] * 2)
+    rows = boilerplate.drop_lines(docs, site="site", dropped="gone").orderBy("doc_id").collect()
+    assert [r.text for r in rows[:1000]] == [f"page {i}" + (f"\n{short}" if i < 6 else "") for i in range(1000)]
+    assert [r.gone for r in rows[:13]] == [2] * 6 + [1] * 6 + [0]
+    assert [r.text for r in rows[1000:]] == ["page 0", "page 1", "page 2", *small[3:]]
+
+
 def _near(texts, percent=75):
     """Groups by comparing all pairs of shingle sets."""
     sets = []
