@@ -229,6 +229,19 @@ def test_near_copies_against_all_pairs(spark):
     assert near_duplicates.group(_docs(spark, texts).where("false")).isEmpty()
 
 
+def test_near_copies_in_a_crowded_bucket(spark, monkeypatch):
+    # All documents share one bucket, and most are linked with one other only.
+    monkeypatch.setattr(near_duplicates, "_bands", lambda classes: classes.select("class", F.lit(0).cast("long").alias("band")))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    rng = random.Random(13)
+    texts = []
+    for _ in range(150):
+        base = _text(rng, "en", 60)
+        texts += [base, f"{base} more"]
+    rows = near_duplicates.group(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [i - i % 2 for i in range(300)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in near_duplicates.connected(edges).collect()}

@@ -9,9 +9,10 @@ classes are paired with the smallest and the largest class only, so a bucket
 with n classes gives at most 2n pairs. An estimate of the Jaccard similarity
 from the registers, corrected for chance collisions, spares most false pairs
 the exact comparison. Where a bucket of more than three classes is not all in
-one group yet, those outside its largest group are then paired with about
-``PICKS`` classes of the bucket, chosen anew each time, until that finds no more
-links.
+one group yet, those outside its largest group are then compared with all
+classes of other groups in it, register by register and in blocks. Each is first
+linked with its likeliest partners, as that joins most groups; once this finds
+no more links, all likely pairs between the groups left are confirmed.
 
 A document without words has an empty set and is linked with nothing; one with
 fewer than five words is a single shingle. Rows that repeat a document id stay
@@ -35,7 +36,8 @@ from tillcast.llm.batches import pieces
 REGISTERS = 128
 ROWS_PER_BAND = 4
 MANTISSA = 10
-PICKS = 16  # classes of a crowded bucket that others are paired with at a time; all of a smaller one
+BLOCK = 2048  # classes of a crowded bucket on each side of a comparison
+LIKELIEST = 4  # partners of a class that are confirmed at a time, while that finds links
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 #: For each bucket, the order in which an empty one looks for another to borrow from.
 _BORROW = np.argsort(w.mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
@@ -98,20 +100,28 @@ def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("label", "class")))
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose estimated similarity is not clearly below the wanted one, with the ``estimate``."""
+def _estimates(equal: np.ndarray) -> np.ndarray:
+    """Similarities by the share of equal registers."""
     chance = 2.0 ** -MANTISSA / 3  # that the registers of two different hashes are equal
+    return (equal - chance) / (1 - chance)
+
+
+def _least_estimate(least: np.ndarray, percent: int) -> np.ndarray:
+    """What the estimate of a wanted pair hardly falls below, by the shingles of its smaller set."""
     similarity = percent / 100
+    return similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.minimum(REGISTERS, least))
+
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose estimated similarity is not clearly below the wanted one, with the ``estimate``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u2").reshape(-1, REGISTERS)
                     for k in ("registers_a", "registers_b"))
-            estimate = ((a == b).mean(axis=1) - chance) / (1 - chance)
-            seen = np.minimum(REGISTERS, batch.column("least").to_numpy())
-            keep = estimate >= similarity - 4 * np.sqrt(similarity * (1 - similarity) / seen)
+            estimate = _estimates((a == b).mean(axis=1))
+            keep = estimate >= _least_estimate(batch.column("least").to_numpy(), percent)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(estimate)], ["a", "b", "estimate"]).filter(pa.array(keep))
 
@@ -123,6 +133,53 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long, estimate double"))
 
 
+def _across(members: DataFrame, classes: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Likely pairs of classes that share a bucket but no group, ``most`` for each class in a block or all.
+
+    ``members`` has the ``class``, ``band`` and ``label`` of all classes in crowded buckets.
+    """
+    groups = (members.groupBy("band", "label").count().groupBy("band")
+              .agg(F.max_by("label", "count").alias("largest"), F.sum("count").alias("all"), F.max("count").alias("most"))
+              .where(F.col("all") > F.col("most"))
+              .select("band", "largest", F.ceil(F.col("all") / BLOCK).alias("wide"),
+                      F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("high")))
+    open_ = members.join(groups, "band")
+
+    def dealt(rows: DataFrame, outside: bool) -> DataFrame:
+        own, other = ("high", "wide") if outside else ("wide", "high")
+        return rows.select("class", "label", "band", F.lit(outside).alias("outside"), F.pmod(F.xxhash64("class"), F.col(own)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    def compare(table: pa.Table) -> pa.Table:
+        name, label, size = (table.column(k).to_numpy() for k in ("class", "label", "n_shingles"))
+        sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        outside = table.column("outside").to_numpy()
+        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+        across, found = np.ascontiguousarray(sketch[columns].T), []
+        for at in range(0, len(rows), 256):
+            some = rows[at:at + 256, None]
+            equal = np.zeros((len(some), len(columns)), np.uint8)
+            for k in range(REGISTERS):
+                equal += sketch[some, k] == across[k]
+            estimate = _estimates(equal / REGISTERS)
+            least, largest = np.minimum(size[some], size[columns]), np.maximum(size[some], size[columns])
+            keep = ((label[some] != label[columns]) & (least * 100 >= largest * percent)
+                    & (estimate >= _least_estimate(least, percent)))
+            if most and len(columns) > most:
+                best = np.argpartition(np.where(keep, -estimate, np.inf), most - 1, axis=1)[:, :most]
+                chosen = np.zeros_like(keep)
+                np.put_along_axis(chosen, best, True, axis=1)
+                keep &= chosen
+            i, j = np.nonzero(keep)
+            found.append((name[some[i, 0]], name[columns[j]], estimate[i, j]))
+        one, two, estimate = (np.concatenate(x) for x in zip(*found)) if found else (name[:0], name[:0], np.zeros(0))
+        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two), "estimate": estimate})
+
+    return (dealt(open_.where("label != largest"), True).unionByName(dealt(open_, False))
+            .join(classes.select("class", "n_shingles", "registers"), "class")
+            .groupBy("band", "high", "wide").applyInArrow(compare, "a long, b long, estimate double").distinct())
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +239,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
             .where(F.col("n") > 1))
     bands.join(ends, "band").select("class", "band", "n", F.array("low", "high").alias("partners")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    crowded = buckets.where(F.col("n") > 3).select("class", "band", "n")
+    crowded = buckets.where(F.col("n") > 3).select("class", "band")
     _likely(_pairs(buckets), classes, percent).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
@@ -206,19 +263,16 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
     apart = _with_labels(pairs.withColumnRenamed("a", "class"), labels).select(
         F.col("class").alias("a"), F.col("b").alias("class"), F.col("label").alias("label_a"))
     apart = _with_labels(apart, labels).where("label != label_a").select("a", F.col("class").alias("b"))
-    new, turn = _links(apart, sets, percent).checkpoint(), 0
-    while (more := not new.isEmpty()) or turn == 0:
-        if more:
+    new, most = _links(apart, sets, percent).checkpoint(), LIKELIEST
+    while True:
+        if not new.isEmpty():
             labels = connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(new))
-        turn += 1
-        members = _with_labels(crowded, labels)
-        largest = (members.groupBy("band", "label").count().groupBy("band")
-                   .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-        outside = members.join(largest, "band").where("label != largest").select("class", "label", "band")
-        draw = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        picked = members.where(draw * F.col("n") < PICKS).select("band", F.col("class").alias("other"), F.col("label").alias("label_other"))
-        others = outside.join(picked, "band").where("label != label_other").select("class", F.array("other").alias("partners"))
-        new = _links(_likely(_pairs(others), classes, percent), sets, percent).checkpoint()
+        if most is None:
+            break
+        new = _links(_across(_with_labels(crowded, labels), classes, percent, most), sets, percent).checkpoint()
+        if new.isEmpty():
+            most = None
+            new = _links(_across(_with_labels(crowded, labels), classes, percent, most), sets, percent).checkpoint()
 
     nodes = firsts.join(labels, firsts["class"] == labels["node"], "left").select(
         "class", "first", F.coalesce("label", "class").alias("label"))
