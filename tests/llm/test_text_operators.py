@@ -124,7 +124,6 @@ def test_token_files_round_trip(spark, tokenizers, tmp_path):
     token_files.write(docs.repartition(3), str(tmp_path / "files"), file, length=64)
     rows = token_files.read(spark, str(tmp_path / "files")).orderBy("key").collect()
     plain, start = Tokenizer.from_file(file), 0
-    plain.encode_special_tokens = True
     for row, text in zip(rows, texts, strict=True):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))

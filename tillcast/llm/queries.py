@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.config import run_dir
 from tillcast.llm import (
-    boilerplate, decontamination, language, language_model, near_duplicates, pages, quality, sentence_pieces, token_files,
+    boilerplate, decontamination, language, language_model, near_duplicates, packing, pages, quality, sentence_pieces, token_files,
     vector_index)
 from tillcast.llm.batches import read_table
 
@@ -94,3 +94,11 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select("doc_id", "piece_ids", "text")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    packed = packing.pack(docs, run_dir(spark, "packed"), tokenizer)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

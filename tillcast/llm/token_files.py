@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -45,17 +46,19 @@ class Encoder:
 
     Such a tokenizer cuts a text before every single space or line end that
     stands between two visible characters, so the ids of the words, joined,
-    are those of the text. A text with other white space is encoded as one.
+    are those of the text. A text with other white space, or with the name of a
+    special token, is encoded as one.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space or a line end
         self.begins[[i for piece, i in vocabulary.items() if piece[0] in "\u0120\u010a"]] = True
-        self.line_end = len(self._encode(["\n"])[0].tobytes())
+        self.line_end = len(self._encode(["\n"])[0])
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_ODD_SPACE, *special])
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -76,23 +79,32 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        odd = pc.match_substring_regex(texts, _ODD_SPACE).to_pylist()
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         # A word at the start of a line keeps the line end before it; so does the first, for now.
-        cut = [None if whole else ("\n" + text.replace("\n", " \n")).split(" ")
-               for text, whole in zip(texts.to_pylist(), odd)]
-        known = self.known
-        unknown = list({x for words in cut if words for x in words if x not in known})
+        lines = pc.binary_join_element_wise("\n", pc.replace_substring(texts.filter(pa.array(~whole)), "\n", " \n"), "")
+        cut = pc.split_pattern(lines, " ")
+        words = cut.flatten().dictionary_encode()
+        names, known = words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        unknown = [x for x in names if x not in known]
         known.update(zip(unknown, self._encode_words(unknown)))
-        out = [self._encode([texts[i].as_py()])[0] if words is None else
-               np.frombuffer(b"".join(map(known.__getitem__, words))[self.line_end:], self.dtype)
-               for i, words in enumerate(cut)]
+        found = [known[x] for x in names]
+        ids = np.frombuffer(b"".join(found), self.dtype)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        # Every word's ids, one after the other, picked from those of the distinct words.
+        at = words.indices.to_numpy()
+        counts, firsts = sizes[at], (np.cumsum(sizes) - sizes)[at]
+        ends = np.cumsum(counts)
+        ids = ids[np.arange(counts.sum()) + np.repeat(firsts - (ends - counts), counts)]
+        borders = np.append(0, ends)[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        rest = (ids[a + self.line_end:b] for a, b in zip(borders, borders[1:]))
+        out = [self._encode([texts[i].as_py()])[0] if odd else next(rest) for i, odd in enumerate(whole)]
         if len(known) > _REMEMBERED:  # the words met first are the frequent ones
             self.known = dict(itertools.islice(known.items(), _REMEMBERED // 3))
         return out
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
+def encoder(tokenizer: str) -> Encoder:
     """One encoder for all tasks that a Python worker runs, so that they share what it remembers."""
     return Encoder(tokenizer)
 
@@ -148,13 +160,13 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        shard, at, writer, encoder = task.partitionId(), 0, None, _encoder(tokenizer.value)
+        shard, at, writer, coder = task.partitionId(), 0, None, encoder(tokenizer.value)
         file = f"{shard:06d}-{task.taskAttemptId()}-{name}.arrow"
         for batch in batches:
             keys, sizes = batch.column(0), []
             for part in pieces(batch, 1):
-                for ids in encoder.encode(part.column(1).fill_null("")):
-                    writer = writer or _Writer(f"{folder}/tokens/{file}", encoder.dtype, length)
+                for ids in coder.encode(part.column(1).fill_null("")):
+                    writer = writer or _Writer(f"{folder}/tokens/{file}", coder.dtype, length)
                     writer.add(np.append(ids, np.array(end_id, ids.dtype)))
                     sizes.append(len(ids) + 1)
             first = at + np.cumsum([0, *sizes], dtype=np.int64)
