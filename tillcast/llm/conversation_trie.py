@@ -82,17 +82,17 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 def subtree_totals(nodes: DataFrame, prefixes: DataFrame, measures: list[str]) -> DataFrame:
     """``node`` and the sum of each measure over all nodes of its subtree, itself included.
 
-    ``nodes`` have ``node``, ``depth``, ``conv`` (one of its members) and ``weight`` (the members of all nodes of
+    ``nodes`` (one trie with its root) have ``node``, ``depth``, ``conv`` (one of its members) and ``weight`` (the members of all nodes of
     its subtree, counted anew at each). ``prefixes`` have the ``node`` and ``parent`` of each such member at each depth.
     """
     sums = [f"{m}_sum" for m in measures]
-    root = nodes.where("depth = 0").select(F.col("node").alias("top"), F.lit(0).cast("long").alias("top_depth"))
-    left = nodes.select("node", "depth", "conv", "weight", *measures, *[F.lit(0).cast("long").alias(s) for s in sums]).join(F.broadcast(root))
+    none = F.lit(0).cast("long")
+    left = nodes.select("node", "depth", "conv", "weight", *measures, *[none.alias(s) for s in sums], F.struct(*[none.alias(h) for h in HALVES]).alias("top"),
+                        none.alias("top_depth"), F.lit(nodes.where("depth = 0").first().weight).alias("all"))
     done = []
     while True:
         # The centroid of each component: of the nodes with half of its weight, the lightest.
-        heaviest = left.groupBy("top").agg(F.max("weight").alias("all"))
-        centroids = left.join(heaviest, "top").where(2 * F.col("weight") >= F.col("all")).groupBy("top").agg(
+        centroids = left.where(2 * F.col("weight") >= F.col("all")).groupBy("top").agg(
             F.min_by(F.struct("node", "depth", "conv", "weight"), "weight").alias("centroid"))
         # What its members have just below the centroid's depth tells whether a node lies under it, and in which part.
         below = prefixes.select("conv", (F.col("depth") - 1).alias("cut"), F.col("node").alias("part"), F.col("parent").alias("above"))
@@ -107,12 +107,14 @@ def subtree_totals(nodes: DataFrame, prefixes: DataFrame, measures: list[str]) -
         path = totals.select("centroid.conv", F.col("centroid.weight").alias("less"), *more, F.explode(
             F.sequence("top_depth", F.col("centroid.depth"))).alias("depth"))
         path = path.join(prefixes.select("conv", "depth", "node"), ["conv", "depth"]).drop("conv", "depth")
-        step = marked.join(path, "node", "left").withColumns({
+        parts = marked.where(F.col("under") & (F.col("node") == F.col("part"))).select("part", F.col("weight").alias("part_all"))
+        step = marked.join(path, "node", "left").join(parts, "part", "left").withColumns({
             **{s: F.col(s) + F.coalesce(m, F.lit(0)) for s, m in zip(sums, more)},
             "weight": F.col("weight") - F.coalesce("less", F.lit(0)),
             "top": F.when(F.col("under"), F.col("part")).otherwise(F.col("top")),
             "top_depth": F.when(F.col("under"), F.col("centroid.depth") + 1).otherwise(F.col("top_depth")),
-        }).drop("centroid", "part", "under", "less", *more).checkpoint()
+            "all": F.when(F.col("under"), F.col("part_all")).otherwise(F.col("all") - F.col("centroid.weight")),
+        }).drop("centroid", "part", "part_all", "under", "less", *more).checkpoint()
         done.append(step.where("chosen").select("node", *[F.col(s).alias(m) for s, m in zip(sums, measures)]))
         left = step.where("not chosen").drop("chosen")
         if left.isEmpty():

@@ -36,7 +36,7 @@ from tillcast.llm.batches import pieces
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 64
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 #: White space other than single spaces and line ends between visible characters; also an empty text.
 _ODD_SPACE = r"^$|^\s|\s$|\s\s|[\t\r\f\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
