@@ -7,11 +7,12 @@ import os
 import random
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.dictionary import dense_index
 from tillcast.operators import requests as req
-from tillcast.operators.lines import sale_lines
+from tillcast.operators.lines import clean_lines, quarantined_lines, sale_lines
 from tillcast.operators.rollup import daily_sales
 from tillcast.operators.upsert import DailySalesTable, FeatureDocumentTable
 from tillcast.sources.tables import FEATURE_DOCS, FORECAST_REQUESTS, POS_LINES, SKU_CATALOG
@@ -66,6 +67,57 @@ def test_upsert_is_idempotent_and_equals_one_build(spark, tmp_path):
     assert (row["units"], row["lines"]) == (7.5, 3)
 
 
+def test_a_load_rebuilds_only_its_months(spark, tmp_path):
+    def lines(*rows):
+        # Made-up till lines: (line, month, quantity, day of arrival).
+        at = [(i, "ST-1", "AA-1", dt.datetime(2024, m, 3, tzinfo=UTC), q, 1.0, 0.0, dt.datetime(2024, 6, day, tzinfo=UTC)) for i, m, q, day in rows]
+        return spark.createDataFrame(at, POS_LINES)
+
+    table = DailySalesTable(spark, str(tmp_path / "daily"))
+    table.apply("1", lines((1, 1, 2.0, 1), (2, 2, 3.0, 1), (3, 3, 4.0, 1)))
+    first = table.months()
+    table.apply("2", lines((4, 2, 5.0, 2), (2, 2, 9.0, 3)))  # one new line, one delivered again with another quantity
+    second = table.months()
+    assert [m for m in first if first[m] != second[m]] == ["month=2024-02-01"]
+    units = {"2024-01-03": 2.0, "2024-02-03": 8.0, "2024-03-03": 4.0}
+    assert {str(r.sale_date): r.units for r in table.read().collect()} == units
+    # Reading opens the current version of each month and nothing that was received before it.
+    files = table.read().inputFiles()
+    assert all("/table/" in f and any(f"{v}/table/{m}" in f for m, v in second.items()) for f in files)
+
+    table.compact()
+    assert len(set(table.months().values())) == 1
+    assert {str(r.sale_date): r.units for r in table.read().collect()} == units
+    table.apply("3", lines((5, 1, -1.0, 4)))
+    assert {str(r.sale_date): r.units for r in table.read().collect()} == {**units, "2024-01-03": 1.0}
+    table.apply("4", lines())
+    assert table.read().count() == 3
+
+
+def test_a_load_without_commit_record_is_not_seen(spark, tmp_path, monkeypatch):
+    table = DailySalesTable(spark, str(tmp_path / "daily"))
+    feed = _feed(spark)
+    table.apply("a", feed.where("line_id = 4"))
+
+    def killed(*_):
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as m:
+        m.setattr(DailySalesTable, "_commit", killed)
+        with pytest.raises(RuntimeError, match="killed"):
+            table.apply("b", feed)
+    assert table.read().count() == 1
+    table.apply("b", feed)
+    assert sorted(table.read().collect()) == sorted(daily_sales(sale_lines(feed)).collect())
+
+
+def test_unusable_quantities_are_quarantined(spark):
+    feed = _feed(spark).withColumn("quantity", F.expr("CASE line_id WHEN 2 THEN double('NaN') WHEN 4 THEN double('-inf') WHEN 5 THEN 1e300 ELSE quantity END"))
+    assert [(r.units, r.lines) for r in daily_sales(sale_lines(feed)).collect()] == [(2.0, 1)]
+    reasons = {r.line_id: r.reason for r in quarantined_lines(clean_lines(feed)).collect()}
+    assert reasons == {2: "unusable_quantity", 3: "missing_sku", 4: "unusable_quantity", 5: "unusable_quantity"}
+
+
 def _doc(doc_id, site, code, day, sales, updated_day):
     covariates = [0.0 if f.dataType.typeName() == "double" else 0 for f in FEATURE_DOCS.fields[5:-1]]
     return (doc_id, site, code, dt.date(2024, 1, day), sales, *covariates,

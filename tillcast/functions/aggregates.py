@@ -14,12 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCALE = 1_000_000  # millionths of a unit
+LARGEST = 1e9  # a measured value of so many units or more is an error
 
 
 def micros(c: Column | str) -> Column:
-    """The value as a whole number of millionths."""
+    """The value as a whole number of millionths; null when it is not finite or too large to be a measured one."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.round(col * F.lit(float(SCALE))).cast("long")
+    return F.when(F.abs(col) < F.lit(LARGEST), F.round(col * F.lit(float(SCALE))).cast("long"))
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -38,6 +39,5 @@ def from_micros(c: Column | str) -> Column:
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean of the non-null values, summed exactly; null when there are none."""
-    col = F.col(c) if isinstance(c, str) else c
-    return exact_sum(col) / F.count(col)
+    """Mean of the usable values, summed exactly; null when there are none."""
+    return exact_sum(c) / F.count(micros(c))

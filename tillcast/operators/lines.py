@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import micros
 from tillcast.functions.calendar import utc_date
 from tillcast.functions.text import normalize_code
 
@@ -55,8 +56,8 @@ def clean_lines(pos_lines: DataFrame) -> DataFrame:
 
 
 def is_sale_line() -> F.Column:
-    """A line counts towards sales when it has a SKU and a quantity."""
-    return F.col("sku").isNotNull() & F.col("quantity").isNotNull()
+    """A line counts towards sales when it has a SKU and a usable quantity: finite and below a billion."""
+    return F.col("sku").isNotNull() & micros("quantity").isNotNull()
 
 
 def sale_lines(pos_lines: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def quarantined_lines(clean: DataFrame) -> DataFrame:
     """Cleaned lines that cannot be counted, with the reason."""
     reason = F.when(F.col("sku").isNull(), F.lit("missing_sku")).when(
         F.col("quantity").isNull(), F.lit("missing_quantity")
-    )
+    ).when(~is_sale_line(), F.lit("unusable_quantity"))
     return clean.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 

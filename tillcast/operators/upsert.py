@@ -1,24 +1,25 @@
 """Keyed tables kept current from successive loads, without a table format.
 
-Each table keeps what it received under its root and nothing else:
-
-* ``received/load=<id>/attempt=<a>/month=<m>/`` holds every load exactly as
-  it arrived, normalised and partitioned by the calendar month of its date.
-  Every attempt at a load writes a new ``attempt`` folder, so nothing the
-  table holds is ever overwritten or removed.
-* ``read()`` builds the table from everything received, merging by key: a
-  till line counts once with its earliest delivery, a feature document key
-  keeps its latest document.
-
-Because copies of a key collapse in that merge, a load retried after a lost
-executor, a killed job or a stream restart adds only copies that change
-nothing: applying a load is idempotent. Filters on ``month`` prune the scan
-to the folders they need. A table fed for a long time gains many small
-folders; compacting them into a new table is left to the operator.
+A table is stored by calendar month, and every load writes a new version of the
+months that it touches, under ``versions/<version>``:
+
+* ``received`` holds the load as it arrived;
+* ``rows`` holds the merged rows of each touched month: what it held before and
+  the load, one row for each identity (a till line, a document key);
+* ``table`` holds the month as it is read, where that differs from ``rows``.
+
+A commit record, written last, names the version that is current for every
+month. A load therefore rebuilds only the months that it touches, a read opens
+only current files however many loads there were, and a load that was killed
+half-way leaves the table as it was. Because merging is by identity, a load
+that is repeated changes nothing. Nothing is ever overwritten or removed, so a
+reader of an older version is not disturbed. Loads of one table are applied one
+after another, not at the same time.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -30,26 +31,15 @@ from pyspark.sql import types as T
 from tillcast.functions.calendar import utc_date
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import rollup
-from tillcast.operators.lines import normalize_lines, sale_lines
-from tillcast.sources.tables import FEATURE_DOCS, FEATURE_TABLE, POS_LINES
-
+from tillcast.operators.lines import clean_lines, is_sale_line, normalize_lines
+from tillcast.operators.models import _fs
+from tillcast.sources.tables import FEATURE_DOCS, FEATURE_TABLE, FEATURE_VALUES, POS_LINES
 
 MONTH = "month"
 LOAD = "load"
 ATTEMPT = "attempt"
 
 
-def _with_partitions(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            *schema.fields,
-            T.StructField(LOAD, T.StringType()),
-            T.StructField(ATTEMPT, T.StringType()),
-            T.StructField(MONTH, T.DateType()),
-        ]
-    )
-
-
 def _missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err)
 
@@ -59,69 +49,117 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-class _LoadedTable:
+class _MonthlyTable:
+    """Versioned months with a commit record; subclasses say how rows are merged and read."""
+
     date_col: str
-    received_schema: T.StructType
+    row_schema: T.StructType
+    table_schema: T.StructType
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def received_path(self) -> str:
-        return f"{self.root}/received"
-
     def _stage(self, rows: DataFrame) -> DataFrame:
+        """A load's rows in ``row_schema``."""
+        raise NotImplementedError
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row for each identity, in ``row_schema``."""
         raise NotImplementedError
 
-    def _merge(self, received: DataFrame) -> DataFrame:
+    def _table(self, rows: DataFrame) -> DataFrame:
+        """Merged rows as they are read, in ``table_schema``."""
         raise NotImplementedError
 
+    def _date(self) -> F.Column:
+        return F.col(self.date_col)
+
+    def _folders(self, path: str) -> list[str]:
+        fs, jpath = _fs(self.spark, path)
+        return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()) if fs.exists(jpath) else []
+
+    def months(self) -> dict[str, str]:
+        """The current version of each month's folder; empty before any load."""
+        for name in reversed(self._folders(f"{self.root}/commits")):
+            fs, done = _fs(self.spark, f"{self.root}/commits/{name}/_SUCCESS")
+            if fs.exists(done):
+                return json.loads(self.spark.read.text(f"{self.root}/commits/{name}").first()["value"])[MONTH]
+        return {}
+
+    def _write(self, rows: DataFrame, path: str, date: F.Column) -> None:
+        # Whole months to a task, large ones split, so that few files are written.
+        rows.withColumn(MONTH, F.trunc(date, "month")).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+
+    def _read(self, part: str, months: dict[str, str], schema: T.StructType) -> DataFrame:
+        paths = [f"{self.root}/versions/{version}/{part}/{month}" for month, version in sorted(months.items())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _commit(self, version: str, months: dict[str, str], load_id: str) -> None:
+        record = json.dumps({LOAD: load_id, MONTH: months})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{self.root}/commits/{version}")
+
+    def _store(self, version: str, rows: DataFrame) -> None:
+        base = f"{self.root}/versions/{version}"
+        self._write(rows, f"{base}/rows", self._date())
+        written = {month: version for month in self._folders(f"{base}/rows")}
+        self._write(self._table(self._read("rows", written, self.row_schema)), f"{base}/table", F.col(self.table_date))
+
     def apply(self, load_id: str, rows: DataFrame) -> None:
-        """Record one load in a new attempt folder."""
-        staged = self._stage(rows).withColumn(MONTH, F.trunc(self.date_col, "month"))
-        path = f"{self.received_path}/{LOAD}={load_id}/{ATTEMPT}={new_attempt()}"
-        staged.sortWithinPartitions(MONTH).write.partitionBy(MONTH).parquet(path)
-
-    def received(self) -> DataFrame:
-        """Every received row with its ``load``, ``attempt`` and ``month``; empty before any load."""
-        reader = self.spark.read.schema(_with_partitions(self.received_schema))
-        try:
-            return reader.parquet(self.received_path)
-        except AnalysisException as err:
-            if not _missing(err):
-                raise
-            return self.spark.createDataFrame([], _with_partitions(self.received_schema))
+        """Merge one load into the months that it touches."""
+        version, current = new_attempt(), self.months()
+        received = f"{self.root}/versions/{version}/received"
+        self._write(self._stage(rows), received, self._date())
+        touched = self._folders(received)
+        if touched:
+            before = self._read("rows", {m: current[m] for m in touched if m in current}, self.row_schema)
+            load = self._read("received", {m: version for m in touched}, self.row_schema)
+            self._store(version, self._merge(before.unionByName(load)))
+        self._commit(version, {**current, **{m: version for m in touched}}, load_id)
+
+    def compact(self) -> None:
+        """Write all months into one new version with few files; the table stays equal."""
+        version, current = new_attempt(), self.months()
+        if current:
+            self._store(version, self._read("rows", current, self.row_schema))
+        self._commit(version, {m: version for m in current}, "compaction")
 
-    def merged(self) -> DataFrame:
-        """The table built from everything received, with its ``month``."""
-        rows = self.received().drop(LOAD, ATTEMPT, MONTH)
-        return self._merge(rows).withColumn(MONTH, F.trunc(self.date_col, "month"))
+    def read(self) -> DataFrame:
+        """The current table."""
+        months = self.months()
+        # A month whose rows all drop out of the table has no folder there.
+        held = {v: set(self._folders(f"{self.root}/versions/{v}/table")) for v in set(months.values())}
+        return self._read("table", {m: v for m, v in months.items() if m in held[v]}, self.table_schema)
 
 
-class DailySalesTable(_LoadedTable):
+class DailySalesTable(_MonthlyTable):
     """Net units and line counts per store, SKU and sale date, kept current from till loads.
 
     A line delivered in several loads counts once, with the values of its
-    earliest delivery; lines without a SKU or a quantity are not counted.
+    earliest delivery; lines without a SKU or a usable quantity are not counted.
+    A line keeps its time of sale in every delivery.
     """
 
-    date_col = "sale_date"
-    received_schema = T.StructType([*POS_LINES.fields, T.StructField("sale_date", T.DateType())])
+    row_schema = POS_LINES
+    table_date = "sale_date"
+    table_schema = T.StructType([
+        T.StructField("site_id", T.StringType()), T.StructField("sku", T.StringType()), T.StructField("sale_date", T.DateType()),
+        T.StructField("units", T.DoubleType()), T.StructField("lines", T.LongType())])
+
+    def _date(self) -> F.Column:
+        return utc_date("sold_at")
 
     def _stage(self, rows: DataFrame) -> DataFrame:
-        return normalize_lines(rows).withColumn("sale_date", utc_date("sold_at")).select(
-            *[f.name for f in POS_LINES.fields], "sale_date"
-        )
+        return normalize_lines(rows).select(POS_LINES.fieldNames())
 
-    def _merge(self, received: DataFrame) -> DataFrame:
-        return rollup.daily_sales(sale_lines(received))
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return clean_lines(rows).withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
 
-    def read(self) -> DataFrame:
-        return self.merged().select("site_id", "sku", "sale_date", "units", "lines")
+    def _table(self, rows: DataFrame) -> DataFrame:
+        return rollup.daily_sales(rows.withColumn("sale_date", utc_date("sold_at")).where(is_sale_line()))
 
 
-class FeatureDocumentTable(_LoadedTable):
+class FeatureDocumentTable(_MonthlyTable):
     """The clean daily feature table kept current from batches of exported documents.
 
     For each (site_id, code, creation_date) the document with the latest
@@ -129,8 +167,9 @@ class FeatureDocumentTable(_LoadedTable):
     Unkeyable documents are written to ``quarantine/load=<id>`` with a reason.
     """
 
-    date_col = "creation_date"
-    received_schema = FEATURE_DOCS
+    date_col = table_date = "creation_date"
+    row_schema = FEATURE_DOCS
+    table_schema = FEATURE_TABLE
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, sunday_only: bool = False):
         super().__init__(spark, root)
@@ -145,13 +184,13 @@ class FeatureDocumentTable(_LoadedTable):
         super().apply(load_id, flagged.where(F.col("reason").isNull()).drop("reason"))
 
     def _stage(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[f.name for f in FEATURE_DOCS.fields])
+        return rows.select(FEATURE_DOCS.fieldNames())
 
-    def _merge(self, received: DataFrame) -> DataFrame:
-        return docs_ops.latest_per_key(received, partition_by_series=False)
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return docs_ops.latest_per_key(rows, values=("_id", "updated_at", *FEATURE_VALUES)).select(FEATURE_DOCS.fieldNames())
 
-    def read(self) -> DataFrame:
-        return self.merged().select(FEATURE_TABLE.fieldNames())
+    def _table(self, rows: DataFrame) -> DataFrame:
+        return rows.select(FEATURE_TABLE.fieldNames())
 
     def quarantine(self) -> DataFrame:
         """Quarantined documents of every load, from the load's latest attempt; empty before any load."""

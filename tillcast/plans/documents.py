@@ -15,7 +15,7 @@ from tillcast.functions.calendar import CALENDAR_COLUMNS, week_end
 from tillcast.operators import documents as docs_ops
 from tillcast.operators import series as series_ops
 from tillcast.plans.sales import calendar_sql
-from tillcast.sources.documents import read_documents
+from tillcast.sources.documents import UNREADABLE, parse_documents, read_documents
 from tillcast.sources.tables import FEATURE_TABLE, FEATURE_VALUES, read_table
 
 CODE = docs_ops.CODE
@@ -73,6 +73,28 @@ def ingest_weekly_documents(spark: SparkSession, data_dir: str, out_dir: str | N
     return _ingest(spark, data_dir, WEEKLY, out_dir)
 
 
+def load_exports(spark: SparkSession, files: dict[str, str], codes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The clean tables of both grains from JSON Lines exports, in one table with ``grain`` (D or W).
+
+    ``files`` gives each grain's export file or folder and ``codes`` the SKU
+    catalogue. The files are parsed once, into ``documents`` under ``out_dir``.
+    Beside it, ``unreadable`` keeps the text of lines that are no document and
+    ``quarantine`` the documents without a usable key, with the reason.
+    """
+    out = out_dir or run_dir(spark, "load_exports")
+    tables = []
+    for grain in (DAILY, WEEKLY):
+        sunday_only, folder = grain.step_days == 7, f"grain={grain.code}"
+        parse_documents(spark.read.text(files[grain.code])).write.parquet(f"{out}/documents/{folder}")
+        parsed = spark.read.parquet(f"{out}/documents/{folder}")
+        parsed.where(F.col(UNREADABLE).isNotNull()).select(UNREADABLE).write.parquet(f"{out}/unreadable/{folder}")
+        docs = parsed.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+        docs_ops.quarantined_documents(docs, codes, sunday_only).write.parquet(f"{out}/quarantine/{folder}")
+        clean = docs_ops.clean_documents(docs, codes, sunday_only)
+        tables.append(clean.select(F.lit(grain.code).alias("grain"), *FEATURE_TABLE.fieldNames()))
+    return tables[0].unionByName(tables[1])
+
+
 def weekly_from_daily(clean_daily: DataFrame) -> DataFrame:
     """Sunday-dated weeks: summed sales, mean price, promotion and holiday flags, days."""
     return (

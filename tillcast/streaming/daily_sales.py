@@ -2,10 +2,9 @@
 
 Feed files are read in arrival order. Every micro-batch is applied to a
 :class:`~tillcast.operators.upsert.DailySalesTable` under its batch id: the
-batch is recorded in a new folder, and the table merges all lines received.
+months it touches are rebuilt with it, and reading the table opens only those.
 Late lines therefore still count, a line delivered again in a later batch
-counts once, and a micro-batch retried after a failure or a restart only adds
-copies that the merge collapses.
+counts once, and a micro-batch retried after a failure or a restart changes nothing.
 """
 
 from __future__ import annotations

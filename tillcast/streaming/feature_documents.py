@@ -2,8 +2,8 @@
 
 Documents arrive in ``updated_at`` order, but a correction may land in any
 batch: each micro-batch is applied to a
-:class:`~tillcast.operators.upsert.FeatureDocumentTable`, which records the
-batch in a new folder and merges every document received, so the latest
+:class:`~tillcast.operators.upsert.FeatureDocumentTable`, which merges it
+into the months that it touches, so the latest
 document of each key wins whatever batch carried it. Unkeyable documents are
 quarantined per batch.
 """
