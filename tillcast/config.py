@@ -39,12 +39,15 @@ class FeatureSpec:
     target_lags: lags of the target, in steps of the grain.
     past_cols / past_lag: covariates taken from an earlier step only.
     future_cols: known-ahead covariates taken on the forecast date itself.
+    level_cols: keys whose mean sales so far are inputs, which tells the model
+    which store or product it looks at.
     """
 
     target_lags: tuple[int, ...]
     past_cols: tuple[str, ...] = tuple(COVARIATES)
     past_lag: int = 1
     future_cols: tuple[str, ...] = tuple(COVARIATES)
+    level_cols: tuple[str, ...] = ()
 
     @property
     def max_lag(self) -> int:
@@ -54,6 +57,7 @@ class FeatureSpec:
         names = [f"sales_lag_{k}" for k in self.target_lags]
         names += [f"past_{c}" for c in self.past_cols]
         names += [f"future_{c}" for c in self.future_cols]
+        names += [f"level_{c}" for c in self.level_cols]
         return names
 
 
@@ -69,10 +73,9 @@ class TreeParams:
     12 trees of depth 5 at step 0.3 fit as well as 20 trees at step 0.2 on
     held-out daily sales while taking about a third of the time.
 
-    ``fit_partitions`` is the number of parts that the rows are fitted in. It
-    is stored with the model and does not follow the cluster, because another
-    number gives slightly other trees; raise it for tables of many millions of
-    rows.
+    The rows are fitted in parts of ``rows_per_part``, at least ``least_parts``.
+    Their number follows the table and not the cluster, because another number
+    gives slightly other trees.
     """
 
     max_iter: int = 12
@@ -81,7 +84,8 @@ class TreeParams:
     subsampling_rate: float = 1.0
     max_bins: int = 64
     seed: int = 7
-    fit_partitions: int = 32
+    rows_per_part: int = 100_000
+    least_parts: int = 8
     extra: dict = field(default_factory=dict)
 
 

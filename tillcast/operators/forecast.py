@@ -18,6 +18,9 @@ never enter the state, so they cannot leak into a forecast.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,11 +122,36 @@ def _fill(c: Column) -> Column:
     return F.coalesce(c.cast("double"), F.lit(MISSING))
 
 
+def sales_levels(train: DataFrame, key: str) -> DataFrame:
+    """Mean sales of a store or product so far, for each of its dates: ``before`` it and up to and including it (``upto``).
+
+    Sales are first summed per date, so a window never holds more rows than
+    there are days, whatever share of the series a key has.
+    """
+    days = train.groupBy(key, DATE).agg(F.sum("sales").alias("_sum"), F.count("sales").alias("_n"))
+    so_far = Window.partitionBy(key).orderBy(DATE)
+
+    def mean(frame) -> Column:
+        return F.try_divide(F.sum("_sum").over(frame), F.sum("_n").over(frame))
+
+    return days.select(key, DATE, mean(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                       mean(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"))
+
+
+def with_levels(rows: DataFrame, train: DataFrame, spec: FeatureSpec, date: str, which: str) -> DataFrame:
+    """Add ``level_<key>`` for the spec's keys as of each row's ``date``."""
+    for key in spec.level_cols:
+        level = sales_levels(train, key).select(key, F.col(DATE).alias(date), F.col(which).alias(f"level_{key}"))
+        rows = rows.join(level, [key, date], "left")
+    return rows
+
+
 def training_rows(split: DataFrame, grain: Grain, spec: FeatureSpec) -> DataFrame:
     """Supervised rows from training data only, one per training row with a known target.
 
     Target lags are by date (0 where absent), past covariates come from the
-    step ``past_lag`` earlier, future covariates from the row's own date.
+    step ``past_lag`` earlier, future covariates from the row's own date,
+    levels from dates before it.
     Rows whose longest lag would reach before the series start are skipped.
     ``features`` is a vector in the order of ``spec.feature_names()``.
     """
@@ -137,6 +165,8 @@ def training_rows(split: DataFrame, grain: Grain, spec: FeatureSpec) -> DataFram
     values = [F.col(f"sales_lag_{k}") for k in spec.target_lags]
     values += [_fill(F.col(f"_earlier.{c}")) for c in spec.past_cols]
     values += [_fill(F.col(c)) for c in spec.future_cols]
+    values += [_fill(F.col(f"level_{c}")) for c in spec.level_cols]
+    rows = with_levels(rows, train, spec, DATE, "before")
     min_days = spec.max_lag * grain.step_days
     return rows.where(F.col("sales").isNotNull() & (F.datediff(DATE, "_first") >= min_days)).select(
         *KEYS, DATE, F.col("sales").alias("label"), array_to_vector(F.array(*values)).alias("features")
@@ -171,6 +201,7 @@ def recursive_forecast(model, state: DataFrame, grain: Grain, spec: FeatureSpec,
     ``model`` reads a ``features`` vector laid out as ``spec.feature_names()``
     and writes ``prediction``. The covariate part of every step's input is
     built once; each step only adds the target lags from the growing array.
+    With ``spec.level_cols``, ``state`` has their levels (see :func:`with_levels`).
     Every ``checkpoint_every`` steps, and after the last step, the state is
     written to the reliable checkpoint folder, which cuts the lineage, keeps
     generated code small and lets callers read the result more than once.
@@ -180,9 +211,10 @@ def recursive_forecast(model, state: DataFrame, grain: Grain, spec: FeatureSpec,
     cur = state.withColumn("_ys", target_array(F.col("history"), depth)).withColumn(
         "_cov", covariate_inputs(spec, horizon)
     )
+    levels = [F.array(*[_fill(F.col(f"level_{c}")) for c in spec.level_cols])] if spec.level_cols else []
     for h in range(1, horizon + 1):
         lags = F.array(*[F.element_at("_ys", -k) for k in spec.target_lags])
-        vec = array_to_vector(F.concat(lags, F.element_at("_cov", h)))
+        vec = array_to_vector(F.concat(lags, F.element_at("_cov", h), *levels))
         scored = model.transform(cur.withColumn("features", vec))
         cur = scored.withColumn("_ys", F.concat("_ys", F.array(F.col("prediction")))).drop(
             "features", "prediction"
@@ -192,3 +224,31 @@ def recursive_forecast(model, state: DataFrame, grain: Grain, spec: FeatureSpec,
     out = forecast_dates(cur.drop("_cov"), grain, horizon)
     raw = F.element_at("_ys", F.col("step") + depth)
     return out.withColumn("raw", raw).withColumn("units", to_units(F.col("raw"))).drop("_ys")
+
+
+# ---------------------------------------------------------------------------
+# Direct forecasts: no forecast feeds another.
+
+
+def block_spec(spec: FeatureSpec, last: int) -> FeatureSpec:
+    """Inputs that are known ``last`` steps ahead: as many target lags as ``spec`` has, from ``last`` on."""
+    return replace(spec, target_lags=tuple(range(last, last + len(spec.target_lags))))
+
+
+def direct_forecast(models: dict[int, object], state: DataFrame, grain: Grain, spec: FeatureSpec) -> DataFrame:
+    """Score blocks of steps at once, each with a model of its own.
+
+    ``models`` has the model for each block's last step; it was fitted on the
+    inputs of :func:`block_spec`. All steps of a block are rows of one scoring
+    pass, so a forecast takes as many passes as there are blocks.
+    """
+    steps = forecast_dates(state, grain, max(models))
+    steps = steps.withColumn("_cov", F.element_at(covariate_inputs(spec, max(models)), F.col("step"))).drop("covariates")
+    parts, first = [], 1
+    for last in sorted(models):
+        lags = [F.coalesce(F.try_element_at("history", F.col("step") - k), F.lit(0.0)) for k in block_spec(spec, last).target_lags]
+        block = steps.where(F.col("step").between(first, last)).withColumn("features", array_to_vector(F.concat(F.array(*lags), "_cov")))
+        parts.append(models[last].transform(block).withColumnRenamed("prediction", "raw").drop("features", "_cov"))
+        first = last + 1
+    out = reduce(DataFrame.unionByName, parts)
+    return out.withColumn("units", to_units(F.col("raw")))

@@ -26,7 +26,7 @@ KEYS = list(SERIES_KEYS)
 def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParams()) -> PipelineModel:
     """Fit a GBT on supervised rows (``label`` and a ``features`` vector laid out by ``spec``).
 
-    The rows are hash-partitioned into ``params.fit_partitions`` partitions
+    The rows are hash-partitioned into a number of parts that follows theirs
     and sorted inside them, so the same input and settings give the same model
     on any cluster.
     """
@@ -42,7 +42,8 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParam
         seed=params.seed,
         **params.extra,
     )
-    ordered = rows.repartition(params.fit_partitions, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
+    parts = max(params.least_parts, -(-rows.count() // params.rows_per_part))
+    ordered = rows.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
     # Tree fitting passes over the rows many times (metadata, split candidates,
     # one pass per tree level); keep them instead of recomputing the features.
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
@@ -121,6 +122,7 @@ class ModelStore:
             past_cols=tuple(s["past_cols"]),
             past_lag=int(s["past_lag"]),
             future_cols=tuple(s["future_cols"]),
+            level_cols=tuple(s["level_cols"]),
         )
         if spec.feature_names() != doc["features"]:
             raise ValueError(f"stored feature list of grain {grain} does not match its spec")

@@ -207,7 +207,7 @@ def recursive_forecast_fixed_model(spark: SparkSession, data_dir: str, rule: dic
 # Learned models.
 
 
-MODEL_FORMAT = 3  # bump when the stored model layout or its inputs change
+MODEL_FORMAT = 4  # bump when the stored model layout or its inputs change
 
 
 def _table_signature(spark: SparkSession, data_dir: str, names) -> list:
