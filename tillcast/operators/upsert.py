@@ -152,6 +152,11 @@ class DailySalesTable(_MonthlyTable):
     def _stage(self, rows: DataFrame) -> DataFrame:
         return normalize_lines(rows).select(POS_LINES.fieldNames())
 
+    def lines(self, months: list[str]) -> DataFrame:
+        """The merged till lines sold in these months, each given by its first day."""
+        current = self.months()
+        return self._read("rows", {m: current[m] for m in (f"{MONTH}={day}" for day in months) if m in current}, POS_LINES)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         return clean_lines(rows).withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
 

@@ -108,6 +108,15 @@ def series_answers(spark: SparkSession, data_dir: str, valid: DataFrame, horizon
     return parts[0].unionByName(parts[1])
 
 
+def stored_answers(spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every series' answer in one row, written as a table: grain, store, SKU code and ``data`` (history, then forecast)."""
+    keys = req.series_keys(_clean_tables(spark, data_dir)).withColumnRenamed("grain", "frequency")
+    answers = series_answers(spark, data_dir, keys, {g.code: g.horizon for g in GRAINS.values()}, store_dir)
+    path = out_dir or run_dir(spark, "stored_answers")
+    nest_timeline(answers, ["grain", *KEYS]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _answered(spark: SparkSession, data_dir: str, horizons: dict[str, int], store_dir: str | None,
               rejects_dir: str | None, job: str) -> tuple[DataFrame, DataFrame]:
     # Written once: the rejects, both grains and the final join all read it.

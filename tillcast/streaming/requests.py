@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import requests as req
 from tillcast.sources.tables import FORECAST_REQUESTS
+from tillcast.streaming.state import state_on_disk
 
 STATUS_SCHEMA = "request_id bigint, status string"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_status_query(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
                          catalog: DataFrame, series_keys: DataFrame, files_per_batch: int = 1):
     """Start the stream; returns the ``StreamingQuery``."""
-    spark.conf.set(STATE_STORE, ROCKSDB)
     feed = (
         spark.readStream.schema(FORECAST_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -33,15 +31,16 @@ def request_status_query(spark: SparkSession, feed_dir: str, out_dir: str, check
     )
     fresh = feed.dropDuplicates(["request_id"])
     checked = req.validate(req.normalized_requests(fresh), catalog, series_keys)
-    return (
-        checked.select("request_id", "status")
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            checked.select("request_id", "status")
+            .writeStream.format("parquet")
+            .option("path", out_dir)
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_request_status_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str,
