@@ -34,7 +34,7 @@ def test_training_report_and_reload_match_their_sql(spark, sf0001, store):
 
 
 def test_fit_does_not_follow_the_number_of_cores():
-    assert TreeParams().fit_partitions == 32
+    assert [models.fit_parts(n, TreeParams()) for n in (0, 10, 800_000, 800_001, 10**9)] == [8, 8, 8, 9, 10_000]
     assert "defaultParallelism" not in inspect.getsource(models.fit_model)
 
 

@@ -14,8 +14,10 @@ from tillcast.operators.dictionary import dense_index
 from tillcast.operators import requests as req
 from tillcast.operators.lines import clean_lines, quarantined_lines, sale_lines
 from tillcast.operators.rollup import daily_sales
+from tillcast.operators.refresh import DailyFeatureTable
 from tillcast.operators.upsert import DailySalesTable, FeatureDocumentTable
 from tillcast.sources.tables import FEATURE_DOCS, FORECAST_REQUESTS, POS_LINES, SKU_CATALOG
+from tillcast.streaming.answers import run_answer_stream
 from tillcast.streaming.daily_sales import run_daily_sales_stream
 from tillcast.streaming.requests import run_request_status_stream
 
@@ -201,3 +203,41 @@ def test_request_stream_counts_each_request_once(spark, tmp_path):
     assert len(rows) == len(EXPECTED)
     assert {r["request_id"]: r["status"] for r in rows} == EXPECTED
     assert os.path.isdir(str(tmp_path / "out" / "_spark_metadata"))
+
+
+def test_answer_stream_answers_each_request_once(spark, tmp_path):
+    feed_dir, out, ckpt = (str(tmp_path / x) for x in ("feed", "out", "ckpt"))
+    stored = spark.createDataFrame([("D", "ST-1", 0, [("2024-01-01", 3.0, 1), ("2024-01-02", None, 0)])],
+                                   "grain string, site_id string, product_item_sku_id_encoded long, data array<struct<date: string, sales: double, flag: int>>")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _requests(spark).where("request_id < 5").coalesce(1).write.parquet(feed_dir)
+    assert run_answer_stream(spark, feed_dir, out, ckpt, _catalog(spark), stored).count() == 4
+    _requests(spark).coalesce(1).write.mode("append").parquet(feed_dir)  # all again, with new ones
+    rows = {r.request_id: r for r in run_answer_stream(spark, feed_dir, out, ckpt, _catalog(spark), stored).collect()}
+    assert spark.read.parquet(out).count() == len(rows) == 7
+    assert [k for k, r in rows.items() if r.answered] == [1]
+    assert [tuple(p) for p in rows[1].data] == [("2024-01-01", 3.0, 1), ("2024-01-02", None, 0)]
+    assert all(r.data is None for k, r in rows.items() if k != 1)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_refreshed_features_equal_a_full_rebuild(spark, tmp_path):
+    # Made-up till lines of two products over 60 days, a few of them late, re-delivered or without a price.
+    rng = random.Random(9)
+    start = dt.datetime(2024, 1, 1, 10, tzinfo=UTC)
+    rows = [(i, "ST-1", rng.choice(["AA-1", "BB-2"]), start + dt.timedelta(rng.randint(0, 59)), float(rng.randint(-1, 5)),
+             rng.choice([None, 1.0, 2.5]), 0.0, dt.datetime(2024, 4, 1, tzinfo=UTC)) for i in range(90)]
+    feed = spark.createDataFrame(rows, POS_LINES)
+    late = feed.where("line_id IN (5, 50)")
+    table = DailyFeatureTable(spark, str(tmp_path / "stepwise"))
+    table.apply("1", feed.where("line_id NOT IN (5, 50)"))
+    refreshed = table.apply("2", late.unionByName(feed.where("line_id = 7"))).persist()
+    whole = DailyFeatureTable(spark, str(tmp_path / "whole")).apply("1", feed)
+    assert sorted(map(str, refreshed.drop("change").collect())) == sorted(map(str, whole.drop("change").collect()))
+    changes = {r.change for r in refreshed.collect()}
+    assert "same" in changes and changes & {"new", "changed"}
+    # A row before the first late sale of its product is never touched.
+    first = late.groupBy("sku").agg(F.min(F.to_date("sold_at")).alias("first"))
+    assert refreshed.join(first, "sku").where("sale_date < first AND change != 'same'").isEmpty()
+    # The same load again moves nothing.
+    assert table.apply("2", late).where("change != 'same'").isEmpty()

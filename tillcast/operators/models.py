@@ -23,6 +23,11 @@ from tillcast.config import SERIES_KEYS, FeatureSpec, TreeParams
 KEYS = list(SERIES_KEYS)
 
 
+def fit_parts(rows: int, params: TreeParams) -> int:
+    """How many parts so many rows are fitted in, on any cluster."""
+    return max(params.least_parts, -(-rows // params.rows_per_part))
+
+
 def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParams()) -> PipelineModel:
     """Fit a GBT on supervised rows (``label`` and a ``features`` vector laid out by ``spec``).
 
@@ -42,8 +47,7 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, params: TreeParams = TreeParam
         seed=params.seed,
         **params.extra,
     )
-    parts = max(params.least_parts, -(-rows.count() // params.rows_per_part))
-    ordered = rows.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, "creation_date")
+    ordered = rows.repartition(fit_parts(rows.count(), params), *KEYS).sortWithinPartitions(*KEYS, "creation_date")
     # Tree fitting passes over the rows many times (metadata, split candidates,
     # one pass per tree level); keep them instead of recomputing the features.
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
