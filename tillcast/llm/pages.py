@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +41,15 @@ place words links words_before links_before words_after links_after main
 1 7 0.5 40 0 33 0 1
 1 1 0 0 0 0 0 1
 1 2 0 6 0 1 0 1
+1 9 0 4 1 50 0 1
+1 15 0 6 1 30 0 1
+1 3 0 5 1 45 0 1
+1 12 0 3 1 6 0 1
+1 6 0 4 1 0 0 1
+1 2 0 2 1 8 0 1
+1 4 1 30 0 9 0 1
+1 5 1 2 0 40 0 1
+1 6 1 12 0 3 0 1
 1 5 1 6 1 4 1 0
 1 4 1 5 1 7 1 0
 1 7 1 4 1 0 0 0
@@ -89,8 +101,12 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark noscript picture q ruby "
     "rt s samp select small source span strike strong sub sup svg template time tt u var wbr".split())
 _CONTAINERS = frozenset(
-    "div section article main nav header footer aside form ul ol dl table body dialog details fieldset".split())
-_FURNITURE_TAGS = frozenset("nav footer aside form dialog".split())
+    "div section article main nav header footer aside form ul ol dl table dialog details fieldset".split())
+_FURNITURE_TAGS = frozenset("nav footer aside dialog".split())
+_DISCUSSION_NAMES = frozenset("comment comments related".split())
+_LAYOUT = re.compile(r"(?:has|no|with|without|hide|show)[-_]")
+_PARTS = re.compile(r"<(?:article|main|nav|header|footer|h1)[\s/>]", re.I)
+_FORM_END = re.compile(r"</form", re.I)
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar "
@@ -106,14 +122,38 @@ class Block:
     place: int
 
 
+def _names(inside: str) -> set[str]:
+    """The words in an element's names. Names like has-sidebar or no-comments tell of the page's layout, not of the element."""
+    found = " ".join("".join(x) for x in _NAMED.findall(inside)).lower().split()
+    return {x for name in found if not _LAYOUT.match(name) for x in re.split(r"[^a-z]+", name)}
+
+
 def _place(name: str, inside: str, around: int) -> int:
-    """Where a container stands, from its tag and names and from what surrounds it."""
-    if around < 0 or name in _FURNITURE_TAGS or name == "header" and around == 0:
+    """Where a container stands, from its tag and names and from what surrounds it.
+
+    An article or main element is one also within a form or a part that only its
+    names call furniture, but not within reader comments and the like (-2).
+    """
+    names = _names(inside)
+    if around == -2 or name in _FURNITURE_TAGS or names & _DISCUSSION_NAMES:
+        return -2
+    if name in ("article", "main") and not names & _FURNITURE_NAMES:
+        return 1
+    if around < 0 or name == "form" or name == "header" and around == 0 or names & _FURNITURE_NAMES:
         return -1
-    names = {x for found in _NAMED.findall(inside) for x in re.split(r"[^a-z]+", "".join(found).lower())}
-    if names & _FURNITURE_NAMES:
-        return -1
-    return 1 if around > 0 or name in ("article", "main") or names & _ARTICLE_NAMES else 0
+    return 1 if around > 0 or names & _ARTICLE_NAMES else 0
+
+
+def _page_wide(page: str) -> Callable[[int], bool]:
+    """Tells whether the form whose start tag ends at a place holds parts of the page's layout, and so is no form to fill in."""
+    parts = [m.start() for m in _PARTS.finditer(page)]
+    ends = [m.start() for m in _FORM_END.finditer(page)]
+
+    def holds_parts(at: int) -> bool:
+        part, end = bisect_left(parts, at), bisect_left(ends, at)
+        return part < len(parts) and (end == len(ends) or parts[part] < ends[end])
+
+    return holds_parts
 
 
 def blocks(page: str) -> list[Block]:
@@ -122,6 +162,8 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     link_parts: list[str] = []
     open_tags: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    page_wide = _page_wide(page)
     linked = False
     at = 0
 
@@ -157,10 +199,16 @@ def blocks(page: str) -> list[Block]:
             linked = False
             if name in _CONTAINERS:
                 if not ends:
-                    open_tags.append((name, _place(name, tag["inside"] or "", open_tags[-1][1] if open_tags else 0)))
-                elif any(name == x for x, _ in open_tags):
-                    while open_tags.pop()[0] != name:
-                        pass
+                    around = open_tags[-1][1] if open_tags else 0
+                    layout = name == "form" and page_wide(at)
+                    open_tags.append((name, around if layout else _place(name, tag["inside"] or "", around)))
+                    opened[name] += 1
+                elif opened[name]:
+                    while opened[name]:
+                        last = open_tags.pop()[0]
+                        opened[last] -= 1
+                        if last == name:
+                            break
     add(page[at:])
     close()
     return out
@@ -170,7 +218,7 @@ def describe(found: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` for each block."""
     size = np.array([(b.words, b.links) for b in found], float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), size, np.zeros((1, 2))])
-    return np.hstack([np.array([[b.place] for b in found], float).reshape(-1, 1), size, around[:-2], around[2:]])
+    return np.hstack([np.array([[max(b.place, -1)] for b in found], float).reshape(-1, 1), size, around[:-2], around[2:]])
 
 
 @dataclass
