@@ -311,25 +311,31 @@ def test_pieces_round_trip(spark, tokenizers, most):
     rng = random.Random(10)
     texts = [*ODD_TEXTS[:-1], *(_text(rng, x, 50) for x in ("en", "de") * 10), " two  spaces \n", "日本語 \U0001f600 ok\ttab"]
     model = f"{tokenizers}/piece_bpe_32k.model"
-    encoded = sentence_pieces.encode(_docs(spark, texts), model, words_per_task=most)
+    encoded = sentence_pieces.encode(_docs(spark, texts), model, runs_per_task=most)
     rows = sentence_pieces.decode(encoded.withColumnRenamed("text", "was"), model).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [t or "" for t in texts]
 
 
 def test_best_segmentation_against_all_segmentations(spark, tokenizers):
-    table, content, _ = sentence_pieces.piece_table(spark, f"{tokenizers}/piece_bpe_32k.model")
+    model = f"{tokenizers}/piece_bpe_32k.model"
+    table, content, _ = sentence_pieces.piece_table(spark, model)
     scores = {r.piece: r.score for r in table.collect()}
 
-    def best(word):
-        if not word:
-            return 0.0
-        return max(scores[word[:k]] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in scores)
+    def best(text):
+        """The best score of each beginning of a text, over all its segmentations."""
+        found = [0.0]
+        for end in range(1, len(text) + 1):
+            found.append(max(found[k] + scores[text[k:end]] for k in range(end) if text[k:end] in scores))
+        return found[-1]
 
-    vocabulary = ["▁thering", "▁a", "▁", "▁versch", "ein"]
-    for word in vocabulary:
-        ids = sentence_pieces.segment(spark.createDataFrame([(word,)], "word string"), table).first().ids
-        found = [content[i].decode() for i in ids]
-        assert "".join(found) == word and abs(sum(scores[p] for p in found) - best(word)) < 1e-9
+    rng = random.Random(11)
+    long_word = "".join(rng.choices("a the ing ion ent sch over q zz".split(), k=90))[:200]
+    texts = ["thering", "a", "a  b", "versch ein", "(1999)--end", _text(rng, count=30), long_word]
+    assert len(long_word) == 200
+    for row in sentence_pieces.encode(_docs(spark, texts), model).collect():
+        found = [content[i].decode() for i in row.piece_ids]
+        marked = "▁" + row.text.replace(" ", "▁")
+        assert "".join(found) == marked and abs(sum(scores[p] for p in found) - best(marked)) < 1e-9
 
 
 PAGE = """<!doctype html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>

@@ -1,12 +1,13 @@
 """Encode texts into SentencePiece ids and decode them, with the best segmentation found as a relational query.
 
-A text is cut into words: a word begins with the space before it (the text
-itself counts as having one), line ends stand alone, and a word of over
-``LONGEST_WORD`` characters is cut into parts of that length. Every distinct
-word of the corpus is segmented once: its substrings are joined with the piece
-table, the pieces that match are the edges of a lattice, and a fold over a
-word's edges keeps the best path to each character (Viterbi). Characters
-without a piece become their UTF-8 bytes.
+A text, with a mark for each space and one before it, is cut into runs wherever
+no piece of the table holds the two characters beside the cut. As no piece
+crosses a cut, the best segmentation of a text is that of its runs. Every
+distinct run of the corpus is segmented once: its substrings are joined with the
+piece table, the pieces that match are the edges of a lattice, and a fold over a
+run's edges keeps the best path to each character (Viterbi). Characters without
+a piece become their UTF-8 bytes. Only a run of over ``LONGEST_RUN`` characters
+is also cut there, which bounds the work on one run.
 
 A file of merge ranks has no probabilities; its pieces then get those that
 Zipf's law gives their ranks. So ids follow the best total probability, not the
@@ -18,25 +19,26 @@ encoded as an empty one.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.fs
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillcast.config import run_dir
-from tillcast.llm.batches import add_columns
+from tillcast.llm import words as w
+from tillcast.llm.batches import add_columns, pieces
 
 SPACE = "▁"
-LONGEST_WORD = 48
-WORDS_PER_TASK = 8_000_000
-_REMEMBERED = 150_000
+LONGEST_RUN = 1024
+RUNS_PER_TASK = 8_000_000
+_REMEMBERED = 1_000_000
+#: Odd factors that tell the places of a run's characters apart in its hash.
+_PLACES = w.mix(np.arange(1, LONGEST_RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[bytes], int]:
@@ -57,45 +59,95 @@ def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[b
     return spark.createDataFrame(rows, "piece string, id int, score double"), content, raw[0]
 
 
-def words(text: str) -> list[str]:
-    """The words of a text; joined, they are the text with marks for spaces and one before it."""
-    if not text:
-        return []
-    return [x for x in (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ") if x]
-
-
-def _short(word: str) -> list[str]:
-    return [word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
-
-
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: set[str] = set()
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            found.update(words(text or ""))
-            if len(found) > 200_000:
-                yield pa.RecordBatch.from_arrays([pa.array([y for x in found for y in _short(x)])], ["word"])
-                found = set()
-    yield pa.RecordBatch.from_arrays([pa.array([y for x in found for y in _short(x)], pa.string())], ["word"])
-
-
-def segment(vocabulary: DataFrame, table: DataFrame) -> DataFrame:
-    """The best pieces of each distinct ``word``: ``key``, its hash, and ``ids``.
-
-    A character without a piece is given as its negative code point. Words are
-    dealt out by their key once, so the edges of a word are made and gathered
-    in the same task.
+class Cutter:
+    """Cuts texts into runs that no piece crosses."""
+
+    def __init__(self, content: list[bytes]):
+        texts = [t for t in (c.decode("utf-8", "ignore") for c in content) if len(t) > 1]
+        pairs = sorted({t[i:i + 2] for t in texts for i in range(len(t) - 1)})
+        letters = sorted(set("".join(pairs)))
+        self.kinds = np.zeros(ord(letters[-1]) + 2 if letters else 1, np.uint16)
+        self.kinds[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for a, b in pairs:
+            self.joined[self.kinds[ord(a)], self.kinds[ord(b)]] = True
+
+    def cut(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The characters of all texts, where each run starts (and the last ends), the runs' hashes, and each text's first run."""
+        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
+        bounds = np.append(0, np.cumsum([len(t) for t in marked], dtype=np.int64))
+        if not len(letters):
+            return letters, np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
+        kinds = self.kinds[np.minimum(letters, len(self.kinds) - 1)]
+        apart = np.ones(len(letters) + 1, bool)
+        apart[1:-1] = ~self.joined[kinds[:-1], kinds[1:]]
+        apart[bounds] = True
+        starts = np.flatnonzero(apart)
+        for k in np.flatnonzero(np.diff(starts) > LONGEST_RUN):
+            apart[starts[k]:starts[k + 1]:LONGEST_RUN] = True
+        starts = np.flatnonzero(apart)
+        sizes = np.diff(starts)
+        places = np.arange(len(letters)) - np.repeat(starts[:-1], sizes)
+        hashes = w.mix(np.add.reduceat(w.mix(letters.astype(np.uint64)) * _PLACES[places], starts[:-1]))
+        return letters, starts, hashes.view(np.int64), np.searchsorted(starts, bounds)
+
+
+def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all members of slices, one slice after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def distinct_runs(docs: DataFrame, text: str, cutter: Cutter) -> DataFrame:
+    """The distinct runs of all texts: ``key``, the hash, and ``run``."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in (part for whole in batches for part in pieces(whole, 0, 1 << 21)):
+            letters, starts, hashes, _ = cutter.cut(batch.column(0).to_pylist())
+            keys, first = np.unique(hashes, return_index=True)
+            if len(seen):
+                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
+                keys, first = keys[new], first[new]
+            sizes = starts[first + 1] - starts[first]
+            ends = np.cumsum(sizes)
+            found = np.insert(letters[_gather(starts[first], sizes)], ends[:-1], ord(" ")).tobytes().decode("utf-32-le")
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found.split(" ") if len(keys) else [], pa.string())], ["key", "run"])
+            seen = np.sort(np.concatenate([seen, keys]), kind="stable") if len(seen) < _REMEMBERED else keys
+
+    return docs.select(text).mapInArrow(compute, "key long, run string").dropDuplicates(["key"])
+
+
+def _utf8(letter: Column) -> Column:
+    """The UTF-8 bytes of a code point."""
+    def tail(bits: int) -> Column:
+        return F.shiftright(letter, bits) % 64 + 128
+
+    return (F.when(letter < 0x80, F.array(letter))
+            .when(letter < 0x800, F.array(F.shiftright(letter, 6) + 0xC0, tail(0)))
+            .when(letter < 0x10000, F.array(F.shiftright(letter, 12) + 0xE0, tail(6), tail(0)))
+            .otherwise(F.array(F.shiftright(letter, 18) + 0xF0, tail(12), tail(6), tail(0))))
+
+
+def segment(runs: DataFrame, table: DataFrame, first_byte: int) -> DataFrame:
+    """The best pieces of each ``run``: its ``key`` and ``ids``.
+
+    Only substrings as long as some piece that begins with the same three
+    characters are looked up. Where ``runs`` are dealt out by their key, the
+    edges of a run are made and gathered in the same task.
     """
-    vocabulary = vocabulary.select(F.xxhash64("word").alias("key"), "word").dropDuplicates(["key"])
-    longest = table.agg(F.max(F.length("piece"))).first()[0]
-    size = F.length("word")
-    parts = (vocabulary.select("key", "word", F.explode(F.sequence(F.lit(1), size)).alias("start"))
-             .select("key", "start", F.explode(F.transform(
-                 F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1)),
-                 lambda n: F.substring("word", F.col("start"), n))).alias("piece")))
-    edges = (parts.join(F.broadcast(table), "piece", "left").where(F.col("id").isNotNull() | (F.length("piece") == 1))
+    longer = (table.where(F.length("piece") > 2).groupBy(F.substring("piece", 1, 3).alias("opening"))
+              .agg(F.collect_set(F.length("piece")).alias("sizes")))
+    parts = (runs.select("key", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
+             .withColumn("opening", F.substring("run", F.col("start"), F.lit(3)))
+             .join(F.broadcast(longer), "opening", "left")
+             .select("key", "run", "start", F.explode(F.concat(
+                 F.array(F.lit(1), F.lit(2)), F.coalesce("sizes", F.array().cast("array<int>")))).alias("size"))
+             .where(F.col("start") + F.col("size") <= F.length("run") + 1)
+             .select("key", "start", "size", F.substring("run", F.col("start"), F.col("size")).alias("piece")))
+    edges = (parts.join(F.broadcast(table), "piece", "left").where(F.col("id").isNotNull() | (F.col("size") == 1))
              .select("key", F.struct(
-                 (F.col("start") - 1 + F.length("piece")).alias("end"), (F.col("start") - 1).alias("start"),
+                 (F.col("start") - 1 + F.col("size")).alias("end"), (F.col("start") - 1).alias("start"),
                  F.coalesce("score", F.lit(-40.0)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id")).alias("edge")))
 
     def better(paths, edge):
@@ -107,85 +159,77 @@ def segment(vocabulary: DataFrame, table: DataFrame) -> DataFrame:
                 .otherwise(paths))
 
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges")).select(
+    best = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges")).select(
         "key", F.aggregate("edges", start, better, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
+    spelled = F.flatten(F.transform("ids", lambda x: F.when(x >= 0, F.array(x)).otherwise(
+        F.transform(_utf8(-x), lambda byte: byte + first_byte))))
+    return best.withColumn("ids", F.when(F.exists("ids", lambda x: x < 0), spelled).otherwise(F.col("ids")))
 
 
 class Dictionary:
-    """The ids of every word of the corpus, in a few arrays, and of lately met words at hand."""
+    """The ids of every run of the corpus, in a few arrays."""
 
-    def __init__(self, folder: str, first_byte: int):
+    def __init__(self, folder: str):
+        folder = folder.replace("s3a://", "s3://", 1)
         system, path = pa.fs.FileSystem.from_uri(folder) if ":/" in folder else (pa.fs.LocalFileSystem(), folder)
-        keys, sizes, ids = [], [], []
-        for batch in ds.dataset(path, format="parquet", filesystem=system).to_batches(columns=["key", "ids"]):
-            found = batch.column(1)
-            keys.append(batch.column(0).to_numpy())
-            sizes.append(found.value_lengths().to_numpy())
-            ids.append(found.flatten().to_numpy().astype(np.int32))
-        self.keys, sizes, self.ids = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, sizes, ids))
-        self.starts = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.uint32)
-        order = np.argsort(self.keys)
-        self.keys, self.order = self.keys[order], order.astype(np.uint32)
-        self.first_byte = first_byte
-        self.known: dict[str, bytes] = {}
-
-    def _find(self, word: str) -> bytes:
-        if len(word) > LONGEST_WORD:
-            return b"".join(map(self._find, _short(word)))
-        key = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
-        row = self.order[np.searchsorted(self.keys, key - (1 << 64) if key >> 63 else key)]
-        ids = self.ids[self.starts[row]:self.starts[row + 1]]
-        if ids.min() < 0:
-            ids = [y for x in ids.tolist() for y in ([x] if x >= 0 else [self.first_byte + b for b in chr(-x).encode()])]
-        return np.asarray(ids, np.int32).tobytes()
-
-    def encode(self, texts: list[str | None]) -> pa.Array:
-        cut = [words(text or "") for text in texts]
-        for word in set(itertools.chain.from_iterable(cut)).difference(self.known):
-            self.known[word] = self._find(word)
-        ids = [b"".join(map(self.known.__getitem__, x)) for x in cut]
-        if len(self.known) > _REMEMBERED:  # the words met first are the frequent ones
-            self.known = dict(itertools.islice(self.known.items(), _REMEMBERED // 3))
-        bounds = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        keys, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for batch in ds.dataset(path, format="parquet", filesystem=system).to_batches(
+                columns=["key", "ids"], use_threads=False, batch_readahead=0, fragment_readahead=0):
+            keys.append(batch.column(0).to_numpy().copy())
+            sizes.append(batch.column(1).value_lengths().to_numpy().astype(np.int32))
+            ids.append(batch.column(1).flatten().to_numpy().astype(np.int32))
+        self.ids, keys, sizes = np.concatenate(ids), np.concatenate(keys), np.concatenate(sizes)
+        del ids
+        order = np.argsort(keys)
+        self.keys, self.sizes = keys[order], sizes[order]
+        self.starts = (np.cumsum(sizes, dtype=np.int64) - sizes)[order]
+
+    def encode(self, texts: list[str | None], cutter: Cutter) -> pa.Array:
+        *_, hashes, firsts = cutter.cut(texts)
+        keys, which = np.unique(hashes, return_inverse=True)
+        rows = np.searchsorted(self.keys, keys)[which]
+        sizes = self.sizes[rows]
+        bounds = np.append(0, np.cumsum(sizes))[firsts].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.ids[_gather(self.starts[rows], sizes)]))
 
 
 @functools.lru_cache(maxsize=1)
-def _dictionary(folder: str, first_byte: int) -> Dictionary:
+def _dictionary(folder: str) -> Dictionary:
     """One dictionary for all tasks that a Python worker runs."""
-    return Dictionary(folder, first_byte)
+    return Dictionary(folder)
+
 
+def _joined(docs: DataFrame, segmented: DataFrame, text: str, ids: str, cutter: Cutter) -> DataFrame:
+    """Ids by a join of every run with its pieces, for any number of distinct runs."""
+    def keys(batch: pa.RecordBatch) -> list:
+        *_, hashes, firsts = cutter.cut(batch.column("text").to_pylist())
+        return [pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(hashes))]
 
-def _joined(docs: DataFrame, segmented: DataFrame, text: str, ids: str, first_byte: int) -> DataFrame:
-    """Ids by a join of every word with its pieces, for a vocabulary of any size."""
     rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    cut = add_columns(rows.select("_row", F.col(text).alias("text")), "words array<string>", lambda batch: [
-        [[y for x in words(t or "") for y in _short(x)] for t in batch.column("text").to_pylist()]]).drop("text")
-    raw = F.udf(lambda found: [y for x in found for y in ([x] if x >= 0 else [first_byte + b for b in chr(-x).encode()])], "array<int>")
-    found = (cut.select("_row", F.posexplode("words").alias("place", "word")).withColumn("key", F.xxhash64("word"))
+    cut = add_columns(rows.select("_row", F.col(text).alias("text")), "keys array<long>", keys, "text").drop("text")
+    found = (cut.select("_row", F.posexplode("keys").alias("place", "key"))
              .join(segmented, "key").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found"))
-             .select("_row", F.flatten("found.ids").alias(ids))
-             .withColumn(ids, F.when(F.exists(ids, lambda x: x < 0), raw(ids)).otherwise(F.col(ids))))
+             .select("_row", F.flatten("found.ids").alias(ids)))
     return rows.join(found, "_row", "left").withColumn(ids, F.coalesce(ids, F.array().cast("array<int>"))).drop("_row")
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids",
-           words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+           runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
     """``docs`` with the piece ids of each text.
 
-    Up to ``words_per_task`` distinct words, every task looks them up in its
-    own memory; beyond that, texts and words are joined.
+    Up to ``runs_per_task`` distinct runs, every task looks them up in its own
+    memory; beyond that, texts and runs are joined.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "sentence-pieces")
-    table, _, first_byte = piece_table(spark, model_file)
-    vocabulary = docs.select(text).mapInArrow(_distinct, "word string")
-    segment(vocabulary, table).write.parquet(folder)
+    table, content, first_byte = piece_table(spark, model_file)
+    cutter = Cutter(content)
+    segment(distinct_runs(docs, text, cutter), table, first_byte).write.parquet(folder)
     segmented = spark.read.parquet(folder)
-    if segmented.count() > words_per_task:
-        return _joined(docs.drop(ids), segmented, text, ids, first_byte)
+    if segmented.count() > runs_per_task:
+        return _joined(docs.drop(ids), segmented, text, ids, cutter)
 
     def compute(batch: pa.RecordBatch) -> list:
-        return [_dictionary(folder, first_byte).encode(batch.column(text).to_pylist())]
+        return [_dictionary(folder).encode(batch.column(text).to_pylist(), cutter)]
 
     return add_columns(docs, f"{ids} array<int>", compute, text)
 
