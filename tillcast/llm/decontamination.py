@@ -1,18 +1,24 @@
 """Find benchmark items in documents, also when some of their words were changed.
 
-Items and texts are compared as sequences of lower-cased words. An item in
-which at most k words may be edited is cut into k + 1 parts, so that at least
-one of them stands unchanged in every text that holds the item. Texts are
-searched for the first words of all parts, and the item is compared with the
-surroundings of each hit by exact edit distance. No item within the limit is
-missed, wherever its edits are. Items too short for an edit have a single part
-and are found word by word.
-
-Null and empty texts have no leaks.
+Items and texts are compared as sequences of lower-cased words. From every word
+of both, a random walk reads on (the CGK embedding): at each step it notes the
+word it stands on, and that word and the step decide whether it moves to the
+next. Walks that begin in an unchanged part of an item note the same words in
+the item and in the text, and walks that were parted by an edit can meet again,
+so few edits become few differing notes. A hash of some of the notes, drawn
+anew in each round, brings item and text together, and the item is then compared
+with the surroundings by exact edit distance.
+
+The number of steps follows from the words that surely stand unchanged side by
+side in an item with as many edits as allowed, and the number of rounds from the
+``recall`` wanted for the worst such placing of the edits. Items too short for an
+edit are found word by word, without a miss. An item that repeats under several
+ids is found under each of them. Null and empty texts have no leaks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,25 +30,24 @@ from pyspark.sql import functions as F
 from tillcast.llm import words as w
 from tillcast.llm.batches import add_columns, pieces
 
-RUN_WORDS = 16  # a part is looked up by so many of its words at most
-ITEMS_PER_PASS = 50_000
+MOST_STEPS = 10
+ITEMS_PER_PASS = 20_000
 
 
 @dataclass
-class Runs:
-    """The runs of ``length`` words that items are looked up by: sorted hashes, and the item and place of each.
+class Lookup:
+    """Sorted hashes, with the item and the place in it that each comes from.
 
     ``seen`` says which leading bits the hashes have.
     """
 
-    length: int
     keys: np.ndarray
     items: np.ndarray
     places: np.ndarray
     seen: np.ndarray
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where ``hashes`` has one of the runs, with the item and the run's place in it."""
+        """Where ``hashes`` has one of the keys, with the item and the place in it."""
         at = np.flatnonzero(self.seen[_cells(hashes, len(self.seen))])
         low, high = (np.searchsorted(self.keys, hashes[at], side) for side in ("left", "right"))
         count = high - low
@@ -50,42 +55,95 @@ class Runs:
         return np.repeat(at, count), self.items[found], self.places[found]
 
 
+@dataclass
+class Index:
+    """What items are looked up by: whole short items by their length, and walks by round and number of steps."""
+
+    whole: dict[int, Lookup]
+    walks: dict[int, dict[int, Lookup]]
+
+
 def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes >> np.uint64(65 - size.bit_length())
 
 
-def _run_hashes(words: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
-    """For each of the ascending lengths, one hash for each run of so many words."""
-    out, done = np.zeros(len(words) + 1, np.uint64), 0
-    for length in lengths:
-        for k in range(done, length):
-            out = out[:max(0, len(words) - k)] * np.uint64(0xD1342543DE82EF95) + words[k:]
-        done = length
-        yield w.mix(out)
+def _lookup(keys: np.ndarray, items: np.ndarray, places: np.ndarray) -> Lookup:
+    order = np.argsort(keys, kind="stable")
+    seen = np.zeros(1 << min(22, max(12, (16 * len(keys)).bit_length())), bool)
+    seen[_cells(keys, len(seen))] = True
+    return Lookup(keys[order], items[order].astype(np.int32), places[order].astype(np.int32), seen)
 
 
 def most_edits(item: np.ndarray, edit_share: float) -> int:
     return int(edit_share * len(item))
 
 
-def index_items(items: list[np.ndarray], edit_share: float) -> list[Runs]:
-    """The runs to look for, by ascending length."""
-    chosen: dict[int, list[tuple[int, int, np.ndarray]]] = {}
+def plan_walks(n_words: int, edits: int, recall: float) -> tuple[int, int]:
+    """Steps of a walk and number of rounds that find an item with so many edits.
+
+    Wherever the edits are, some ``unchanged`` words stand side by side. A walk
+    from the first of them that stays among them is the same in item and text.
+    """
+    unchanged = max(1, -(-(n_words - edits) // (edits + 1)))
+    steps = max(1, min(MOST_STEPS, 2 * (unchanged - 1)))
+    stays = sum(math.comb(steps - 1, moves) for moves in range(min(unchanged, steps))) / 2 ** (steps - 1)
+    return steps, 1 if stays == 1 else math.ceil(math.log(1 - recall) / math.log(1 - stays))
+
+
+def walk(words: np.ndarray, number: int, wanted: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of steps, by size, a hash of some notes of the walk from every word, and where it ends."""
+    rng = np.random.default_rng(number)
+    turns = rng.integers(0, 1 << 63, max(wanted), np.uint64) * np.uint64(2) + np.uint64(1)
+    noted = {steps: set(rng.permutation(steps)[:steps - steps // 4].tolist()) for steps in range(1, max(wanted) + 1)}
+    hashes = {steps: np.zeros(len(words), np.uint64) for steps in wanted}
+    at = np.arange(len(words))
+    for step in range(max(wanted)):
+        here = words[np.minimum(at, len(words) - 1)]
+        for steps in wanted:
+            if step in noted[steps]:
+                hashes[steps] = hashes[steps] * np.uint64(0xD1342543DE82EF95) + here
+        if step + 1 in hashes:
+            yield step + 1, w.mix(hashes[step + 1]), at
+        at = at + (here * turns[step] >> np.uint64(63)).astype(np.int64)
+
+
+def index_items(items: list[np.ndarray], edit_share: float, recall: float = 0.99) -> Index:
+    """The hashes to look for."""
+    whole: dict[int, list[int]] = {}
+    walked: dict[tuple[int, int], list[int]] = {}
     for i, item in enumerate(items):
-        parts = min(len(item), most_edits(item, edit_share) + 1)
-        for k in range(parts):
-            place, length = k * len(item) // parts, min(RUN_WORDS, len(item) // parts)
-            chosen.setdefault(length, []).append((i, place, item[place:place + length]))
-    out = []
-    for length, runs in sorted(chosen.items()):
-        keys = next(_run_hashes(np.concatenate([run for *_, run in runs]), [length]))[::length]
-        order = np.argsort(keys, kind="stable")
-        seen = np.zeros(1 << min(22, max(12, (16 * len(keys)).bit_length())), bool)
-        seen[_cells(keys, len(seen))] = True
-        out.append(Runs(length, keys[order], np.array([i for i, *_ in runs])[order], np.array([at for _, at, _ in runs])[order], seen))
+        edits = most_edits(item, edit_share)
+        if edits:
+            walked.setdefault(plan_walks(len(item), edits, recall), []).append(i)
+        else:
+            whole.setdefault(len(item), []).append(i)
+    out = Index({}, {})
+    for length, chosen in sorted(whole.items()):
+        keys = np.concatenate([w.joined(items[i], length) for i in chosen])
+        out.whole[length] = _lookup(keys, np.array(chosen), np.zeros(len(chosen), np.int32))
+    for number in range(max((rounds for _, rounds in walked), default=0)):
+        out.walks[number] = {}
+        for steps in sorted({steps for steps, rounds in walked if rounds > number}):
+            chosen = [i for (s, rounds), some in walked.items() if s == steps and rounds > number for i in some]
+            sizes = np.array([len(items[i]) for i in chosen])
+            ends = np.repeat(np.cumsum(sizes), sizes)
+            words = np.concatenate([items[i] for i in chosen])
+            keys, last = next((keys, last) for s, keys, last in walk(words, number, [steps]) if s == steps)
+            places = np.arange(len(words)) - ends + np.repeat(sizes, sizes)
+            inside = last < ends
+            out.walks[number][steps] = _lookup(keys[inside], np.repeat(chosen, sizes)[inside], places[inside])
     return out
 
 
+def _hits(words: np.ndarray, index: Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words at which something of an item was found, with the item and the place in it."""
+    for length, lookup in index.whole.items():
+        yield lookup.hits(w.joined(words, length))
+    for number, lookups in index.walks.items():
+        for steps, hashes, _ in walk(words, number, list(lookups)):
+            yield lookups[steps].hits(hashes)
+
+
 def edits_by_start(item: np.ndarray, text: np.ndarray) -> list[int]:
     """For each word of ``text``, the fewest word edits that turn ``item`` into a part that starts there.
 
@@ -134,16 +192,14 @@ def _closest(item: np.ndarray, most: int, text: np.ndarray, starts: np.ndarray)
     return best
 
 
-def find(texts: pa.Array, items: list[np.ndarray], runs: list[Runs], edit_share: float) -> list[dict[int, tuple[int, int]]]:
+def find(texts: pa.Array, items: list[np.ndarray], index: Index, edit_share: float) -> list[dict[int, tuple[int, int]]]:
     """For each text, the items in it with the word that they start at and their edits."""
     found = w.words(texts)
     out: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(texts))]
     hits = []
-    for one, hashes in zip(runs, _run_hashes(found.hashes, [r.length for r in runs])):
-        at, item, place = one.hits(hashes)
+    for at, item, place in _hits(found.hashes, index) if len(found.hashes) else ():
         doc = np.searchsorted(found.bounds, at, "right") - 1
-        inside = at + one.length <= found.bounds[doc + 1]
-        hits.append(np.stack([doc, item, at - place - found.bounds[doc]])[:, inside])
+        hits.append(np.stack([doc, item, at - place - found.bounds[doc]]))
     if not hits:
         return out
     doc, item, start = np.unique(np.concatenate(hits, axis=1), axis=1)
@@ -157,11 +213,11 @@ def find(texts: pa.Array, items: list[np.ndarray], runs: list[Runs], edit_share:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-               edit_share: float = 0.1, min_words: int = 3) -> DataFrame:
+               edit_share: float = 0.1, min_words: int = 3, recall: float = 0.99) -> DataFrame:
     """``docs`` with ``leaks``: the items found in each text, the number of the word where each starts and its edits.
 
     An item is found where at most ``edit_share`` of its words were inserted,
-    deleted or replaced. Those of fewer than ``min_words`` words are taken for
+    deleted or replaced, with at least the chance ``recall``. Those of fewer than ``min_words`` words are taken for
     common phrases and not searched. Items are sent to the tasks
     ``ITEMS_PER_PASS`` at a time.
     """
@@ -175,13 +231,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_key:
         known = w.words(pa.array([r["text"] for r in rows], pa.string()))
         chosen = [i for i in range(len(rows)) if len(known.of(i)) >= max(1, min_words)]
         words = [known.of(i) for i in chosen]
-        shared = spark.sparkContext.broadcast(([rows[i]["item"] for i in chosen], words, index_items(words, edit_share)))
+        shared = spark.sparkContext.broadcast(([rows[i]["item"] for i in chosen], words, index_items(words, edit_share, recall)))
         columns.append("leaks" if passes == 1 else f"_leaks_{k}")
 
         def compute(batch: pa.RecordBatch, shared=shared) -> list:
-            keys, words, runs = shared.value
+            keys, words, index = shared.value
             return [[[{"item": keys[i], "first_word": at, "edits": edits} for i, (at, edits) in sorted(one.items())]
-                     for part in pieces(batch, text) for one in find(part.column(text), words, runs, edit_share)]]
+                     for part in pieces(batch, text) for one in find(part.column(text), words, index, edit_share)]]
 
         out = add_columns(out, f"{columns[-1]} array<struct<item:{kind},first_word:long,edits:int>>", compute)
     return out if passes == 1 else out.withColumn("leaks", F.concat(*columns)).drop(*columns)
