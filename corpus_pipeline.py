@@ -46,8 +46,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents into piece ids, with the text that these decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = sentence_pieces.encode(docs.select("doc_id", "text"), model)
-    return sentence_pieces.decode(encoded, model).select("doc_id", "piece_ids", "text")
+    return sentence_pieces.encode(docs.select("doc_id", "text"), model, decoded="text").select("doc_id", "piece_ids", "text")
 
 
 STAGES = [

@@ -311,9 +311,9 @@ def test_pieces_round_trip(spark, tokenizers, most):
     rng = random.Random(10)
     texts = [*ODD_TEXTS[:-1], *(_text(rng, x, 50) for x in ("en", "de") * 10), " two  spaces \n", "日本語 \U0001f600 ok\ttab"]
     model = f"{tokenizers}/piece_bpe_32k.model"
-    encoded = sentence_pieces.encode(_docs(spark, texts), model, runs_per_task=most)
+    encoded = sentence_pieces.encode(_docs(spark, texts), model, decoded="same", runs_per_task=most)
     rows = sentence_pieces.decode(encoded.withColumnRenamed("text", "was"), model).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == [t or "" for t in texts]
+    assert [r.text for r in rows] == [r.same for r in rows] == [t or "" for t in texts]
 
 
 def test_best_segmentation_against_all_segmentations(spark, tokenizers):

@@ -93,7 +93,7 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     """Every document as SentencePiece ids, with the text that these decode to."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select("doc_id", "piece_ids", "text")
+    return sentence_pieces.encode(docs, model, decoded="text").select("doc_id", "piece_ids", "text")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

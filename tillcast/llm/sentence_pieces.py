@@ -103,7 +103,7 @@ def distinct_runs(docs: DataFrame, text: str, cutter: Cutter) -> DataFrame:
     """The distinct runs of all texts: ``key``, the hash, and ``run``."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in (part for whole in batches for part in pieces(whole, 0, 1 << 21)):
+        for batch in (part for whole in batches for part in pieces(whole, 0, 1 << 19)):
             letters, starts, hashes, _ = cutter.cut(batch.column(0).to_pylist())
             keys, first = np.unique(hashes, return_index=True)
             if len(seen):
@@ -166,6 +166,24 @@ def segment(runs: DataFrame, table: DataFrame, first_byte: int) -> DataFrame:
     return best.withColumn("ids", F.when(F.exists("ids", lambda x: x < 0), spelled).otherwise(F.col("ids")))
 
 
+class Decoder:
+    """The bytes of all pieces, with spaces for their marks."""
+
+    def __init__(self, content: list[bytes]):
+        plain = [c.replace(SPACE.encode(), b" ") for c in content]
+        self.letters = np.frombuffer(b"".join(plain), np.uint8)
+        self.sizes = np.array([len(c) for c in plain], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, rows: pa.ListArray) -> list[str]:
+        out = []
+        for row in rows:
+            ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+            found = self.letters[_gather(self.starts[ids], self.sizes[ids])]
+            out.append(found.tobytes().decode("utf-8", "replace")[1:])
+        return out
+
+
 class Dictionary:
     """The ids of every run of the corpus, in a few arrays."""
 
@@ -214,8 +232,8 @@ def _joined(docs: DataFrame, segmented: DataFrame, text: str, ids: str, cutter:
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids",
-           runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
-    """``docs`` with the piece ids of each text.
+           decoded: str | None = None, runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
+    """``docs`` with the piece ids of each text and, in a column named ``decoded``, the text that these stand for.
 
     Up to ``runs_per_task`` distinct runs, every task looks them up in its own
     memory; beyond that, texts and runs are joined.
@@ -226,24 +244,19 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "pie
     segment(distinct_runs(docs, text, cutter), table, first_byte).write.parquet(folder)
     segmented = spark.read.parquet(folder)
     if segmented.count() > runs_per_task:
-        return _joined(docs.drop(ids), segmented, text, ids, cutter)
+        joined = _joined(docs.drop(ids), segmented, text, ids, cutter)
+        return decode(joined, model_file, ids, decoded) if decoded else joined
+    decoder = Decoder(content)
 
     def compute(batch: pa.RecordBatch) -> list:
-        return [_dictionary(folder).encode(batch.column(text).to_pylist(), cutter)]
+        found = pa.concat_arrays([_dictionary(folder).encode(part.column(text).to_pylist(), cutter)
+                                  for part in pieces(batch, text, 1 << 18)])
+        return [found, decoder.decode(found)] if decoded else [found]
 
-    return add_columns(docs, f"{ids} array<int>", compute, text)
+    return add_columns(docs, f"{ids} array<int>" + (f", {decoded} string" if decoded else ""), compute, text)
 
 
 def decode(docs: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "text") -> DataFrame:
-    """``docs`` with the text that each row's piece ids stand for."""
-    _, content, _ = piece_table(docs.sparkSession, model_file)
-    shared = docs.sparkSession.sparkContext.broadcast(content)
-
-    def compute(batch: pa.RecordBatch) -> list:
-        piece, out = shared.value, []
-        for row in batch.column(ids):
-            joined = b"".join(map(piece.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
-            out.append(joined.decode("utf-8", "replace").replace(SPACE, " ")[1:])
-        return [out]
-
-    return add_columns(docs, f"{text} string", compute)
+    """``docs`` with the text that each row's piece ids stand for; null ids stand for an empty one."""
+    decoder = Decoder(piece_table(docs.sparkSession, model_file)[1])
+    return add_columns(docs, f"{text} string", lambda batch: [decoder.decode(batch.column(ids))])
