@@ -192,6 +192,20 @@ def _closest(item: np.ndarray, most: int, text: np.ndarray, starts: np.ndarray)
     return best
 
 
+def _has_most_words(words: np.ndarray, items: list[np.ndarray], item: np.ndarray, start: np.ndarray, edit_share: float) -> np.ndarray:
+    """Whether the surroundings of each start hold as many of the item's words as its edits must leave."""
+    keep = np.zeros(len(item), bool)
+    order = np.argsort(item, kind="stable")
+    for some in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+        wanted = items[item[some[0]]]
+        most = most_edits(wanted, edit_share)
+        reach = np.arange(-most, len(wanted) + most)
+        for part in np.split(some, range(4096, len(some), 4096)):
+            near = words[np.clip(start[part, None] + reach, 0, len(words) - 1)]
+            keep[part] = np.isin(near, wanted).sum(axis=1) >= len(wanted) - most
+    return keep
+
+
 def find(texts: pa.Array, items: list[np.ndarray], index: Index, edit_share: float) -> list[dict[int, tuple[int, int]]]:
     """For each text, the items in it with the word that they start at and their edits."""
     found = w.words(texts)
@@ -202,7 +216,10 @@ def find(texts: pa.Array, items: list[np.ndarray], index: Index, edit_share: flo
         hits.append(np.stack([doc, item, at - place - found.bounds[doc]]))
     if not hits:
         return out
-    doc, item, start = np.unique(np.concatenate(hits, axis=1), axis=1)
+    hits = np.concatenate(hits, axis=1)
+    if hits.size:
+        hits = hits[:, _has_most_words(found.hashes, items, hits[1], hits[2] + found.bounds[hits[0]], edit_share)]
+    doc, item, start = np.unique(hits, axis=1)
     cuts = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))) if len(doc) else []
     for a, b in zip(cuts, [*cuts[1:], len(doc)]):
         d, i = int(doc[a]), int(item[a])
