@@ -316,6 +316,16 @@ def test_pieces_round_trip(spark, tokenizers, most):
     assert [r.text for r in rows] == [r.same for r in rows] == [t or "" for t in texts]
 
 
+def test_pieces_need_no_shuffle_or_stored_dictionary(spark, tokenizers, capsys):
+    """However many different words there are, encoding is one pass over the texts."""
+    docs = _docs(spark, ["some words", "a\x00b"])
+    encoded = sentence_pieces.encode(docs, f"{tokenizers}/piece_bpe_32k.model", decoded="same")
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Join" not in plan and "Scan parquet" not in plan
+    assert [r.same for r in encoded.orderBy("doc_id").collect()] == ["some words", "a\x00b"]
+
+
 def test_best_segmentation_against_all_segmentations(spark, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     table, content, _ = sentence_pieces.piece_table(spark, model)

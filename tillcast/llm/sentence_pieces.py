@@ -1,13 +1,14 @@
-"""Encode texts into SentencePiece ids and decode them, with the best segmentation found as a relational query.
+"""Encode texts into SentencePiece ids, with the best segmentation, and decode them.
 
 A text, with a mark for each space and one before it, is cut into runs wherever
 no piece of the table holds the two characters beside the cut. As no piece
-crosses a cut, the best segmentation of a text is that of its runs. Every
-distinct run of the corpus is segmented once: its substrings are joined with the
-piece table, the pieces that match are the edges of a lattice, and a fold over a
-run's edges keeps the best path to each character (Viterbi). Characters without
-a piece become their UTF-8 bytes. Only a run of over ``LONGEST_RUN`` characters
-is also cut there, which bounds the work on one run.
+crosses a cut, the best segmentation of a text is that of its runs. Each task
+works on slices of its texts: the distinct runs of a slice are segmented
+together, by walking all of them along a tree of the pieces and keeping the best
+path to each character (Viterbi). So nothing is shuffled or stored, and memory
+doesn't grow with the corpus or its vocabulary. Characters without a piece
+become their UTF-8 bytes. Only a run of over ``LONGEST_RUN`` characters is also
+cut there, which bounds the work on one run.
 
 A file of merge ranks has no probabilities; its pieces then get those that
 Zipf's law gives their ranks. So ids follow the best total probability, not the
@@ -18,25 +19,18 @@ encoded as an empty one.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.dataset as ds
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from tillcast.config import run_dir
 from tillcast.llm import words as w
-from tillcast.llm.batches import add_columns, pieces
+from tillcast.llm.batches import add_columns
 
 SPACE = "▁"
 LONGEST_RUN = 1024
-RUNS_PER_TASK = 8_000_000
-_REMEMBERED = 1_000_000
+UNKNOWN = -40.0
+RUNS_AT_ONCE = 50_000
 #: Odd factors that tell the places of a run's characters apart in its hash.
 _PLACES = w.mix(np.arange(1, LONGEST_RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -99,71 +93,87 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def distinct_runs(docs: DataFrame, text: str, cutter: Cutter) -> DataFrame:
-    """The distinct runs of all texts: ``key``, the hash, and ``run``."""
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
-        for batch in (part for whole in batches for part in pieces(whole, 0, 1 << 19)):
-            letters, starts, hashes, _ = cutter.cut(batch.column(0).to_pylist())
-            keys, first = np.unique(hashes, return_index=True)
-            if len(seen):
-                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
-                keys, first = keys[new], first[new]
-            sizes = starts[first + 1] - starts[first]
-            ends = np.cumsum(sizes)
-            found = np.insert(letters[_gather(starts[first], sizes)], ends[:-1], ord(" ")).tobytes().decode("utf-32-le")
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found.split(" ") if len(keys) else [], pa.string())], ["key", "run"])
-            seen = np.sort(np.concatenate([seen, keys]), kind="stable") if len(seen) < _REMEMBERED else keys
-
-    return docs.select(text).mapInArrow(compute, "key long, run string").dropDuplicates(["key"])
-
-
-def _utf8(letter: Column) -> Column:
-    """The UTF-8 bytes of a code point."""
-    def tail(bits: int) -> Column:
-        return F.shiftright(letter, bits) % 64 + 128
-
-    return (F.when(letter < 0x80, F.array(letter))
-            .when(letter < 0x800, F.array(F.shiftright(letter, 6) + 0xC0, tail(0)))
-            .when(letter < 0x10000, F.array(F.shiftright(letter, 12) + 0xE0, tail(6), tail(0)))
-            .otherwise(F.array(F.shiftright(letter, 18) + 0xF0, tail(12), tail(6), tail(0))))
-
+class Lattice:
+    """Finds the best pieces of many runs at once."""
 
-def segment(runs: DataFrame, table: DataFrame, first_byte: int) -> DataFrame:
-    """The best pieces of each ``run``: its ``key`` and ``ids``.
-
-    Only substrings as long as some piece that begins with the same three
-    characters are looked up. Where ``runs`` are dealt out by their key, the
-    edges of a run are made and gathered in the same task.
-    """
-    longer = (table.where(F.length("piece") > 2).groupBy(F.substring("piece", 1, 3).alias("opening"))
-              .agg(F.collect_set(F.length("piece")).alias("sizes")))
-    parts = (runs.select("key", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
-             .withColumn("opening", F.substring("run", F.col("start"), F.lit(3)))
-             .join(F.broadcast(longer), "opening", "left")
-             .select("key", "run", "start", F.explode(F.concat(
-                 F.array(F.lit(1), F.lit(2)), F.coalesce("sizes", F.array().cast("array<int>")))).alias("size"))
-             .where(F.col("start") + F.col("size") <= F.length("run") + 1)
-             .select("key", "start", "size", F.substring("run", F.col("start"), F.col("size")).alias("piece")))
-    edges = (parts.join(F.broadcast(table), "piece", "left").where(F.col("id").isNotNull() | (F.col("size") == 1))
-             .select("key", F.struct(
-                 (F.col("start") - 1 + F.col("size")).alias("end"), (F.col("start") - 1).alias("start"),
-                 F.coalesce("score", F.lit(-40.0)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id")).alias("edge")))
-
-    def better(paths, edge):
-        before = F.element_at(paths, edge["start"] + 1)
-        path = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids"))
-        return (F.when(F.size(paths) == edge["end"], F.concat(paths, F.array(path)))
-                .when(before["score"] + edge["score"] > F.element_at(paths, -1)["score"],
-                      F.concat(F.slice(paths, 1, edge["end"]), F.array(path)))
-                .otherwise(paths))
-
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    best = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges")).select(
-        "key", F.aggregate("edges", start, better, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
-    spelled = F.flatten(F.transform("ids", lambda x: F.when(x >= 0, F.array(x)).otherwise(
-        F.transform(_utf8(-x), lambda byte: byte + first_byte))))
-    return best.withColumn("ids", F.when(F.exists("ids", lambda x: x < 0), spelled).otherwise(F.col("ids")))
+    def __init__(self, table: list[tuple[str, int, float]], first_byte: int):
+        self.first_byte = first_byte
+        letters = sorted({c for piece, *_ in table for c in piece})
+        self.kinds = np.zeros(ord(letters[-1]) + 2 if letters else 1, np.int64)
+        self.kinds[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        # A tree of all beginnings of pieces: a step is a node and the kind of the next letter.
+        nodes, steps, ends = {"": 0}, [], [(-1, 0.0)]
+        for piece, number, score in table:
+            for k in range(1, len(piece) + 1):
+                if piece[:k] not in nodes:
+                    steps.append(nodes[piece[:k - 1]] * len(self.kinds) + int(self.kinds[ord(piece[k - 1])]))
+                    nodes[piece[:k]] = len(nodes)
+                    ends.append((-1, 0.0))
+            ends[nodes[piece]] = (number, score)
+        order = np.argsort(np.array(steps, np.int64))
+        self.steps, self.nodes = np.array(steps, np.int64)[order], order + 1
+        self.ids, self.scores = np.array([i for i, _ in ends], np.int32), np.array([x for _, x in ends])
+
+    def _edges(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First and last character, id and score of all pieces in the runs, by first character's place and size.
+
+        ``left`` counts the characters from each one to the end of its run. A
+        single character without a piece gets its own code, negative and less one.
+        """
+        kinds = self.kinds[np.minimum(letters, len(self.kinds) - 1)]
+        at, node, size, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), 0, []
+        while len(at):
+            wanted = node * len(self.kinds) + kinds[at + size]
+            step = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+            known = self.steps[step] == wanted
+            node = np.where(known, self.nodes[step], 0)
+            ids, scores = self.ids[node], self.scores[node]
+            if size == 0:
+                scores = np.where(ids < 0, UNKNOWN, scores)
+                ids = np.where(ids < 0, -1 - letters.astype(np.int32), ids)
+                found.append((at, at, ids, scores))
+            else:
+                whole = ids >= 0
+                found.append((at[whole], at[whole] + size, ids[whole], scores[whole]))
+            size += 1
+            on = known & (left[at] > size)
+            at, node = at[on], node[on]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def segment(self, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs, which lie one after another in ``letters``, and how many each has."""
+        starts = np.cumsum(sizes) - sizes
+        place = np.arange(len(letters)) - np.repeat(starts, sizes)
+        first, last, ids, scores = self._edges(letters, np.repeat(sizes, sizes) - place)
+        order = np.argsort(place[first].astype(np.uint16), kind="stable")
+        first, last, ids, scores = first[order], last[order], ids[order], scores[order]
+        # The best path to each character: edges from the same place of their runs never end at the same character.
+        best, edge = np.full(len(letters), -np.inf), np.zeros(len(letters), np.int64)
+        bounds = np.append(0, np.cumsum(np.bincount(place[first])))
+        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            score = scores[a:b] + (best[first[a:b] - 1] if k else 0.0)
+            better = np.flatnonzero(score > best[last[a:b]])
+            best[last[a:b][better]], edge[last[a:b][better]] = score[better], better + a
+        # Back from the last character of each run.
+        on_path, at = np.zeros(len(letters), bool), starts + sizes - 1
+        while len(at):
+            on_path[at] = True
+            begin = first[edge[at]]
+            at = begin[place[begin] > 0] - 1
+        found = ids[edge[on_path]]
+        return self._spelled(found, np.add.reduceat(on_path, starts, dtype=np.int64))
+
+    def _spelled(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with the UTF-8 bytes of characters that have no piece."""
+        missing = np.flatnonzero(ids < 0)
+        if not len(missing):
+            return ids, counts
+        spelled = [chr(-1 - i).encode() for i in ids[missing].tolist()]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[missing] = [len(x) for x in spelled]
+        out = np.repeat(ids, sizes)
+        out[np.repeat(ids < 0, sizes)] = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int32) + self.first_byte
+        return out, np.add.reduceat(sizes, np.cumsum(counts) - counts)
 
 
 class Decoder:
@@ -184,73 +194,38 @@ class Decoder:
         return out
 
 
-class Dictionary:
-    """The ids of every run of the corpus, in a few arrays."""
-
-    def __init__(self, folder: str):
-        folder = folder.replace("s3a://", "s3://", 1)
-        system, path = pa.fs.FileSystem.from_uri(folder) if ":/" in folder else (pa.fs.LocalFileSystem(), folder)
-        keys, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for batch in ds.dataset(path, format="parquet", filesystem=system).to_batches(
-                columns=["key", "ids"], use_threads=False, batch_readahead=0, fragment_readahead=0):
-            keys.append(batch.column(0).to_numpy().copy())
-            sizes.append(batch.column(1).value_lengths().to_numpy().astype(np.int32))
-            ids.append(batch.column(1).flatten().to_numpy().astype(np.int32))
-        self.ids, keys, sizes = np.concatenate(ids), np.concatenate(keys), np.concatenate(sizes)
-        del ids
-        order = np.argsort(keys)
-        self.keys, self.sizes = keys[order], sizes[order]
-        self.starts = (np.cumsum(sizes, dtype=np.int64) - sizes)[order]
-
-    def encode(self, texts: list[str | None], cutter: Cutter) -> pa.Array:
-        *_, hashes, firsts = cutter.cut(texts)
-        keys, which = np.unique(hashes, return_inverse=True)
-        rows = np.searchsorted(self.keys, keys)[which]
-        sizes = self.sizes[rows]
-        bounds = np.append(0, np.cumsum(sizes))[firsts].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.ids[_gather(self.starts[rows], sizes)]))
-
-
-@functools.lru_cache(maxsize=1)
-def _dictionary(folder: str) -> Dictionary:
-    """One dictionary for all tasks that a Python worker runs."""
-    return Dictionary(folder)
-
-
-def _joined(docs: DataFrame, segmented: DataFrame, text: str, ids: str, cutter: Cutter) -> DataFrame:
-    """Ids by a join of every run with its pieces, for any number of distinct runs."""
-    def keys(batch: pa.RecordBatch) -> list:
-        *_, hashes, firsts = cutter.cut(batch.column("text").to_pylist())
-        return [pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(hashes))]
-
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    cut = add_columns(rows.select("_row", F.col(text).alias("text")), "keys array<long>", keys, "text").drop("text")
-    found = (cut.select("_row", F.posexplode("keys").alias("place", "key"))
-             .join(segmented, "key").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("found"))
-             .select("_row", F.flatten("found.ids").alias(ids)))
-    return rows.join(found, "_row", "left").withColumn(ids, F.coalesce(ids, F.array().cast("array<int>"))).drop("_row")
+class Encoder:
+    """Encodes texts, segmenting each distinct run of a batch once."""
+
+    def __init__(self, table: list[tuple[str, int, float]], content: list[bytes], first_byte: int, at_once: int = RUNS_AT_ONCE):
+        self.cutter, self.lattice, self.at_once = Cutter(content), Lattice(table, first_byte), max(at_once, 1)
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        letters, starts, hashes, firsts = self.cutter.cut(texts)
+        _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for k in range(0, len(at), self.at_once):
+            runs = at[k:k + self.at_once]
+            sizes = starts[runs + 1] - starts[runs]
+            found.append(self.lattice.segment(letters[_gather(starts[runs], sizes)], sizes))
+        ids, counts = (np.concatenate(x) for x in zip(*found))
+        begins = np.cumsum(counts) - counts
+        bounds = np.append(0, np.cumsum(counts[which]))[firsts].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids[_gather(begins[which], counts[which])]))
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids",
-           decoded: str | None = None, runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
+           decoded: str | None = None, runs_per_task: int = RUNS_AT_ONCE) -> DataFrame:
     """``docs`` with the piece ids of each text and, in a column named ``decoded``, the text that these stand for.
 
-    Up to ``runs_per_task`` distinct runs, every task looks them up in its own
-    memory; beyond that, texts and runs are joined.
+    A task segments up to ``runs_per_task`` distinct runs at once; fewer take less memory and more time.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "sentence-pieces")
-    table, content, first_byte = piece_table(spark, model_file)
-    cutter = Cutter(content)
-    segment(distinct_runs(docs, text, cutter), table, first_byte).write.parquet(folder)
-    segmented = spark.read.parquet(folder)
-    if segmented.count() > runs_per_task:
-        joined = _joined(docs.drop(ids), segmented, text, ids, cutter)
-        return decode(joined, model_file, ids, decoded) if decoded else joined
+    table, content, first_byte = piece_table(docs.sparkSession, model_file)
+    encoder = Encoder([tuple(row) for row in table.collect()], content, first_byte, runs_per_task)
     decoder = Decoder(content)
 
     def compute(batch: pa.RecordBatch) -> list:
-        found = pa.concat_arrays([_dictionary(folder).encode(part.column(text).to_pylist(), cutter)
-                                  for part in pieces(batch, text, 1 << 18)])
+        found = encoder.encode(batch.column(text).to_pylist())
         return [found, decoder.decode(found)] if decoded else [found]
 
     return add_columns(docs, f"{ids} array<int>" + (f", {decoded} string" if decoded else ""), compute, text)
