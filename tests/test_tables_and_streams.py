@@ -96,6 +96,15 @@ def test_a_load_rebuilds_only_its_months(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_a_first_load_is_stored_once(spark, tmp_path):
+    """Nothing is kept of it but the merged lines and the table, and a feature table has no daily sales beside its lines."""
+    DailySalesTable(spark, str(tmp_path / "daily")).apply("a", _feed(spark))
+    assert {p.name for p in (tmp_path / "daily/versions").glob("*/*")} == {"rows", "table"}
+    table = DailyFeatureTable(spark, str(tmp_path / "features"))
+    assert {r.change for r in table.apply("a", _feed(spark)).collect()} == {"new"}
+    assert {p.name for p in (tmp_path / "features").glob("*/versions/*/*")} == {"rows"}
+
+
 def test_a_load_without_commit_record_is_not_seen(spark, tmp_path, monkeypatch):
     table = DailySalesTable(spark, str(tmp_path / "daily"))
     feed = _feed(spark)

@@ -3,10 +3,12 @@
 A table is stored by calendar month, and every load writes a new version of the
 months that it touches, under ``versions/<version>``:
 
-* ``received`` holds the load as it arrived;
 * ``rows`` holds the merged rows of each touched month: what it held before and
   the load, one row for each identity (a till line, a document key);
-* ``table`` holds the month as it is read, where that differs from ``rows``.
+* ``table`` holds the month as it is read, where that is more than some columns
+  of ``rows``;
+* ``received`` holds the load as it arrived, but for a table's first one, which is
+  merged on the way in.
 
 A commit record, written last, names the version that is current for every
 month. A load therefore rebuilds only the months that it touches, a read opens
@@ -36,6 +38,7 @@ from tillcast.operators.models import _fs
 from tillcast.sources.tables import FEATURE_DOCS, FEATURE_TABLE, FEATURE_VALUES, POS_LINES
 
 MONTH = "month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a date
 LOAD = "load"
 ATTEMPT = "attempt"
 
@@ -55,6 +58,7 @@ class _MonthlyTable:
     date_col: str
     row_schema: T.StructType
     table_schema: T.StructType
+    part = "rows"  # what is read; "table" where _table makes other rows
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,13 +68,13 @@ class _MonthlyTable:
         """A load's rows in ``row_schema``."""
         raise NotImplementedError
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """One row for each identity, in ``row_schema``."""
+    def _merge(self, load: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """One row for each identity of a load and of the merged rows before it, in ``row_schema``."""
         raise NotImplementedError
 
     def _table(self, rows: DataFrame) -> DataFrame:
         """Merged rows as they are read, in ``table_schema``."""
-        raise NotImplementedError
+        return rows.select(self.table_schema.fieldNames())
 
     def _date(self) -> F.Column:
         return F.col(self.date_col)
@@ -99,52 +103,61 @@ class _MonthlyTable:
         record = json.dumps({LOAD: load_id, MONTH: months})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{self.root}/commits/{version}")
 
-    def _store(self, version: str, rows: DataFrame) -> None:
+    def _store(self, version: str, rows: DataFrame, table: DataFrame | None = None) -> dict[str, str]:
+        """Write merged rows and, if it isn't given, the table that they make; returns the months written."""
         base = f"{self.root}/versions/{version}"
         self._write(rows, f"{base}/rows", self._date())
         written = {month: version for month in self._folders(f"{base}/rows")}
-        self._write(self._table(self._read("rows", written, self.row_schema)), f"{base}/table", F.col(self.table_date))
+        if self.part == "table":
+            table = self._table(self._read("rows", written, self.row_schema)) if table is None else table
+            self._write(table, f"{base}/table", F.col(self.table_date))
+        return written
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
         """Merge one load into the months that it touches."""
         version, current = new_attempt(), self.months()
+        load = self._stage(rows)
+        if not current:
+            self._commit(version, self._store(version, self._merge(load)), load_id)
+            return
         received = f"{self.root}/versions/{version}/received"
-        self._write(self._stage(rows), received, self._date())
-        touched = self._folders(received)
+        load.write.parquet(received)
+        load = self.spark.read.schema(self.row_schema).parquet(received)
+        dates = load.select(F.trunc(self._date(), "month").cast("string").alias(MONTH)).distinct().collect()
+        touched = {f"{MONTH}={r[MONTH] or NO_MONTH}" for r in dates}
         if touched:
-            before = self._read("rows", {m: current[m] for m in touched if m in current}, self.row_schema)
-            load = self._read("received", {m: version for m in touched}, self.row_schema)
-            self._store(version, self._merge(before.unionByName(load)))
-        self._commit(version, {**current, **{m: version for m in touched}}, load_id)
+            before = self._read("rows", {m: v for m, v in current.items() if m in touched}, self.row_schema)
+            written = self._store(version, self._merge(load, before))
+            current = {**{m: v for m, v in current.items() if m not in touched}, **written}
+        self._commit(version, current, load_id)
 
     def compact(self) -> None:
         """Write all months into one new version with few files; the table stays equal."""
         version, current = new_attempt(), self.months()
         if current:
-            self._store(version, self._read("rows", current, self.row_schema))
+            self._store(version, self._read("rows", current, self.row_schema), self.read())
         self._commit(version, {m: version for m in current}, "compaction")
 
     def read(self) -> DataFrame:
         """The current table."""
         months = self.months()
         # A month whose rows all drop out of the table has no folder there.
-        held = {v: set(self._folders(f"{self.root}/versions/{v}/table")) for v in set(months.values())}
-        return self._read("table", {m: v for m, v in months.items() if m in held[v]}, self.table_schema)
+        held = {v: set(self._folders(f"{self.root}/versions/{v}/{self.part}")) for v in set(months.values())}
+        return self._read(self.part, {m: v for m, v in months.items() if m in held[v]}, self.table_schema)
 
 
-class DailySalesTable(_MonthlyTable):
-    """Net units and line counts per store, SKU and sale date, kept current from till loads.
+def _both(load: DataFrame, before: DataFrame | None) -> DataFrame:
+    return load if before is None else before.unionByName(load)
+
 
-    A line delivered in several loads counts once, with the values of its
-    earliest delivery; lines without a SKU or a usable quantity are not counted.
-    A line keeps its time of sale in every delivery.
+class TillLineTable(_MonthlyTable):
+    """Till lines by month of sale, kept current from till loads.
+
+    A line delivered in several loads is there once, with the values of its
+    earliest delivery. It keeps its time of sale in every delivery.
     """
 
-    row_schema = POS_LINES
-    table_date = "sale_date"
-    table_schema = T.StructType([
-        T.StructField("site_id", T.StringType()), T.StructField("sku", T.StringType()), T.StructField("sale_date", T.DateType()),
-        T.StructField("units", T.DoubleType()), T.StructField("lines", T.LongType())])
+    row_schema = table_schema = POS_LINES
 
     def _date(self) -> F.Column:
         return utc_date("sold_at")
@@ -152,13 +165,27 @@ class DailySalesTable(_MonthlyTable):
     def _stage(self, rows: DataFrame) -> DataFrame:
         return normalize_lines(rows).select(POS_LINES.fieldNames())
 
-    def lines(self, months: list[str]) -> DataFrame:
-        """The merged till lines sold in these months, each given by its first day."""
+    def lines(self, months: list[str] | None = None) -> DataFrame:
+        """The merged till lines sold in these months, each given by its first day, or in all."""
         current = self.months()
-        return self._read("rows", {m: current[m] for m in (f"{MONTH}={day}" for day in months) if m in current}, POS_LINES)
+        wanted = current if months is None else [f"{MONTH}={day}" for day in months]
+        return self._read("rows", {m: current[m] for m in wanted if m in current}, POS_LINES)
+
+    def _merge(self, load: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        return clean_lines(_both(load, before)).withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return clean_lines(rows).withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
+
+class DailySalesTable(TillLineTable):
+    """Net units and line counts per store, SKU and sale date, kept current from till loads.
+
+    Every line counts once; those without a SKU or a usable quantity are not counted.
+    """
+
+    part = "table"
+    table_date = "sale_date"
+    table_schema = T.StructType([
+        T.StructField("site_id", T.StringType()), T.StructField("sku", T.StringType()), T.StructField("sale_date", T.DateType()),
+        T.StructField("units", T.DoubleType()), T.StructField("lines", T.LongType())])
 
     def _table(self, rows: DataFrame) -> DataFrame:
         return rollup.daily_sales(rows.withColumn("sale_date", utc_date("sold_at")).where(is_sale_line()))
@@ -191,11 +218,9 @@ class FeatureDocumentTable(_MonthlyTable):
     def _stage(self, rows: DataFrame) -> DataFrame:
         return rows.select(FEATURE_DOCS.fieldNames())
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return docs_ops.latest_per_key(rows, values=("_id", "updated_at", *FEATURE_VALUES)).select(FEATURE_DOCS.fieldNames())
-
-    def _table(self, rows: DataFrame) -> DataFrame:
-        return rows.select(FEATURE_TABLE.fieldNames())
+    def _merge(self, load: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        rows = docs_ops.latest_per_key(_both(load, before), values=("_id", "updated_at", *FEATURE_VALUES))
+        return rows.select(FEATURE_DOCS.fieldNames())
 
     def quarantine(self) -> DataFrame:
         """Quarantined documents of every load, from the load's latest attempt; empty before any load."""
