@@ -125,6 +125,20 @@ def test_feature_tables_from_till_lines(spark, tmp_path):
     assert [(r.creation_date.day, r.sales, r.is_promotion, r.is_holiday) for r in weeks] == [(7, 8.0, 1, 1), (14, -1.0, 0, 0)]
 
 
+@pytest.mark.parametrize("build", [features.build_daily_features])
+def test_feature_tables_are_made_in_parts_by_their_days(spark, tmp_path, build):
+    # Two lines a series, 1000 days apart: few lines that make three million days.
+    first = dt.datetime(2021, 1, 1, 12, tzinfo=UTC)
+    lines = spark.range(6000).select(
+        F.col("id").alias("line_id"), F.lit("ST-1").alias("site_id"), F.concat(F.lit("AB-"), F.col("id") % 3000).alias("sku"),
+        F.when(F.col("id") < 3000, F.lit(first)).otherwise(F.lit(first + dt.timedelta(999))).alias("sold_at"),
+        F.lit(1.0).alias("quantity"), F.lit(2.0).alias("unit_price"), F.lit(0.0).alias("discount"), F.lit(first).alias("ingested_at"))
+    _tables(spark, tmp_path, [])
+    lines.write.parquet(f"{tmp_path}/pos_lines.parquet")
+    spark.createDataFrame([], "holiday_date date, name string").write.parquet(f"{tmp_path}/holiday_calendar.parquet")
+    assert build(spark, str(tmp_path)).rdd.getNumPartitions() == 12
+
+
 def test_till_lines_to_forecasts(spark, tmp_path):
     # Another store with enough days to learn from.
     days = [dt.datetime(2024, 5, 1, 12, tzinfo=UTC) + dt.timedelta(days=i) for i in range(80)]
