@@ -125,7 +125,7 @@ def test_feature_tables_from_till_lines(spark, tmp_path):
     assert [(r.creation_date.day, r.sales, r.is_promotion, r.is_holiday) for r in weeks] == [(7, 8.0, 1, 1), (14, -1.0, 0, 0)]
 
 
-@pytest.mark.parametrize("build", [features.build_daily_features])
+@pytest.mark.parametrize("build", [features.build_daily_features, features.build_weekly_features])
 def test_feature_tables_are_made_in_parts_by_their_days(spark, tmp_path, build):
     # Two lines a series, 1000 days apart: few lines that make three million days.
     first = dt.datetime(2021, 1, 1, 12, tzinfo=UTC)
