@@ -13,6 +13,7 @@ from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
 from tillcast.operators.features import lags_by_date, rolling_means
 from tillcast.operators.models import ModelStore, fit_model
+from tillcast.plans import planning
 from tillcast.sources.tables import COVARIATES, FEATURE_TABLE
 
 START = dt.date(2023, 1, 1)  # a Sunday
@@ -130,6 +131,36 @@ def _planted(spark, days=800, seed=3):
     return spark.createDataFrame(rows, FEATURE_TABLE)
 
 
+def test_a_fit_moves_its_rows_once_and_without_their_inputs(spark, monkeypatch):
+    spec, seen = FeatureSpec(target_lags=(1, 2, 7)), []
+    split = series_ops.with_holdout(_planted(spark))
+    plain = fit_model(fc.training_rows(split, DAILY, spec), spec, TreeParams(max_iter=3))
+
+    def fit(rows, *args, **more):
+        seen.append(rows)
+        return fit_model(rows, *args, **more)
+
+    monkeypatch.setattr(fc, "fit_model", fit)
+    model = fc.fit_split(split, DAILY, spec, TreeParams(max_iter=3))
+    assert model.stages[0].toDebugString.split("\n")[1:] == plain.stages[0].toDebugString.split("\n")[1:]
+    assert "features" not in seen[0].columns and seen[0].rdd.getNumPartitions() == 8
+
+
+def test_a_future_state_reads_only_the_last_rows_of_a_series(spark):
+    train = _planted(spark)
+    holidays = spark.createDataFrame([], "holiday_date date, name string")
+    no_plans = spark.createDataFrame([], "site_id string, product_item_sku_id_encoded long, creation_date date, "
+                                         "planned_price double, planned_promotion int")
+    ahead = planning.future_covariates(train, no_plans, holidays, DAILY, 30)
+    state = planning.future_state(train, ahead, DAILY, 30, 30)
+    # Spark cuts each series down before the shuffle.
+    assert "WindowGroupLimit" in state._jdf.queryExecution().executedPlan().toString()
+    row, last = state.first(), train.orderBy(F.desc("creation_date")).limit(30).collect()
+    assert row.origin == last[0].creation_date and row.last_sales == last[0].sales
+    assert [(p.creation_date, p.sales) for p in row.tail] == [(r.creation_date, r.sales) for r in reversed(last)]
+    assert {-k: r.sales for k, r in enumerate(last[:28])} == row.history and sorted(row.covariates) == list(range(31))
+
+
 def test_trees_beat_last_value_on_a_planted_signal(spark, tmp_path):
     spec = FeatureSpec(target_lags=(1, 2, 3, 4, 5, 6, 7, 14, 28))
     split = series_ops.with_holdout(_planted(spark))

@@ -30,7 +30,7 @@ from tillcast.functions.text import normalize_code
 from tillcast.functions.units import to_units
 from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
-from tillcast.operators.models import ModelStore, fit_model
+from tillcast.operators.models import ModelStore
 from tillcast.plans.documents import (
     ALL_VALUES, BOTH_SPLIT_CTE, CODE, DAILY_SPLIT_CTE, KEYS, SALES, catalog, split_table)
 from tillcast.sources.tables import COVARIATES
@@ -246,8 +246,7 @@ def sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_grain(spark: SparkSession, data_dir: str, grain: Grain, params: TreeParams = TreeParams()):
     spec = FEATURES[grain.code]
-    rows = fc.training_rows(split_table(spark, data_dir, grain), grain, spec)
-    return fit_model(rows, spec, params), spec
+    return fc.fit_split(split_table(spark, data_dir, grain), grain, spec, params), spec
 
 
 def train_models(spark: SparkSession, data_dir: str, store_dir: str, grains=(DAILY, WEEKLY),
