@@ -131,9 +131,10 @@ def _planted(spark, days=800, seed=3):
     return spark.createDataFrame(rows, FEATURE_TABLE)
 
 
-def test_a_fit_moves_its_rows_once_and_without_their_inputs(spark, monkeypatch):
+def test_a_fit_moves_stored_rows_once_and_without_their_inputs(spark, tmp_path, monkeypatch):
     spec, seen = FeatureSpec(target_lags=(1, 2, 7)), []
-    split = series_ops.with_holdout(_planted(spark))
+    series_ops.with_holdout(_planted(spark)).write.parquet(f"{tmp_path}/split")
+    split = spark.read.parquet(f"{tmp_path}/split")
     plain = fit_model(fc.training_rows(split, DAILY, spec), spec, TreeParams(max_iter=3))
 
     def fit(rows, *args, **more):
@@ -141,7 +142,7 @@ def test_a_fit_moves_its_rows_once_and_without_their_inputs(spark, monkeypatch):
         return fit_model(rows, *args, **more)
 
     monkeypatch.setattr(fc, "fit_model", fit)
-    model = fc.fit_split(split, DAILY, spec, TreeParams(max_iter=3))
+    model = fc.fit_split(split, DAILY, spec, TreeParams(max_iter=3), stored=True)
     assert model.stages[0].toDebugString.split("\n")[1:] == plain.stages[0].toDebugString.split("\n")[1:]
     assert "features" not in seen[0].columns and seen[0].rdd.getNumPartitions() == 8
 
