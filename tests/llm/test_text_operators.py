@@ -241,6 +241,20 @@ def test_near_copies_in_a_crowded_bucket(spark, monkeypatch):
     assert [r.component_id for r in rows] == [i - i % 2 for i in range(300)]
 
 
+def test_alike_documents_that_are_not_linked(spark, monkeypatch):
+    # All share about 70% of their shingles with each other, and only the last two over 75%.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    compared, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda pairs, *more: compared.append(pairs.count()) or links(pairs, *more))
+    base = [f"w{i}" for i in range(1000)]
+    texts = [" ".join([*base, *(f"own{k}x{i}" for i in range(210))]) for k in range(300)]
+    texts.append(f"{texts[-1]} more")
+    rows = near_duplicates.group(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [*range(300), 299]
+    # Not each with each: that would be 45,000 pairs.
+    assert sum(compared) < 30 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in near_duplicates.connected(edges).collect()}

@@ -10,9 +10,10 @@ with n classes gives at most 2n pairs. An estimate of the Jaccard similarity
 from the registers, corrected for chance collisions, spares most false pairs
 the exact comparison. Where a bucket of more than three classes is not all in
 one group yet, those outside its largest group are then compared with all
-classes of other groups in it, register by register and in blocks. Each is first
-linked with its likeliest partners, as that joins most groups; once this finds
-no more links, all likely pairs between the groups left are confirmed.
+classes of other groups in it, in blocks: register by register at first, and the
+likely pairs by their full sets. A pair is compared only in the first bucket
+that it shares. No pair leaves its block but the links that join two groups, so
+a block gives fewer rows than it has classes, however alike these are.
 
 A document without words has an empty set and is linked with nothing; one with
 fewer than five words is a single shingle. Rows that repeat a document id stay
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import run_dir, work_dir
@@ -35,9 +36,10 @@ from tillcast.llm.batches import pieces
 
 REGISTERS = 128
 ROWS_PER_BAND = 4
+BANDS = REGISTERS // ROWS_PER_BAND
 MANTISSA = 10
 BLOCK = 2048  # classes of a crowded bucket on each side of a comparison
-LIKELIEST = 4  # partners of a class that are confirmed at a time, while that finds links
+BLOCK_SHINGLES = 1 << 20  # and their shingles, on average
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 #: For each bucket, the order in which an empty one looks for another to borrow from.
 _BORROW = np.argsort(w.mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
@@ -81,11 +83,14 @@ def _class(shingles: np.ndarray) -> int | None:
 
 
 def _bands(classes: DataFrame) -> DataFrame:
-    """One row for each class and band of its registers."""
+    """One row for each class and band of its registers; ``band`` modulo ``BANDS`` is the band's place."""
     width = 2 * ROWS_PER_BAND
-    return classes.select("class", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // ROWS_PER_BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))).alias("band"))
+
+    def name(i: Column) -> Column:
+        content = F.xxhash64(F.substring("registers", i * width + 1, F.lit(width)))
+        return content - F.pmod(content, F.lit(BANDS)) + i
+
+    return classes.select("class", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), name)).alias("band"))
 
 
 def _pairs(members: DataFrame, partners: str = "partners") -> DataFrame:
@@ -133,51 +138,103 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long, estimate double"))
 
 
-def _across(members: DataFrame, classes: DataFrame, percent: int, most: int | None) -> DataFrame:
-    """Likely pairs of classes that share a bucket but no group, ``most`` for each class in a block or all.
+def _blocks(members: DataFrame) -> DataFrame:
+    """The classes of buckets with more than one group, dealt so that those to compare meet in one block.
 
-    ``members`` has the ``class``, ``band`` and ``label`` of all classes in crowded buckets.
+    Those ``outside`` a bucket's largest group are the rows of a block; all classes of the bucket are its columns.
     """
-    groups = (members.groupBy("band", "label").count().groupBy("band")
-              .agg(F.max_by("label", "count").alias("largest"), F.sum("count").alias("all"), F.max("count").alias("most"))
-              .where(F.col("all") > F.col("most"))
-              .select("band", "largest", F.ceil(F.col("all") / BLOCK).alias("wide"),
-                      F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("high")))
-    open_ = members.join(groups, "band")
+    groups = (members.groupBy("band", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy("band")
+              .agg(F.max_by("label", "n").alias("largest"), F.max_by("size", "n").alias("inside"), F.max("n").alias("most"),
+                   F.sum("n").alias("all"), F.sum("size").alias("size")).where(F.col("all") > F.col("most")))
+
+    def parts(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK), F.ceil(size / BLOCK_SHINGLES))
+
+    open_ = members.join(groups.select(
+        "band", "largest", parts(F.col("all"), F.col("size")).alias("wide"),
+        parts(F.col("all") - F.col("most"), F.col("size") - F.col("inside")).alias("high")), "band")
 
     def dealt(rows: DataFrame, outside: bool) -> DataFrame:
         own, other = ("high", "wide") if outside else ("wide", "high")
-        return rows.select("class", "label", "band", F.lit(outside).alias("outside"), F.pmod(F.xxhash64("class"), F.col(own)).alias(own),
+        return rows.select("class", "label", "largest", "band", F.lit(outside).alias("outside"),
+                           F.pmod(F.xxhash64("class"), F.col(own)).alias(own),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
 
-    def compare(table: pa.Table) -> pa.Table:
-        name, label, size = (table.column(k).to_numpy() for k in ("class", "label", "n_shingles"))
-        sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
-        outside = table.column("outside").to_numpy()
-        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
-        across, found = np.ascontiguousarray(sketch[columns].T), []
-        for at in range(0, len(rows), 256):
-            some = rows[at:at + 256, None]
-            equal = np.zeros((len(some), len(columns)), np.uint8)
-            for k in range(REGISTERS):
-                equal += sketch[some, k] == across[k]
-            estimate = _estimates(equal / REGISTERS)
-            least, largest = np.minimum(size[some], size[columns]), np.maximum(size[some], size[columns])
-            keep = ((label[some] != label[columns]) & (least * 100 >= largest * percent)
-                    & (estimate >= _least_estimate(least, percent)))
-            if most and len(columns) > most:
-                best = np.argpartition(np.where(keep, -estimate, np.inf), most - 1, axis=1)[:, :most]
-                chosen = np.zeros_like(keep)
-                np.put_along_axis(chosen, best, True, axis=1)
-                keep &= chosen
-            i, j = np.nonzero(keep)
-            found.append((name[some[i, 0]], name[columns[j]], estimate[i, j]))
-        one, two, estimate = (np.concatenate(x) for x in zip(*found)) if found else (name[:0], name[:0], np.zeros(0))
-        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two), "estimate": estimate})
-
-    return (dealt(open_.where("label != largest"), True).unionByName(dealt(open_, False))
-            .join(classes.select("class", "n_shingles", "registers"), "class")
-            .groupBy("band", "high", "wide").applyInArrow(compare, "a long, b long, estimate double").distinct())
+    return dealt(open_.where("label != largest"), True).unionByName(dealt(open_, False))
+
+
+def _likely_in(block: pa.Table, sketch: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Likely pairs of a block's rows and columns that are in different groups and share no earlier bucket."""
+    name, label, largest = (block.column(k).to_numpy() for k in ("class", "label", "largest"))
+    outside, place = block.column("outside").to_numpy(), block.column("band")[0].as_py() % BANDS
+    rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+    across = np.ascontiguousarray(sketch[columns].T)
+    for at in range(0, len(rows), 256):
+        some = rows[at:at + 256, None]
+        equal = np.zeros((len(some), len(columns)), np.uint8)
+        # Two classes outside the largest group meet twice, each as a row once.
+        keep = (label[some] != label[columns]) & ((label[columns] == largest[columns]) | (name[some] < name[columns]))
+        for band in range(BANDS):
+            shared = np.full(equal.shape, band < place)
+            for k in range(band * ROWS_PER_BAND, (band + 1) * ROWS_PER_BAND):
+                same = sketch[some, k] == across[k]
+                equal += same
+                shared &= same
+            keep &= ~shared
+        least, most = np.minimum(size[some], size[columns]), np.maximum(size[some], size[columns])
+        keep &= (least * 100 >= most * percent) & (_estimates(equal / REGISTERS) >= _least_estimate(least, percent))
+        i, j = np.nonzero(keep)
+        yield some[i, 0], columns[j]
+
+
+def _links_in(block: pa.Table, percent: int) -> pa.Table:
+    """Links between the groups of a block, confirmed on the full sets; as many as it takes to join these groups."""
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in block.column("shingles")]
+    size = np.array([len(x) for x in sets])
+    different, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(numbers, np.cumsum(size)[:-1])
+    own = np.zeros(len(different), bool)
+    sketch = np.stack([registers(different[x]) for x in sets])
+    name, group, found = block.column("class").to_numpy(), block.column("label").to_numpy().copy(), []
+    for rows, columns in _likely_in(block, sketch, size, percent):
+        bounds = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            row, others = rows[a], columns[a:b]
+            others = others[group[others] != group[row]]
+            if not len(others):
+                continue
+            own[sets[row]] = True
+            shared = np.add.reduceat(own[np.concatenate([sets[k] for k in others])], np.cumsum(size[others]) - size[others], dtype=np.int64)
+            own[sets[row]] = False
+            others = others[100 * shared >= percent * (size[row] + size[others] - shared)]
+            joined, first = np.unique(group[others], return_index=True)
+            found += [(name[row], name[k]) for k in others[first]]
+            group[np.isin(group, joined)] = group[row]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _across(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups that share a bucket, enough to join all that are linked there.
+
+    ``members`` has the ``class``, ``band`` and ``label`` of all classes in crowded buckets.
+    """
+    blocks = _blocks(members.join(classes.select("class", "n_shingles"), "class"))
+    columns = blocks.columns
+
+    def with_partner(block: pa.Table) -> pa.Table:
+        sketch = np.frombuffer(b"".join(block.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        chosen = np.zeros(len(block), bool)
+        for pair in _likely_in(block, sketch, block.column("n_shingles").to_numpy(), percent):
+            for side in pair:
+                chosen[side] = True
+        return block.select(columns).filter(pa.array(chosen))
+
+    # Full sets go only to the blocks where a class has a likely partner.
+    return (blocks.join(classes.select("class", "n_shingles", "registers"), "class")
+            .groupBy("band", "high", "wide").applyInArrow(with_partner, blocks.schema)
+            .join(sets, "class").groupBy("band", "high", "wide")
+            .applyInArrow(lambda block: _links_in(block, percent), "a long, b long").distinct())
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -263,16 +320,11 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
     apart = _with_labels(pairs.withColumnRenamed("a", "class"), labels).select(
         F.col("class").alias("a"), F.col("b").alias("class"), F.col("label").alias("label_a"))
     apart = _with_labels(apart, labels).where("label != label_a").select("a", F.col("class").alias("b"))
-    new, most = _links(apart, sets, percent).checkpoint(), LIKELIEST
-    while True:
-        if not new.isEmpty():
-            labels = connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(new))
-        if most is None:
-            break
-        new = _links(_across(_with_labels(crowded, labels), classes, percent, most), sets, percent).checkpoint()
-        if new.isEmpty():
-            most = None
-            new = _links(_across(_with_labels(crowded, labels), classes, percent, most), sets, percent).checkpoint()
+    # Last, all that share a crowded bucket and still no group.
+    for new in (lambda: _links(apart, sets, percent), lambda: _across(_with_labels(crowded, labels), classes, sets, percent)):
+        links = new().checkpoint()
+        if not links.isEmpty():
+            labels = connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(links))
 
     nodes = firsts.join(labels, firsts["class"] == labels["node"], "left").select(
         "class", "first", F.coalesce("label", "class").alias("label"))
