@@ -153,7 +153,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         return words, page
 
     rows = docs.select(F.col(key).alias("id"), *columns).join(F.broadcast(chosen), "id").select("good", *columns)
-    sample = add_columns(rows, "words array<int>, page array<int>", both).select("good", "words", "page").toArrow()
+    sample = add_columns(rows, "words array<int>, page array<int>", both, text).select("good", "words", "page").toArrow()
     known = np.array(sample["good"].to_pylist(), int)
     if not {0, 1} <= set(known.tolist()):
         return docs.withColumn("quality_score", F.lit(0.5))
@@ -166,4 +166,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         scores = [Traits.of(rows).sums(x) + x[-1] for rows, x in zip(both(batch), weights)]
         return [_chance(np.column_stack([*scores, np.ones(len(batch))]) @ mixed)]
 
-    return add_columns(docs, "quality_score double", compute)
+    return add_columns(docs, "quality_score double", compute, text)
