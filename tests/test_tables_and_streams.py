@@ -96,6 +96,17 @@ def test_a_load_rebuilds_only_its_months(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_a_compaction_does_not_gather_stored_months_again(spark, tmp_path, monkeypatch):
+    table = DailySalesTable(spark, str(tmp_path / "daily"))
+    table.apply("a", _feed(spark))
+    before, hints = sorted(table.read().collect()), []
+    frame = type(table.read())
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *name: hints.append(name) or hint(df, *name))
+    table.compact()
+    assert sorted(table.read().collect()) == before and not hints
+
+
 def test_a_first_load_is_stored_once(spark, tmp_path):
     """Nothing is kept of it but the merged lines and the table, and a feature table has no daily sales beside its lines."""
     DailySalesTable(spark, str(tmp_path / "daily")).apply("a", _feed(spark))

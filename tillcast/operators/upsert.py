@@ -91,9 +91,10 @@ class _MonthlyTable:
                 return json.loads(self.spark.read.text(f"{self.root}/commits/{name}").first()["value"])[MONTH]
         return {}
 
-    def _write(self, rows: DataFrame, path: str, date: F.Column) -> None:
-        # Whole months to a task, large ones split, so that few files are written.
-        rows.withColumn(MONTH, F.trunc(date, "month")).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+    def _write(self, rows: DataFrame, path: str, date: F.Column, stored: bool = False) -> None:
+        rows = rows.withColumn(MONTH, F.trunc(date, "month"))
+        # Whole months to a task, large ones split, so that few files are written. Stored rows lie like that already.
+        (rows if stored else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(path)
 
     def _read(self, part: str, months: dict[str, str], schema: T.StructType) -> DataFrame:
         paths = [f"{self.root}/versions/{version}/{part}/{month}" for month, version in sorted(months.items())]
@@ -104,13 +105,17 @@ class _MonthlyTable:
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{self.root}/commits/{version}")
 
     def _store(self, version: str, rows: DataFrame, table: DataFrame | None = None) -> dict[str, str]:
-        """Write merged rows and, if it isn't given, the table that they make; returns the months written."""
+        """Write merged rows and the table that they make; returns the months written.
+
+        Where the table is given, both are read from stored months.
+        """
         base = f"{self.root}/versions/{version}"
-        self._write(rows, f"{base}/rows", self._date())
+        stored = table is not None
+        self._write(rows, f"{base}/rows", self._date(), stored)
         written = {month: version for month in self._folders(f"{base}/rows")}
         if self.part == "table":
             table = self._table(self._read("rows", written, self.row_schema)) if table is None else table
-            self._write(table, f"{base}/table", F.col(self.table_date))
+            self._write(table, f"{base}/table", F.col(self.table_date), stored)
         return written
 
     def apply(self, load_id: str, rows: DataFrame) -> None:
