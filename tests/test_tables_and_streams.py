@@ -107,6 +107,25 @@ def test_a_compaction_does_not_gather_stored_months_again(spark, tmp_path, monke
     assert sorted(table.read().collect()) == before and not hints
 
 
+def test_merging_gathers_months_and_lines_at_once(spark, tmp_path, monkeypatch):
+    table, hints = DailySalesTable(spark, str(tmp_path / "daily")), []
+    frame = type(table.read())
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *name: hints.append(name) or hint(df, *name))
+    table.apply("a", _feed(spark))
+    assert hints == [("rebalance", "month")]  # the daily table; its lines need no second shuffle
+    assert sorted(table.read().collect()) == sorted(daily_sales(sale_lines(_feed(spark))).collect())
+
+
+def test_a_line_whose_deliveries_name_two_months_counts_once(spark, tmp_path):
+    # Made-up till lines: line 1 comes again a day later, sold in another month.
+    rows = [(i, "ST-1", "AA-1", dt.datetime(2024, m, 3, tzinfo=UTC), q, 1.0, 0.0, dt.datetime(2024, 6, day, tzinfo=UTC))
+            for i, m, q, day in ((1, 1, 2.0, 1), (1, 2, 7.0, 2), (2, 2, 3.0, 1))]
+    table = DailySalesTable(spark, str(tmp_path / "daily"))
+    table.apply("a", spark.createDataFrame(rows, POS_LINES))
+    assert {str(r.sale_date): r.units for r in table.read().collect()} == {"2024-01-03": 2.0, "2024-02-03": 3.0}
+
+
 def test_a_first_load_is_stored_once(spark, tmp_path):
     """Nothing is kept of it but the merged lines and the table, and a feature table has no daily sales beside its lines."""
     DailySalesTable(spark, str(tmp_path / "daily")).apply("a", _feed(spark))

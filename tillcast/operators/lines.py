@@ -29,14 +29,16 @@ def normalize_lines(pos_lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(pos_lines: DataFrame) -> DataFrame:
+def clean_lines(pos_lines: DataFrame, *parted_by: str) -> DataFrame:
     """One row per ``line_id`` with the values of its earliest delivery.
 
     Columns: line_id, site_id, sku, sold_at, sale_date, quantity, unit_price,
-    discount, first_ingested_at, deliveries. Nothing is dropped here.
+    discount, first_ingested_at, deliveries. Nothing is dropped here. Columns
+    that the rows are already partitioned by, and which are equal in all
+    deliveries of a line, can be named to save a shuffle.
     """
     rows = normalize_lines(pos_lines)
-    first = rows.groupBy("line_id").agg(
+    first = rows.groupBy(*parted_by, "line_id").agg(
         F.min_by(F.struct(*LINE_VALUES), F.col("ingested_at")).alias("v"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.count(F.lit(1)).alias("deliveries"),

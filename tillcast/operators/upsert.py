@@ -41,6 +41,8 @@ MONTH = "month"
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a date
 LOAD = "load"
 ATTEMPT = "attempt"
+LINES_PER_PART = 500_000  # till lines that one task merges, which it can sort in memory
+LEAST_PARTS = 8
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -59,6 +61,7 @@ class _MonthlyTable:
     row_schema: T.StructType
     table_schema: T.StructType
     part = "rows"  # what is read; "table" where _table makes other rows
+    gathered = False  # whether _merge leaves each month's rows in few tasks
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -91,10 +94,10 @@ class _MonthlyTable:
                 return json.loads(self.spark.read.text(f"{self.root}/commits/{name}").first()["value"])[MONTH]
         return {}
 
-    def _write(self, rows: DataFrame, path: str, date: F.Column, stored: bool = False) -> None:
+    def _write(self, rows: DataFrame, path: str, date: F.Column, gathered: bool = False) -> None:
         rows = rows.withColumn(MONTH, F.trunc(date, "month"))
         # Whole months to a task, large ones split, so that few files are written. Stored rows lie like that already.
-        (rows if stored else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(path)
+        (rows if gathered else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(path)
 
     def _read(self, part: str, months: dict[str, str], schema: T.StructType) -> DataFrame:
         paths = [f"{self.root}/versions/{version}/{part}/{month}" for month, version in sorted(months.items())]
@@ -111,7 +114,7 @@ class _MonthlyTable:
         """
         base = f"{self.root}/versions/{version}"
         stored = table is not None
-        self._write(rows, f"{base}/rows", self._date(), stored)
+        self._write(rows, f"{base}/rows", self._date(), stored or self.gathered)
         written = {month: version for month in self._folders(f"{base}/rows")}
         if self.part == "table":
             table = self._table(self._read("rows", written, self.row_schema)) if table is None else table
@@ -155,6 +158,17 @@ def _both(load: DataFrame, before: DataFrame | None) -> DataFrame:
     return load if before is None else before.unionByName(load)
 
 
+def _deliveries(rows: DataFrame) -> tuple[int, bool]:
+    """How many rows there are, and whether a line has deliveries in several months.
+
+    Only ids and months are shuffled for it, as numbers, which are grouped without sorting.
+    """
+    month = F.coalesce(F.unix_date(MONTH), F.lit(-1))  # no month begins on the day before 1970
+    lines = rows.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"), F.min(month).alias("first"), F.max(month).alias("last"))
+    count, moved = lines.agg(F.sum("n"), F.max(F.col("first") != F.col("last"))).first()
+    return count or 0, bool(moved)
+
+
 class TillLineTable(_MonthlyTable):
     """Till lines by month of sale, kept current from till loads.
 
@@ -163,6 +177,7 @@ class TillLineTable(_MonthlyTable):
     """
 
     row_schema = table_schema = POS_LINES
+    gathered = True
 
     def _date(self) -> F.Column:
         return utc_date("sold_at")
@@ -177,7 +192,15 @@ class TillLineTable(_MonthlyTable):
         return self._read("rows", {m: current[m] for m in wanted if m in current}, POS_LINES)
 
     def _merge(self, load: DataFrame, before: DataFrame | None = None) -> DataFrame:
-        return clean_lines(_both(load, before)).withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
+        rows = _both(load, before).withColumn(MONTH, F.trunc(self._date(), "month"))
+        count, moved = _deliveries(rows)
+        if moved:
+            merged = clean_lines(rows).withColumn(MONTH, F.trunc("sale_date", "month")).hint("rebalance", MONTH)
+        else:
+            # Gathering months also brings the deliveries of a line together, so whole lines are shuffled once.
+            parts = max(LEAST_PARTS, -(-count // LINES_PER_PART))
+            merged = clean_lines(rows.repartitionByRange(parts, MONTH, "line_id"), MONTH)
+        return merged.withColumnRenamed("first_ingested_at", "ingested_at").select(POS_LINES.fieldNames())
 
 
 class DailySalesTable(TillLineTable):
