@@ -197,6 +197,8 @@ def test_daily_sales_stream_survives_a_restart(spark, tmp_path):
     final = run_daily_sales_stream(spark, feed_dir, table, ckpt)
     want = daily_sales(sale_lines(_feed(spark)))
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    # The feed keeps its files, so the table holds no copy of them.
+    assert {p.name for p in (tmp_path / "table/versions").glob("*/*")} == {"rows", "table"}
 
 
 def _requests(spark):

@@ -8,7 +8,7 @@ months that it touches, under ``versions/<version>``:
 * ``table`` holds the month as it is read, where that is more than some columns
   of ``rows``;
 * ``received`` holds the load as it arrived, but for a table's first one, which is
-  merged on the way in.
+  merged on the way in, and for loads that are kept elsewhere.
 
 A commit record, written last, names the version that is current for every
 month. A load therefore rebuilds only the months that it touches, a read opens
@@ -121,16 +121,20 @@ class _MonthlyTable:
             self._write(table, f"{base}/table", F.col(self.table_date), stored)
         return written
 
-    def apply(self, load_id: str, rows: DataFrame) -> None:
-        """Merge one load into the months that it touches."""
+    def apply(self, load_id: str, rows: DataFrame, kept: bool = False) -> None:
+        """Merge one load into the months that it touches.
+
+        Rows that are ``kept`` in files elsewhere, as those of a feed are, are read from there and not stored as received.
+        """
         version, current = new_attempt(), self.months()
         load = self._stage(rows)
         if not current:
             self._commit(version, self._store(version, self._merge(load)), load_id)
             return
-        received = f"{self.root}/versions/{version}/received"
-        load.write.parquet(received)
-        load = self.spark.read.schema(self.row_schema).parquet(received)
+        if not kept:
+            received = f"{self.root}/versions/{version}/received"
+            load.write.parquet(received)
+            load = self.spark.read.schema(self.row_schema).parquet(received)
         dates = load.select(F.trunc(self._date(), "month").cast("string").alias(MONTH)).distinct().collect()
         touched = {f"{MONTH}={r[MONTH] or NO_MONTH}" for r in dates}
         if touched:

@@ -26,7 +26,7 @@ def daily_sales_query(spark: SparkSession, feed_dir: str, table_dir: str, checkp
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(f"{batch_id:09d}", batch)
+        table.apply(f"{batch_id:09d}", batch, kept=True)
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
