@@ -33,6 +33,13 @@ def test_training_report_and_reload_match_their_sql(spark, sf0001, store):
     assert_matches_sql(forecasting.model_save_reload(spark, sf0001), forecasting.MODEL_SAVE_RELOAD_SQL, sf0001)
 
 
+def test_scoring_cleans_the_documents_of_a_grain_once(spark, sf0001, tmp_path, monkeypatch):
+    split, made = forecasting.split_table, []
+    monkeypatch.setattr(forecasting, "split_table", lambda *args: made.append(args[2].code) or split(*args))
+    assert forecasting.score_saved_models(spark, sf0001, str(tmp_path / "models")).count()
+    assert made == ["D", "W"]
+
+
 def test_fit_does_not_follow_the_number_of_cores():
     assert [models.fit_parts(n, TreeParams()) for n in (0, 10, 800_000, 800_001, 10**9)] == [8, 8, 8, 9, 10_000]
     assert "defaultParallelism" not in inspect.getsource(models.fit_model)

@@ -49,6 +49,13 @@ def split_table(spark: SparkSession, data_dir: str, grain: Grain, values=ALL_VAL
     return series_ops.with_holdout(clean_table(spark, data_dir, grain, values))
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the work folder, as fits and forecasts read it many times."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _ingest(spark: SparkSession, data_dir: str, grain: Grain, out_dir: str | None) -> DataFrame:
     out = out_dir or run_dir(spark, f"ingest_{grain.source}")
     docs = documents(spark, data_dir, grain)

@@ -32,7 +32,7 @@ from tillcast.operators import forecast as fc
 from tillcast.operators import series as series_ops
 from tillcast.operators.models import ModelStore
 from tillcast.plans.documents import (
-    ALL_VALUES, BOTH_SPLIT_CTE, CODE, DAILY_SPLIT_CTE, KEYS, SALES, catalog, split_table)
+    ALL_VALUES, BOTH_SPLIT_CTE, CODE, DAILY_SPLIT_CTE, KEYS, SALES, catalog, split_table, written)
 from tillcast.sources.tables import COVARIATES
 
 FIXED_RULE = {1: 0.5, 7: 0.25, 14: 0.25}  # raw(d) = 0.5 y(d-1) + 0.25 y(d-7) + 0.25 y(d-14)
@@ -244,28 +244,37 @@ def sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(spark, data_dir).select(normalize_code("sku").alias("sku"), CODE).distinct()
 
 
-def fit_grain(spark: SparkSession, data_dir: str, grain: Grain, params: TreeParams = TreeParams()):
+def stored_split(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+    """The split table of a grain in files of its own, so that documents are cleaned once however often it is read."""
+    return written(split_table(spark, data_dir, grain), f"split_{grain.code}")
+
+
+def fit_grain(spark: SparkSession, data_dir: str, grain: Grain, params: TreeParams = TreeParams(), split: DataFrame | None = None):
+    """A grain's model with its inputs; ``split`` is its stored split table, if there is one already."""
     spec = FEATURES[grain.code]
-    return fc.fit_split(split_table(spark, data_dir, grain), grain, spec, params), spec
+    return fc.fit_split(split or stored_split(spark, data_dir, grain), grain, spec, params, stored=True), spec
 
 
 def train_models(spark: SparkSession, data_dir: str, store_dir: str, grains=(DAILY, WEEKLY),
-                 params: TreeParams = TreeParams()) -> ModelStore:
+                 params: TreeParams = TreeParams(), splits: dict[str, DataFrame] | None = None) -> ModelStore:
     """Fit one model per grain on training rows only and store it with its feature list."""
     store = ModelStore(spark, store_dir)
     for g in grains:
-        model, spec = fit_grain(spark, data_dir, g, params)
+        model, spec = fit_grain(spark, data_dir, g, params, (splits or {}).get(g.code))
         store.save(g.code, model, spec, params, sku_codes(spark, data_dir))
     return store
 
 
 def models_for(spark: SparkSession, data_dir: str, store_dir: str | None = None, grains=(DAILY, WEEKLY),
-               params: TreeParams = TreeParams()) -> ModelStore:
-    """The model store of ``data_dir``, fitting and saving any grain that is not stored yet."""
+               params: TreeParams = TreeParams(), splits: dict[str, DataFrame] | None = None) -> ModelStore:
+    """The model store of ``data_dir``, fitting and saving any grain that is not stored yet.
+
+    ``splits`` are stored split tables by grain, where there are some.
+    """
     store = ModelStore(spark, store_dir or default_store(spark, data_dir, params))
     missing = [g for g in grains if not store.has(g.code)]
     if missing:
-        train_models(spark, data_dir, store.root, missing, params)
+        train_models(spark, data_dir, store.root, missing, params, splits)
     return store
 
 
@@ -286,13 +295,14 @@ def train_forecast_models(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def model_forecast(spark: SparkSession, data_dir: str, grain: Grain, model, spec: FeatureSpec,
-                   horizon: int | None = None, short_series: bool = False) -> DataFrame:
+                   horizon: int | None = None, short_series: bool = False, split: DataFrame | None = None) -> DataFrame:
     """Recursive model forecast of every series with enough training history.
 
     With ``short_series`` the others are forecast too, absent lags read as no sales.
+    ``split`` is the grain's stored split table, if there is one.
     """
     horizon = horizon or grain.horizon
-    state = state_table(spark, data_dir, grain, horizon, max(spec.target_lags))
+    state = fc.series_state(split or split_table(spark, data_dir, grain), grain, max(spec.target_lags), horizon)
     state = state if short_series else eligible(state, grain)
     return fc.recursive_forecast(model, state, grain, spec, horizon)
 
@@ -333,11 +343,12 @@ def score_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None
     Short series are forecast too. The forecasts are written partitioned by
     grain.
     """
-    store = models_for(spark, data_dir, store_dir)
+    splits = {g.code: stored_split(spark, data_dir, g) for g in (DAILY, WEEKLY)}
+    store = models_for(spark, data_dir, store_dir, splits=splits)
     parts = []
     for g in (DAILY, WEEKLY):
         model, spec = store.load(g.code)
-        out = model_forecast(spark, data_dir, g, model, spec, short_series=True)
+        out = model_forecast(spark, data_dir, g, model, spec, short_series=True, split=splits[g.code])
         parts.append(
             out.select(*KEYS, F.lit(g.code).alias("grain"), F.col("step").cast("int").alias("step"),
                        "forecast_date", "units")
